@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import cleaning, master as master_plans, reports
+from paddock.plans import cleaning, dashboard, master as master_plans, reports
 from paddock.sources.archive import read_archive, read_table
 
 
@@ -146,3 +146,124 @@ def drivers_by_decade(spark, data_dir):
 
 def approx_drivers_by_decade(spark, data_dir):
     return reports.approx_drivers_by_decade(master(spark, data_dir))
+
+
+# Dashboard -------------------------------------------------------------------
+
+
+def lap_detail(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return dashboard.lap_detail(cleaning.clean_lap_times(t["lap_times"]), master_plans.master_table(t))
+
+
+def career_table(spark, data_dir):
+    return dashboard.career_table(master(spark, data_dir))
+
+
+def example_race(spark, data_dir):
+    """A deterministic example race for parameterised views: the latest-dated race with
+    lap data (smallest raceId on ties) and its first two drivers by finishing position.
+
+    Returns (raceId, race_location, race_date, d1, d2) from two bounded top-n lookups.
+    """
+    laps = lap_detail(spark, data_dir)
+    race = (laps.where(F.col("race_date").isNotNull())
+            .orderBy(F.desc("race_date"), "raceId").limit(1)
+            .select("raceId", "race_location", "race_date").first())
+    drivers = (laps.where(F.col("raceId") == race.raceId).groupBy("driverId")
+               .agg(F.min("f_position").alias("fp"))
+               .orderBy(F.asc_nulls_last("fp"), "driverId").limit(2).collect())
+    return race.raceId, race.race_location, race.race_date, drivers[0].driverId, drivers[1].driverId
+
+
+def example_drivers(spark, data_dir, n: int = 2):
+    """The n driver labels with the most career rows (ties by label): a bounded lookup."""
+    career = career_table(spark, data_dir)
+    rows = (career.groupBy("drv_name").count().orderBy(F.desc("count"), "drv_name")
+            .limit(n).collect())
+    return [r.drv_name for r in rows]
+
+
+def race_locations(spark, data_dir):
+    return dashboard.race_locations(lap_detail(spark, data_dir))
+
+
+def race_dates(spark, data_dir, location=None):
+    if location is None:
+        location = example_race(spark, data_dir)[1]
+    return dashboard.race_dates(lap_detail(spark, data_dir), location)
+
+
+def race_entrants(spark, data_dir, location=None, date=None):
+    if location is None or date is None:
+        _, location, date, _, _ = example_race(spark, data_dir)
+    return dashboard.race_entrants(lap_detail(spark, data_dir), location, date)
+
+
+def race_entrants_all(spark, data_dir):
+    return dashboard.race_entrants_all(lap_detail(spark, data_dir))
+
+
+def dimension_values(spark, data_dir, dim: str = "drv_name"):
+    return dashboard.dimension_values(career_table(spark, data_dir), dim)
+
+
+def race_laps(spark, data_dir, location=None, date=None):
+    if location is None or date is None:
+        _, location, date, _, _ = example_race(spark, data_dir)
+    return dashboard.race_laps(lap_detail(spark, data_dir), location, date)
+
+
+def _race_and_pair(spark, data_dir, race_id, d1, d2):
+    if race_id is None or d1 is None or d2 is None:
+        race_id, _, _, d1, d2 = example_race(spark, data_dir)
+    return race_id, d1, d2
+
+
+def lap_time_series(spark, data_dir, race_id=None, d1=None, d2=None):
+    race_id, d1, d2 = _race_and_pair(spark, data_dir, race_id, d1, d2)
+    return dashboard.lap_time_series(lap_detail(spark, data_dir), race_id, d1, d2)
+
+
+def head_to_head(spark, data_dir, race_id=None, d1=None, d2=None):
+    race_id, d1, d2 = _race_and_pair(spark, data_dir, race_id, d1, d2)
+    return dashboard.head_to_head(lap_detail(spark, data_dir), race_id, d1, d2)
+
+
+def cumulative_gap(spark, data_dir, race_id=None, d1=None, d2=None):
+    race_id, d1, d2 = _race_and_pair(spark, data_dir, race_id, d1, d2)
+    return dashboard.cumulative_gap(lap_detail(spark, data_dir), race_id, d1, d2)
+
+
+def career_metrics(spark, data_dir, drivers=None):
+    drivers = drivers if drivers is not None else example_drivers(spark, data_dir)
+    return dashboard.career_metrics(career_table(spark, data_dir), drivers)
+
+
+def constructor_mix(spark, data_dir, drivers=None, threshold: float = 0.2):
+    drivers = drivers if drivers is not None else example_drivers(spark, data_dir)
+    return dashboard.constructor_mix(career_table(spark, data_dir), drivers, threshold)
+
+
+def podium_coordinates(spark, data_dir, dim: str = "drv_name", value=None):
+    if value is None:
+        value = example_drivers(spark, data_dir, 1)[0]
+    return dashboard.podium_coordinates(career_table(spark, data_dir), dim, value)
+
+
+def podium_locations(spark, data_dir, dim: str = "drv_name", value=None):
+    if value is None:
+        value = example_drivers(spark, data_dir, 1)[0]
+    return dashboard.podium_locations(career_table(spark, data_dir), dim, value)
+
+
+def podium_counts_all_values(spark, data_dir):
+    return dashboard.podium_counts_all_values(career_table(spark, data_dir))
+
+
+def cumulative_leaderboard(spark, data_dir, dim: str = "nationality", k: int = 10):
+    return dashboard.cumulative_leaderboard(career_table(spark, data_dir), dim, k)
+
+
+def cumulative_leaderboard_all_dims(spark, data_dir, k: int = 10):
+    return dashboard.cumulative_leaderboard_all_dims(career_table(spark, data_dir), k)

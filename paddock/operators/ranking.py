@@ -1,8 +1,9 @@
 """Ranking, top-k and ordered-distinct operators.
 
 None of them ranks a large table inside a single partition: global ranks are
-computed on distinct values split by a coarse key, and global top-k thresholds are
-found with a distributed `orderBy(...).limit(k)` and applied as a scalar subquery.
+computed on distinct values split by a coarse, order-preserving bucket, and global
+top-k thresholds are found with a distributed `orderBy(...).limit(k)` and applied
+as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -11,31 +12,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def date_dense_rank(df: DataFrame, date_col: str, rank_col: str) -> DataFrame:
-    """Add the dense rank of `date_col` over all rows of `df` (1 = earliest; null stays null).
+def bucketed_dense_rank(values: DataFrame, value_col: str, bucket: Column, rank_col: str,
+                        descending: bool = False) -> DataFrame:
+    """Dense rank of the distinct non-null values of `value_col` over the whole table.
 
-    The distinct dates are ranked within their calendar year, and each year is offset
-    by the number of distinct dates in earlier years.  Only the per-year table (one
-    row per calendar year) is ordered as a whole, so no large table lands in one task.
+    `bucket` must be a coarse key whose order agrees with the value order (the
+    calendar year of a date, the first character of a string).  Values are ranked
+    inside their bucket and offset by the number of distinct values in earlier
+    buckets, so only the small per-bucket table is ordered as a whole.
+    Returns (value_col, rank_col).
     """
-    dates = df.select(F.col(date_col).alias("_d")).where(F.col("_d").isNotNull()).distinct()
-    dates = dates.withColumn("_y", F.year("_d"))
-    per_year = dates.groupBy("_y").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_year.select(
-        "_y",
+    order = F.desc if descending else F.asc
+    dates = (values.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+             .withColumn("_b", bucket if not isinstance(bucket, str) else F.col(bucket)))
+    per_bucket = dates.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_bucket.select(
+        "_b",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.orderBy(order("_b")).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_off"),
     )
-    ranked = dates.join(offsets, "_y").select(
-        F.col("_d"),
-        (F.col("_off") + F.dense_rank().over(Window.partitionBy("_y").orderBy("_d")))
+    return dates.join(offsets, "_b").select(
+        F.col("_v").alias(value_col),
+        (F.col("_off") + F.dense_rank().over(Window.partitionBy("_b").orderBy(order("_v"))))
         .cast("int").alias(rank_col),
     )
+
+
+def date_dense_rank(df: DataFrame, date_col: str, rank_col: str) -> DataFrame:
+    """Add the dense rank of `date_col` over all rows of `df` (1 = earliest; null stays null).
+
+    Dates are bucketed by calendar year, so the only global ordering is over years.
+    """
+    ranked = bucketed_dense_rank(df.select(date_col), date_col, F.year(F.col("_v")), rank_col)
+    ranked = ranked.withColumnRenamed(date_col, "_d")
     return df.join(ranked, F.col(date_col) == F.col("_d"), "left").drop("_d")
 
 
+def string_positions(df: DataFrame, col: str, position_col: str = "position") -> DataFrame:
+    """Distinct non-null strings of `col` with their 1-based place in binary order."""
+    return bucketed_dense_rank(df, col, F.substring(F.col("_v"), 1, 1), position_col)
+
+
 def kth_largest(df: DataFrame, col: str, k: int, distinct: bool = False) -> Column:
     """Scalar subquery: the k-th largest value of `col` (of its distinct values if asked).
 
@@ -64,14 +83,3 @@ def top_k_distinct_per_group(df: DataFrame, keys: list[str], col: str, k: int) -
     """Rows holding one of the k largest distinct values of `col` within their group."""
     rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(col)))
     return df.withColumn("_rank", rank).where((F.col("_rank") <= k) & F.col(col).isNotNull()).drop("_rank")
-
-
-def ordered_positions(df: DataFrame, order: list[Column], position_col: str = "position",
-                      partition_by: list[str] | None = None) -> DataFrame:
-    """Number rows 1.. in the given order, within `partition_by` groups when given.
-
-    Used for picker lists, whose rows are distinct values; without groups the
-    list is ordered as a whole.
-    """
-    window = Window.partitionBy(*(partition_by or [])).orderBy(*order)
-    return df.withColumn(position_col, F.row_number().over(window).cast("int"))
