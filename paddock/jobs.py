@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import cleaning, dashboard, master as master_plans, reports
+from paddock.plans import cleaning, dashboard, evaluation, features, model, reports
+from paddock.plans import master as master_plans
 from paddock.sources.archive import read_archive, read_table
+from paddock.storage import cut_lineage, output_path, write_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -267,3 +269,118 @@ def cumulative_leaderboard(spark, data_dir, dim: str = "nationality", k: int = 1
 
 def cumulative_leaderboard_all_dims(spark, data_dir, k: int = 10):
     return dashboard.cumulative_leaderboard_all_dims(career_table(spark, data_dir), k)
+
+
+# Features, model and evaluation --------------------------------------------------
+
+def training_features(spark, data_dir, cutoff=None):
+    return features.training_features(master(spark, data_dir), cutoff)
+
+
+def training_features_aligned(spark, data_dir, cutoff=None):
+    return features.training_features_aligned(master(spark, data_dir), cutoff)
+
+
+def asof_features(spark, data_dir, first=None, last=None):
+    return features.asof_features(master(spark, data_dir), first, last)
+
+
+def score_podium(spark, data_dir, first=None, last=None, coefficients=None):
+    scored = evaluation.score_podium(features.asof_features(master(spark, data_dir), first, last),
+                                     coefficients)
+    return scored.select("raceId", "driverId", "nr_id_rank", "pred")
+
+
+def predict_podium(spark, data_dir, first=None, last=None, coefficients=None, k: int = 3):
+    preds = evaluation.predictions(master(spark, data_dir), first, last, coefficients, k)
+    return preds.select("raceId", "driverId", "pred", "p_rank", "p_max", "pred_podium", "nr_podium")
+
+
+def confusion_metrics(spark, data_dir, first=None, last=None, coefficients=None):
+    return evaluation.confusion_metrics(
+        evaluation.predictions(master(spark, data_dir), first, last, coefficients))
+
+
+def confusion_tests(spark, data_dir, first=None, last=None, coefficients=None):
+    return evaluation.confusion_tests(confusion_metrics(spark, data_dir, first, last, coefficients))
+
+
+def backtest(spark, data_dir, first=None, last=None, coefficients=None, out=None):
+    """Backtest every target race and write the per-race rows as a table."""
+    rows = evaluation.backtest_rows(master(spark, data_dir), first, last, coefficients)
+    return write_table(rows, out or output_path(spark, "backtest", data_dir))
+
+
+def sensitivity_distribution(spark, data_dir):
+    return evaluation.sensitivity_distribution(backtest(spark, data_dir))
+
+
+def grid_baseline(spark, data_dir, cutoff=None):
+    return evaluation.grid_baseline(master(spark, data_dir), cutoff)
+
+
+def example_target_race(spark, data_dir):
+    """The latest target race with a scored starter (smallest raceId on ties): a top-1 lookup."""
+    scored = features.asof_features(master(spark, data_dir))
+    return scored.orderBy(F.desc("nr_id_rank"), "raceId").limit(1).first().raceId
+
+
+def single_race_evaluation(spark, data_dir, race_id=None, coefficients=None):
+    race_id = race_id if race_id is not None else example_target_race(spark, data_dir)
+    return evaluation.single_race_evaluation(master(spark, data_dir), race_id, coefficients)
+
+
+def actual_vs_predicted(spark, data_dir, race_id=None, coefficients=None):
+    race_id = race_id if race_id is not None else example_target_race(spark, data_dir)
+    return evaluation.actual_vs_predicted(master(spark, data_dir), race_id, coefficients)
+
+
+def _fitted(spark, data_dir, cutoff=None, out=None):
+    """Fit the podium model on the training features and save it for scoring jobs."""
+    train = cut_lineage(features.training_features(master(spark, data_dir), cutoff))
+    fitted = model.fit_podium_model(train)
+    fitted.write().overwrite().save(out or output_path(spark, "podium_model", data_dir))
+    return fitted, train
+
+
+def fit_podium_model(spark, data_dir, cutoff=None):
+    fitted, _ = _fitted(spark, data_dir, cutoff)
+    return model.estimates(spark, fitted)
+
+
+def coefficient_table(spark, data_dir, cutoff=None):
+    fitted, _ = _fitted(spark, data_dir, cutoff)
+    return model.coefficient_table(spark, fitted)
+
+
+def fit_statistics(spark, data_dir, cutoff=None):
+    fitted, _ = _fitted(spark, data_dir, cutoff)
+    return model.fit_statistics(spark, fitted)
+
+
+def variance_inflation(spark, data_dir, cutoff=None):
+    fitted, train = _fitted(spark, data_dir, cutoff)
+    return model.variance_inflation(spark, fitted, train)
+
+
+def feature_by_label(spark, data_dir, cutoff=None):
+    return model.feature_by_label(features.training_features(master(spark, data_dir), cutoff))
+
+
+def podium_model_evaluation(spark, data_dir, cutoff=None, first=None, last=None):
+    """Train, fit and save the model, backtest it, and compare with the grid baseline.
+
+    Writes the per-race backtest and the comparison as tables and returns the latter.
+    """
+    m = master(spark, data_dir)
+    train = cut_lineage(features.training_features(m, cutoff))
+    fitted = model.fit_podium_model(train)
+    fitted.write().overwrite().save(output_path(spark, "podium_model_evaluation", data_dir, "model"))
+    rows = evaluation.backtest_rows(m, first, last, model.coefficients(fitted))
+    backtested = write_table(rows, output_path(spark, "podium_model_evaluation", data_dir, "backtest"))
+    by_model = evaluation.sensitivity_distribution(backtested).select(
+        F.lit("model").alias("method"), "sensi", "races", "share")
+    by_grid = evaluation.grid_baseline(m, cutoff).select(
+        F.lit("grid").alias("method"), F.col("grid_acc").alias("sensi"), "races", "share")
+    return write_table(by_model.unionByName(by_grid),
+                       output_path(spark, "podium_model_evaluation", data_dir, "comparison"))
