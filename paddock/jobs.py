@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import cleaning, dashboard, evaluation, features, model, reports
+from paddock.plans import cleaning, dashboard, evaluation, features, model, quality, reports, snapshots
 from paddock.plans import master as master_plans
 from paddock.sources.archive import read_archive, read_table
 from paddock.storage import cut_lineage, output_path, write_table
+from paddock.streaming import live
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -384,3 +385,54 @@ def podium_model_evaluation(spark, data_dir, cutoff=None, first=None, last=None)
         F.lit("grid").alias("method"), F.col("grid_acc").alias("sensi"), "races", "share")
     return write_table(by_model.unionByName(by_grid),
                        output_path(spark, "podium_model_evaluation", data_dir, "comparison"))
+
+
+# Streaming -------------------------------------------------------------------------
+
+def lap_feed_upsert(spark, data_dir, out=None):
+    return live.lap_feed_upsert(spark, data_dir, out or output_path(spark, "lap_feed_upsert", data_dir))
+
+
+def live_fastest_lap_stream(spark, data_dir, out=None):
+    return live.live_fastest_lap_stream(
+        spark, data_dir, out or output_path(spark, "live_fastest_lap_stream", data_dir))
+
+
+def live_pit_summary_stream(spark, data_dir, out=None):
+    return live.live_pit_summary_stream(
+        spark, data_dir, out or output_path(spark, "live_pit_summary_stream", data_dir))
+
+
+def live_head_to_head_stream(spark, data_dir, race_id=None, d1=None, d2=None, out=None):
+    race_id, d1, d2 = _race_and_pair(spark, data_dir, race_id, d1, d2)
+    out = out or output_path(spark, "live_head_to_head_stream", data_dir, f"{race_id}-{d1}-{d2}")
+    return live.live_head_to_head_stream(spark, data_dir, out, race_id, d1, d2)
+
+
+# Ingest, quality and snapshots -----------------------------------------------------
+
+def raw_ingest_validate(spark, data_dir, out=None):
+    return quality.raw_ingest_validate(spark, data_dir, out or output_path(spark, "raw_ingest", data_dir))
+
+
+def raw_table_profile(spark, data_dir):
+    return quality.raw_table_profile(spark, data_dir)
+
+
+def raw_validation_report(spark, data_dir):
+    return quality.raw_validation_report(_tables(spark, data_dir))
+
+
+def late_lap_arrivals(spark, data_dir):
+    return quality.late_lap_arrivals(read_table(spark, data_dir, "lap_times"),
+                                     read_table(spark, data_dir, "races"))
+
+
+def master_table_build(spark, data_dir, out=None):
+    return snapshots.master_table_build(
+        spark, _tables(spark, data_dir), out or output_path(spark, "master_table", data_dir))
+
+
+def dashboard_tables_build(spark, data_dir, out=None):
+    return snapshots.dashboard_tables_build(
+        spark, _tables(spark, data_dir), out or output_path(spark, "dashboard_tables", data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.aggregates import strict_sum
 from paddock.operators.dedupe import valid_laps
-from paddock.operators.ranking import date_dense_rank
+from paddock.operators.ranking import bucketed_dense_rank, date_dense_rank
 from paddock.plans import cleaning
 
 STAR_COLUMNS = [
@@ -30,15 +30,23 @@ MASTER_COLUMNS = [c for c in STAR_COLUMNS if c != "fastestLapTime"] + [
 ]
 
 
+def race_date_ranks(results: DataFrame, races: DataFrame) -> DataFrame:
+    """(race_date, race_d_rank): dense rank of the dates of races that have results."""
+    dates = results.select("raceId").join(races.select("raceId", F.col("date").alias("race_date")), "raceId")
+    return bucketed_dense_rank(dates, "race_date", F.year(F.col("_v")), "race_d_rank")
+
+
 def results_star_join(results: DataFrame, drivers: DataFrame, races: DataFrame,
                       constructors: DataFrame, circuits: DataFrame,
-                      finish_status: DataFrame) -> DataFrame:
+                      finish_status: DataFrame, date_ranks: DataFrame | None = None) -> DataFrame:
     """Cleaned results left-joined to drivers, races, constructors, circuits and statuses.
 
     Every results row survives (an unknown id gives nulls).  `race_d_rank` is the
     dense rank of the race date over all joined rows.  Constructors, circuits and
     statuses are fixed-size lookups and are broadcast; races and drivers grow with
     the archive, so their join strategy is left to the size-checked planner.
+    `date_ranks` supplies ranks computed over a larger set of results (used when
+    only part of the table is rebuilt).
     """
     joined = (
         cleaning.clean_results(results).drop("resultId", "number")
@@ -48,7 +56,10 @@ def results_star_join(results: DataFrame, drivers: DataFrame, races: DataFrame,
         .join(F.broadcast(cleaning.clean_circuits(circuits)), "circuitId", "left")
         .join(F.broadcast(finish_status.select("statusId", "status")), "statusId", "left")
     )
-    return date_dense_rank(joined, "race_date", "race_d_rank").select(*STAR_COLUMNS)
+    if date_ranks is None:
+        return date_dense_rank(joined, "race_date", "race_d_rank").select(*STAR_COLUMNS)
+    ranks = date_ranks.select(F.col("race_date").alias("_d"), "race_d_rank")
+    return joined.join(ranks, F.col("race_date") == F.col("_d"), "left").select(*STAR_COLUMNS)
 
 
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
@@ -83,7 +94,7 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     )
 
 
-def master_table(tables: dict[str, DataFrame]) -> DataFrame:
+def master_table(tables: dict[str, DataFrame], date_ranks: DataFrame | None = None) -> DataFrame:
     """The master table from the raw tables (keyed by table name).
 
     A result row is repeated once per tied fastest lap of its driver in the race;
@@ -91,7 +102,7 @@ def master_table(tables: dict[str, DataFrame]) -> DataFrame:
     """
     star = results_star_join(
         tables["results"], tables["drivers"], tables["races"], tables["constructors"],
-        tables["circuits"], tables["finish_status"],
+        tables["circuits"], tables["finish_status"], date_ranks,
     ).drop("fastestLapTime")
     keys = ["raceId", "driverId"]
     return (
