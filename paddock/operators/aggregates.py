@@ -38,9 +38,13 @@ def share_of_total(df: DataFrame, count_col: str, share_col: str = "share",
                    keys: list[str] | None = None) -> DataFrame:
     """Each row's count over the sum of counts of its group (or of the whole table).
 
-    Meant for already-aggregated tables with few rows per group.
+    Meant for already-aggregated tables with few rows per group; the whole-table
+    total is a scalar subquery, so no window gathers the table into one partition.
     """
-    total = F.sum(count_col).over(Window.partitionBy(*(keys or [])))
+    if keys:
+        total = F.sum(count_col).over(Window.partitionBy(*keys))
+    else:
+        total = df.agg(F.sum(count_col)).scalar()
     return df.withColumn(share_col, ratio(F.col(count_col), total))
 
 

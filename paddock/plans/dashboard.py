@@ -119,13 +119,13 @@ def _pair_laps(laps: DataFrame, race_id: int, d1: int, d2: int) -> DataFrame:
     if d1 == d2:
         raise ValueError("the two drivers must differ")
     rows = laps.where((F.col("raceId") == race_id) & F.col("driverId").isin(d1, d2))
-    per_lap = rows.groupBy("lap").agg(
+    per_lap = rows.groupBy("raceId", "lap").agg(
         F.max(F.when(F.col("driverId") == d1, F.col("l_time"))).alias("_t1"),
         F.max(F.when(F.col("driverId") == d2, F.col("l_time"))).alias("_t2"),
     )
     order = [F.col("lap")]
-    return (per_lap.withColumn("_s1", running_sum_strict(F.col("_t1"), [], order))
-            .withColumn("_s2", running_sum_strict(F.col("_t2"), [], order)))
+    return (per_lap.withColumn("_s1", running_sum_strict(F.col("_t1"), ["raceId"], order))
+            .withColumn("_s2", running_sum_strict(F.col("_t2"), ["raceId"], order)))
 
 
 def head_to_head(laps: DataFrame, race_id: int, d1: int, d2: int) -> DataFrame:

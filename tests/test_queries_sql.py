@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from conftest import assert_matches_sql, sf_dir
+from helpers import assert_matches_sql, sf_dir
 from paddock import jobs
 from paddock.sqlcheck import reference_sql
 
