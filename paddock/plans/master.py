@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.aggregates import strict_sum
 from paddock.operators.dedupe import valid_laps
-from paddock.operators.ranking import bucketed_dense_rank, date_dense_rank
+from paddock.operators.ranking import bucketed_dense_rank
 from paddock.plans import cleaning
 
 STAR_COLUMNS = [
@@ -31,8 +31,13 @@ MASTER_COLUMNS = [c for c in STAR_COLUMNS if c != "fastestLapTime"] + [
 
 
 def race_date_ranks(results: DataFrame, races: DataFrame) -> DataFrame:
-    """(race_date, race_d_rank): dense rank of the dates of races that have results."""
-    dates = results.select("raceId").join(races.select("raceId", F.col("date").alias("race_date")), "raceId")
+    """(race_date, race_d_rank): dense rank of the dates of races that have results.
+
+    Only the distinct race ids of the results meet the calendar (a semi join), so
+    the rank costs one partial-aggregated pass over a single column of results.
+    """
+    entered = results.select("raceId").distinct()
+    dates = races.join(entered, "raceId", "left_semi").select(F.col("date").alias("race_date"))
     return bucketed_dense_rank(dates, "race_date", F.year(F.col("_v")), "race_d_rank")
 
 
@@ -42,33 +47,37 @@ def results_star_join(results: DataFrame, drivers: DataFrame, races: DataFrame,
     """Cleaned results left-joined to drivers, races, constructors, circuits and statuses.
 
     Every results row survives (an unknown id gives nulls).  `race_d_rank` is the
-    dense rank of the race date over all joined rows.  Constructors, circuits and
+    dense rank of the race date over the races that have results.  Constructors, circuits and
     statuses are fixed-size lookups and are broadcast; races and drivers grow with
     the archive, so their join strategy is left to the size-checked planner.
     `date_ranks` supplies ranks computed over a larger set of results (used when
     only part of the table is rebuilt).
     """
-    joined = (
+    if date_ranks is None:
+        date_ranks = race_date_ranks(results, races)
+    # The rank is attached to the race dimension (one row per race), so the fact
+    # table is joined on raceId only and never shuffled by date.
+    ranked_races = cleaning.clean_races(races).join(date_ranks, "race_date", "left")
+    return (
         cleaning.clean_results(results).drop("resultId", "number")
         .join(cleaning.clean_drivers(drivers), "driverId", "left")
-        .join(cleaning.clean_races(races), "raceId", "left")
+        .join(ranked_races, "raceId", "left")
         .join(F.broadcast(cleaning.clean_constructors(constructors)), "constructorId", "left")
         .join(F.broadcast(cleaning.clean_circuits(circuits)), "circuitId", "left")
         .join(F.broadcast(finish_status.select("statusId", "status")), "statusId", "left")
+        .select(*STAR_COLUMNS)
     )
-    if date_ranks is None:
-        return date_dense_rank(joined, "race_date", "race_d_rank").select(*STAR_COLUMNS)
-    ranks = date_ranks.select(F.col("race_date").alias("_d"), "race_d_rank")
-    return joined.join(ranks, F.col("race_date") == F.col("_d"), "left").select(*STAR_COLUMNS)
 
 
 def fastest_laps(lap_times: DataFrame) -> DataFrame:
     """Each driver's fastest current lap(s) per race, its position, and the race's best time.
 
-    Tied laps all give rows.  Both minima are window aggregates over the race, so
-    the current laps are shuffled once, by race.
+    Tied laps all give rows.  The feed is hash-partitioned once by race: the
+    reduction to current laps and both minima (windows over the race) then reuse
+    that partitioning, so the largest table is shuffled a single time.  A race is
+    bounded in size (drivers x laps), so no partition can run hot.
     """
-    laps = valid_laps(lap_times, values=("position", "milliseconds"))
+    laps = valid_laps(lap_times.repartition("raceId"), values=("position", "milliseconds"))
     by_race = Window.partitionBy("raceId")
     by_driver = Window.partitionBy("raceId", "driverId")
     return (
@@ -86,7 +95,8 @@ def fastest_laps(lap_times: DataFrame) -> DataFrame:
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     """Per race and driver: sum of stop numbers, stop count, strict total and mean duration."""
-    return cleaning.clean_pit_stops(pit_stops).groupBy("raceId", "driverId").agg(
+    stops = cleaning.clean_pit_stops(pit_stops.repartition("raceId", "driverId"))
+    return stops.groupBy("raceId", "driverId").agg(
         F.sum("stop").cast("long").alias("total_stops"),
         F.count(F.lit(1)).alias("stop_count"),
         strict_sum("ps_duration").alias("total_p_duration"),
