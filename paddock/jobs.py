@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paddock.plans import cleaning, dashboard, evaluation, features, model, quality, reports, snapshots
 from paddock.plans import master as master_plans
 from paddock.sources.archive import read_archive, read_table
-from paddock.storage import cut_lineage, output_path, write_table
+from paddock.storage import cut_lineage, input_signature, output_path, reuse_or_write, write_table
 from paddock.streaming import live
 
 
@@ -24,8 +24,23 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_archive(spark, data_dir)
 
 
+MASTER_INPUTS = ("results", "drivers", "races", "constructors", "circuits", "finish_status",
+                 "lap_times", "pit_stops")
+
+
+def _snapshot_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return output_path(spark, "snapshots", data_dir, input_signature(spark, data_dir, MASTER_INPUTS), name)
+
+
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return master_plans.master_table(_tables(spark, data_dir))
+    """The master table, read from a snapshot built once per state of the archive.
+
+    Jobs reference the master table several times (features, scalar thresholds,
+    joins back); reading a Parquet snapshot keeps each reference a pruned scan
+    instead of a rebuild of the whole star join and feed roll-ups.
+    """
+    built = master_plans.master_table(_tables(spark, data_dir))
+    return reuse_or_write(built, _snapshot_path(spark, data_dir, "master"), ["race_year"])
 
 
 # Cleaning -------------------------------------------------------------------
@@ -155,12 +170,16 @@ def approx_drivers_by_decade(spark, data_dir):
 
 
 def lap_detail(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return dashboard.lap_detail(cleaning.clean_lap_times(t["lap_times"]), master_plans.master_table(t))
+    """The lap detail table, read from a snapshot built once per state of the archive."""
+    built = dashboard.lap_detail(cleaning.clean_lap_times(read_table(spark, data_dir, "lap_times")),
+                                 master(spark, data_dir))
+    return reuse_or_write(built, _snapshot_path(spark, data_dir, "lap_detail"))
 
 
 def career_table(spark, data_dir):
-    return dashboard.career_table(master(spark, data_dir))
+    """The career table, read from a snapshot built once per state of the archive."""
+    built = dashboard.career_table(master(spark, data_dir))
+    return reuse_or_write(built, _snapshot_path(spark, data_dir, "career"))
 
 
 def example_race(spark, data_dir):

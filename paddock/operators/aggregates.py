@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.quantiles import quantiles_from_counts, value_counts
+from paddock.storage import cut_lineage
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -62,28 +65,24 @@ def box_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
     Quartiles interpolate linearly between order statistics (position 1+(n-1)p);
     the lower whisker is the smallest value >= q1 - 1.5 IQR, the upper the largest
-    value <= q3 + 1.5 IQR, and `outliers` counts values beyond the whiskers.  Two
-    partial-aggregated passes: exact quartiles per group, then the whiskers after
-    joining the quartiles (one row per group) back to the values.
+    value <= q3 + 1.5 IQR, and `outliers` counts values beyond the whiskers.  The
+    quartiles come from the bucketed exact-quantile operator, so no group is held in
+    one task.  Everything derives from one (group, value, count) aggregate,
+    materialised once in the shared checkpoint folder, so the input is read once;
+    the whiskers join the quartiles (one row per group) back to those counts.
     """
-    values = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    quartiles = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("_x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(
-        *keys, "n",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-    )
+    counts = cut_lineage(value_counts(df, keys, value))
+    quartiles = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = quartiles.select(
         *keys,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-    whiskers = null_safe_join(values, fences, keys).groupBy(*keys).agg(
+    whiskers = null_safe_join(counts, fences, keys).groupBy(*keys).agg(
         F.min(F.when(inside, F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("_x"))).alias("upper_whisker"),
-        F.count_if(~inside).cast("long").alias("outliers"),
+        F.coalesce(F.sum(F.when(~inside, F.col("_c"))), F.lit(0)).cast("long").alias("outliers"),
     )
     return null_safe_join(quartiles, whiskers, keys).select(
         *keys, F.col("n").cast("long").alias("n"), "lower_whisker", "q1", "median", "q3",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import decade, format_percent, years_between
-from paddock.operators.aggregates import box_stats, count_if, ratio, strict_min
+from paddock.operators.aggregates import box_stats, count_if, null_safe_join, ratio, strict_min
+from paddock.operators.quantiles import exact_quantiles
 from paddock.operators.ranking import top_k_distinct, top_k_distinct_per_group, top_k_with_ties
 
 
@@ -107,12 +108,18 @@ def _busiest_circuit_names(master: DataFrame, k: int) -> DataFrame:
 
 
 def median_race_time(master: DataFrame, k: int = 3) -> DataFrame:
-    """Median finishing time (ms) per year at the circuit names with the k largest race counts."""
+    """Median finishing time (ms) per year at the circuit names with the k largest race counts.
+
+    The busiest circuits are by definition the hottest groups, so the median uses the
+    bucketed exact-quantile operator rather than one in-memory map per group.
+    """
     kept = _busiest_circuit_names(master, k)
     rows = master.join(kept, master["name"].eqNullSafe(kept["name"]), "left_semi")
-    medians = rows.groupBy("name", "race_year").agg(F.median("f_time").alias("med_time"))
-    return medians.join(kept, medians["name"].eqNullSafe(kept["name"])).select(
-        medians["name"], "race_year", "total_races", "med_time")
+    groups = rows.select("name", "race_year").distinct()
+    medians = exact_quantiles(rows, ["name", "race_year"], "f_time", [0.5], ["med_time"])
+    with_median = null_safe_join(groups, medians.drop("n"), ["name", "race_year"], "left")
+    return null_safe_join(with_median, kept, ["name"]).select(
+        "name", "race_year", "total_races", "med_time")
 
 
 def approx_median_race_time(master: DataFrame, k: int = 3, accuracy: int = 10_000) -> DataFrame:

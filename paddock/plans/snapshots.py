@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 
 from paddock.plans import cleaning, dashboard
 from paddock.plans.master import MASTER_COLUMNS, master_table, race_date_ranks
-from paddock.storage import cut_lineage
-from paddock.streaming.feeds import _exists
+from paddock.storage import cut_lineage, exists
 
 
 def master_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> StructType:
@@ -119,7 +118,7 @@ def refresh_master(spark: SparkSession, tables: dict[str, DataFrame], snapshot_p
     everything.
     """
     schema = master_table(tables).schema
-    if not (_exists(spark, snapshot_path) and _exists(spark, f"{state_path}/watermarks")):
+    if not (exists(spark, snapshot_path) and exists(spark, f"{state_path}/watermarks")):
         return start_snapshot(spark, tables, snapshot_path, state_path)
 
     old = read_master(spark, snapshot_path, schema)

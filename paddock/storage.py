@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +57,56 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of the library's own source, so snapshots built by older code are never reused."""
+    digest = hashlib.sha1()
+    root = Path(__file__).resolve().parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+def input_signature(spark: SparkSession, data_dir: str, names) -> str:
+    """Fingerprint of the named input tables: every file's path, size and modification time.
+
+    Only file metadata is listed (no data is read).  Combined with the code version,
+    it names a snapshot folder: a changed archive or changed code builds a new one.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1(code_version().encode())
+    for name in sorted(names):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def reuse_or_write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The table at `path` if a completed write is there, else write `df` there first.
+
+    Meant for paths named by an input signature, whose content is fixed once written.
+    """
+    spark = df.sparkSession
+    if not exists(spark, f"{path}/_SUCCESS"):
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

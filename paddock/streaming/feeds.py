@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paddock.operators.dedupe import latest_rows
-from paddock.storage import cut_lineage
+from paddock.storage import cut_lineage, exists
 
 BUCKETS = 64
 
@@ -47,15 +47,9 @@ def with_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("raceId"), F.lit(buckets)).cast("int"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current-rows table at `path` (empty with `schema` before the first batch)."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
 

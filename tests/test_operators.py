@@ -101,3 +101,22 @@ def test_constructor_mix_threshold_is_strict(spark):
     assert got[("D", "B")] == ("B", 2)          # a share of exactly 0.2 stays
     assert got[("E", None)] == (None, 1)        # null constructor, share 0.2, keeps a null label
     assert ("F", "A") not in got
+
+
+def test_exact_quantiles_match_numpy_with_odd_groups(spark):
+    import numpy as np
+    from paddock.operators.quantiles import exact_quantiles
+    rnd = random.Random(3)
+    rows = []
+    for g, n in (("a", 3000), ("b", 1), (None, 37), ("c", 4)):
+        rows += [(g, float(rnd.choice([rnd.randint(0, 50), rnd.random() * 100]))) for _ in range(n)]
+    rows.append(("d", None))
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", probs, buckets=16).collect()}
+    assert "d" not in got
+    for g in ("a", "b", None, "c"):
+        values = sorted(x for k, x in rows if k == g and x is not None)
+        assert got[g].n == len(values)
+        expected = np.quantile(values, probs)
+        assert [got[g][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(expected), abs=1e-9)
