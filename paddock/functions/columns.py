@@ -158,3 +158,14 @@ def seconds(millis) -> Column:
 def round_hundredths(millis) -> Column:
     """Milliseconds as seconds rounded to 0.01 s, half to even, computed on the integer."""
     return F.bround(_col(millis), -1) / 1000.0
+
+
+def format_clock(millis, with_millis: bool = False) -> Column:
+    """Milliseconds as clock text `HH:MM:SS` (or `HH:MM:SS.mmm`), wrapping at 24 hours."""
+    ms = millis_of_day(millis)
+    text = F.format_string("%02d:%02d:%02d", (ms / 3_600_000).cast("long"),
+                           (F.pmod(ms, F.lit(3_600_000)) / 60_000).cast("long"),
+                           (F.pmod(ms, F.lit(60_000)) / 1000).cast("long"))
+    if with_millis:
+        text = F.concat(text, F.format_string(".%03d", F.pmod(ms, F.lit(1000))))
+    return F.when(ms.isNotNull(), text)

@@ -98,3 +98,20 @@ def test_repair_mojibake_matches_python_codec(spark):
 def test_round_hundredths_half_to_even_on_milliseconds(spark):
     got = evaluate(spark, [90_125, 90_135, -1_005, 0, None], "long", C.round_hundredths)
     assert got == [90.12, 90.14, -1.0, 0.0, None]
+
+
+def test_format_clock_wraps_and_pads(spark):
+    got = evaluate(spark, [4_673_754, 86_400_000 + 61_001, None], "long", C.format_clock)
+    assert got == ["01:17:53", "00:01:01", None]
+    got = evaluate(spark, [87_452], "long", lambda c: C.format_clock(c, with_millis=True))
+    assert got == ["00:01:27.452"]
+
+
+def test_patch_cells_overwrites_only_given_cells(spark):
+    from paddock.operators.patches import patch_cells
+    circuits = spark.createDataFrame([(1, "Old A", "Loc A"), (2, "Old B", "Loc B"), (3, "C", "Loc C")],
+                                     "circuitId long, name string, location string")
+    fixes = spark.createDataFrame([(1, "New A", None), (2, None, "New Loc B")],
+                                  "circuitId long, name string, location string")
+    got = sorted(map(tuple, patch_cells(circuits, "circuitId", fixes).collect()))
+    assert got == [(1, "New A", "Loc A"), (2, "Old B", "New Loc B"), (3, "C", "Loc C")]
