@@ -173,7 +173,8 @@ def lap_detail(spark, data_dir):
     """The lap detail table, read from a snapshot built once per state of the archive."""
     built = dashboard.lap_detail(cleaning.clean_lap_times(read_table(spark, data_dir, "lap_times")),
                                  master(spark, data_dir))
-    return reuse_or_write(built, _snapshot_path(spark, data_dir, "lap_detail"))
+    return reuse_or_write(built, _snapshot_path(spark, data_dir, "lap_detail"),
+                          cluster_by=["race_date", "raceId"])
 
 
 def career_table(spark, data_dir):

@@ -98,13 +98,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def reuse_or_write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def reuse_or_write(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   cluster_by: list[str] | None = None) -> DataFrame:
     """The table at `path` if a completed write is there, else write `df` there first.
 
     Meant for paths named by an input signature, whose content is fixed once written.
+    `cluster_by` range-partitions and sorts the rows first, so filters on those
+    columns skip whole files and row groups through their min/max statistics.
     """
     spark = df.sparkSession
     if not exists(spark, f"{path}/_SUCCESS"):
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
