@@ -13,7 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import cleaning, dashboard, evaluation, features, model, quality, reports, snapshots
+from paddock.plans import (
+    cleaning,
+    dashboard,
+    evaluation,
+    features,
+    model,
+    quality,
+    race_analysis,
+    reports,
+    snapshots,
+)
 from paddock.plans import master as master_plans
 from paddock.sources.archive import read_archive, read_table
 from paddock.storage import cut_lineage, input_signature, output_path, reuse_or_write, write_table
@@ -456,3 +466,15 @@ def master_table_build(spark, data_dir, out=None):
 def dashboard_tables_build(spark, data_dir, out=None):
     return snapshots.dashboard_tables_build(
         spark, _tables(spark, data_dir), out or output_path(spark, "dashboard_tables", data_dir))
+
+
+# Race analysis ----------------------------------------------------------------------
+
+def position_changes(spark, data_dir):
+    return race_analysis.position_changes(read_table(spark, data_dir, "lap_times"),
+                                          read_table(spark, data_dir, "results"))
+
+
+def pit_stop_effect(spark, data_dir):
+    return race_analysis.pit_stop_effect(read_table(spark, data_dir, "lap_times"),
+                                         read_table(spark, data_dir, "pit_stops"))

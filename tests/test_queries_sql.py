@@ -26,7 +26,7 @@ CHECKED = [
     "predict_podium", "confusion_metrics", "backtest", "sensitivity_distribution",
     "grid_baseline", "actual_vs_predicted", "feature_by_label",
     "raw_ingest_validate", "raw_validation_report", "late_lap_arrivals",
-    "master_table_build", "dashboard_tables_build",
+    "master_table_build", "dashboard_tables_build", "position_changes", "pit_stop_effect",
 ]
 
 # The odd copy is checked on the jobs that see its nulls and repeats first-hand.
@@ -37,7 +37,7 @@ ODD = [
     "regional_race_counts", "age_by_decade", "lap_detail", "career_table", "race_entrants_all",
     "podium_counts_all_values", "cumulative_leaderboard_all_dims", "training_features",
     "asof_features", "confusion_metrics", "grid_baseline", "raw_validation_report",
-    "late_lap_arrivals", "raw_ingest_validate",
+    "late_lap_arrivals", "raw_ingest_validate", "position_changes", "pit_stop_effect",
 ]
 
 
