@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import parse_dmy, plain_decimal, repair_mojibake
-from paddock.operators.aggregates import count_if
 from paddock.operators.dedupe import latest_rows
 from paddock.sources.archive import read_table_checked, table_path
 from paddock.sources.schemas import RAW_SCHEMAS
