@@ -27,7 +27,7 @@ def _join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner"
     frames derived from one another never meet in an ambiguous self-join."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
                            *[c for c in right.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols])
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols], F.lit(True))
     joined = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined
@@ -49,7 +49,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
                     accuracy: int = 10_000) -> DataFrame:
     """Per group: `n` (non-null values) and one column per probability.
 
-    Groups without a non-null value do not appear.  `buckets` sets how finely each
+    With no `keys` the whole table is one group; it is still cut into buckets, so
+    the ordering work spreads over tasks.  Groups without a non-null value do not
+    appear.  `buckets` sets how finely each
     group is cut; the largest ordered piece is about 1/buckets of a group's
     distinct values.  The value counts are read by several branches of the plan, so
     they are materialised once in the shared checkpoint folder.

@@ -120,3 +120,13 @@ def test_exact_quantiles_match_numpy_with_odd_groups(spark):
         assert got[g].n == len(values)
         expected = np.quantile(values, probs)
         assert [got[g][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(expected), abs=1e-9)
+
+
+def test_exact_quantiles_over_the_whole_table(spark):
+    import numpy as np
+    from paddock.operators.quantiles import exact_quantiles
+    values = [float(v) for v in range(1, 1001)] + [5.5] * 10
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(df, [], "x", [0.1, 0.5, 0.99], buckets=8).first()
+    assert got.n == len(values)
+    assert [got.q0, got.q1, got.q2] == pytest.approx(list(np.quantile(values, [0.1, 0.5, 0.99])))
