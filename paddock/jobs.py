@@ -1,8 +1,10 @@
 """Runnable jobs: each takes a SparkSession and the archive folder and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls.  They read the raw
-archive with its declared schemas, build what they need lazily, and leave the
-action to the caller.  Parameterised dashboard queries take their parameters as
+archive with its declared schemas and leave the final action to the caller.
+Tables that many jobs share (the master table, lap detail, the career table) are
+built once per state of the archive as Parquet snapshots under the shared folder
+and read from there.  Parameterised dashboard queries take their parameters as
 keyword arguments; without them they pick a deterministic example from the data
 (for instance the most recent race with lap data), chosen by a bounded top-1
 lookup, never by collecting a table.
@@ -50,7 +52,8 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
     instead of a rebuild of the whole star join and feed roll-ups.
     """
     built = master_plans.master_table(_tables(spark, data_dir))
-    return reuse_or_write(built, _snapshot_path(spark, data_dir, "master"), ["race_year"])
+    return reuse_or_write(built, _snapshot_path(spark, data_dir, "master"), ["race_year"],
+                          cluster_by=["race_year", "raceId"])
 
 
 # Cleaning -------------------------------------------------------------------
