@@ -2,20 +2,15 @@
 
 Every target race is scored in one plan: features for all (race, starter) pairs,
 then per-race ranks and confusion counts as windows and aggregates partitioned by
-race.  Only the significance tests leave the JVM, as a vectorised function over
-one row of counts per race.
+race, and the exact significance tests as column expressions over those counts.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from paddock.functions import stats
 from paddock.operators.aggregates import count_if, ratio, share_of_total
 from paddock.plans.features import FEATURES, asof_features, first_rank_from
 
@@ -83,78 +78,23 @@ def confusion_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-# Significance tests on one race's counts ---------------------------------------
-
-def _binom_pmf(k: int, n: int, p: float) -> float:
-    if p <= 0.0:
-        return 1.0 if k == 0 else 0.0
-    if p >= 1.0:
-        return 1.0 if k == n else 0.0
-    log = (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
-           + k * math.log(p) + (n - k) * math.log1p(-p))
-    return math.exp(log)
-
-
-def binom_upper_tail(x: int, n: int, p: float) -> float:
-    """P(X >= x) for X ~ Binomial(n, p)."""
-    return min(1.0, sum(_binom_pmf(k, n, p) for k in range(max(x, 0), n + 1)))
-
-
-def _bisect(f, lo: float = 0.0, hi: float = 1.0) -> float:
-    """Root of an increasing function on [lo, hi]."""
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if f(mid) < 0.0:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
-
-
-def clopper_pearson(x: int, n: int, level: float = 0.95) -> tuple[float, float]:
-    """Exact two-sided interval for a binomial proportion with x successes in n."""
-    alpha = 1.0 - level
-    lower = 0.0 if x == 0 else _bisect(lambda p: binom_upper_tail(x, n, p) - alpha / 2.0)
-    upper = 1.0 if x == n else _bisect(lambda p: alpha / 2.0 - (1.0 - binom_upper_tail(x + 1, n, p)))
-    return lower, upper
-
-
-def mcnemar_p(fp: int, fn: int) -> float:
-    """McNemar test with continuity correction; exactly 1 when the off-diagonals agree."""
-    if fp == fn:
-        return 1.0
-    stat = (abs(fp - fn) - 1.0) ** 2 / (fp + fn)
-    return math.erfc(math.sqrt(stat / 2.0))
-
-
-_TESTS_SCHEMA = StructType([
-    StructField("raceId", LongType()), StructField("acc_lower", DoubleType()),
-    StructField("acc_upper", DoubleType()), StructField("acc_p_value", DoubleType()),
-    StructField("mcnemar_p", DoubleType()),
-])
-
-
-def _tests_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
-        out = []
-        for r in b.itertuples(index=False):
-            n = int(r.tn + r.fn + r.fp + r.tp)
-            x = int(r.tp + r.tn)
-            lo, hi = clopper_pearson(x, n)
-            out.append((int(r.raceId), lo, hi, binom_upper_tail(x, n, float(r.no_info)),
-                        mcnemar_p(int(r.fp), int(r.fn))))
-        yield pd.DataFrame(out, columns=[f.name for f in _TESTS_SCHEMA.fields])
-
-
 def confusion_tests(metrics: DataFrame) -> DataFrame:
     """Exact accuracy interval, test against the no-information rate, McNemar test, per race.
 
-    The inputs are one row of counts per race, so the Arrow-batched Python step
-    handles a few numbers per race, never result rows.
+    All three are column expressions over the race's four counts (see
+    `paddock.functions.stats`), so the tests run inside the JVM next to the counts.
     """
-    counts = metrics.where((F.col("tn") + F.col("fn") + F.col("fp") + F.col("tp")) > 0).select(
-        "raceId", "tn", "fn", "fp", "tp", "no_info")
-    return counts.mapInPandas(_tests_batches, _TESTS_SCHEMA)
+    tn, fn, fp, tp = (F.col(c) for c in ("tn", "fn", "fp", "tp"))
+    n = tn + fn + fp + tp
+    hits = tp + tn
+    lower, upper = stats.clopper_pearson(hits, n)
+    return metrics.where(n > 0).select(
+        "raceId",
+        lower.alias("acc_lower"),
+        upper.alias("acc_upper"),
+        stats.binomial_upper_tail(hits, n, F.col("no_info")).alias("acc_p_value"),
+        stats.mcnemar_p(fp, fn).alias("mcnemar_p"),
+    )
 
 
 # Backtest and baselines ----------------------------------------------------------

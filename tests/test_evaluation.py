@@ -38,12 +38,27 @@ def test_confusion_tests_match_published_single_race(spark):
     assert t.mcnemar_p == 1.0
 
 
-def test_statistics_helpers_edge_cases():
-    assert E.clopper_pearson(0, 10)[0] == 0.0
-    assert E.clopper_pearson(10, 10)[1] == 1.0
-    assert E.binom_upper_tail(0, 5, 0.3) == pytest.approx(1.0)
+def test_exact_tests_match_a_plain_python_reference(spark):
+    import random
+    from pyspark.sql import functions as F
+
+    import reference_stats as R
+    rnd = random.Random(1)
+    rows = [(17, 2, 2, 1), (0, 0, 3, 0), (5, 0, 0, 0), (0, 0, 0, 4), (1, 3, 0, 0), (0, 20, 0, 0)]
+    rows += [tuple(rnd.randint(0, 25) for _ in range(4)) for _ in range(150)]
+    rows = [(i,) + r for i, r in enumerate(rows) if sum(r) > 0]
+    counts = spark.createDataFrame(rows, "raceId long, tn long, fn long, fp long, tp long")
+    n = F.col("tn") + F.col("fn") + F.col("fp") + F.col("tp")
+    metrics = counts.withColumn("no_info", F.greatest(F.col("tp") + F.col("fn"), F.col("tn") + F.col("fp")) / n)
+    got = {r.raceId: r for r in E.confusion_tests(metrics).collect()}
+    for race, tn, fn, fp, tp in rows:
+        total, hits = tn + fn + fp + tp, tp + tn
+        lo, hi = R.clopper_pearson(hits, total)
+        expected = (lo, hi, R.binom_upper_tail(hits, total, max(tp + fn, tn + fp) / total), R.mcnemar_p(fp, fn))
+        r = got[race]
+        assert (r.acc_lower, r.acc_upper, r.acc_p_value, r.mcnemar_p) == pytest.approx(expected, abs=1e-10)
     # 3 against 0 discordant pairs: (|3 - 0| - 1)^2 / 3 = 4/3 on one degree of freedom.
-    assert E.mcnemar_p(3, 0) == pytest.approx(0.24821307, abs=1e-7)
+    assert R.mcnemar_p(3, 0) == pytest.approx(0.24821307, abs=1e-7)
 
 
 def test_sensitivity_distribution_shares(spark):
