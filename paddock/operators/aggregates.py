@@ -32,6 +32,12 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
+def count_distinct_values(c) -> Column:
+    """Distinct values of a column in a group, counting null as one more value."""
+    c = _col(c)
+    return F.count_distinct(c) + F.max(c.isNull().cast("int"))
+
+
 def ratio(num, den) -> Column:
     """num / den as a double; null when the denominator is zero or null."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators.aggregates import box_stats, running_sum_strict, strict_sum
+from paddock.operators.aggregates import box_stats, count_distinct_values, running_sum_strict, strict_sum
 from paddock.operators.dedupe import latest_rows
 from paddock.operators.ranking import (
     date_dense_rank,
@@ -130,3 +130,9 @@ def test_exact_quantiles_over_the_whole_table(spark):
     got = exact_quantiles(df, [], "x", [0.1, 0.5, 0.99], buckets=8).first()
     assert got.n == len(values)
     assert [got.q0, got.q1, got.q2] == pytest.approx(list(np.quantile(values, [0.1, 0.5, 0.99])))
+
+
+def test_count_distinct_values_counts_null_once(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), ("a", None), ("a", 1), ("b", 2)], "k string, v long")
+    got = dict(df.groupBy("k").agg(count_distinct_values("v").alias("n")).collect())
+    assert got == {"a": 2, "b": 1}
