@@ -69,46 +69,83 @@ def raw_table_profile(spark: SparkSession, data_dir: str, names=None) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
+def _rules(frame: DataFrame, rules: list[str]) -> DataFrame:
+    """One (rule, bad_rows) row per column of a one-row frame of counts."""
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("bad_rows"))
+        for r in rules
+    ])).alias("_r")
+    return frame.select(entries).select("_r.rule", "_r.bad_rows")
+
+
+def _feed_copies(feed: DataFrame, keys: list[str]) -> DataFrame:
+    """Per feed key: all delivered rows, distinct rows, and the current row's values."""
+    values = [c for c in feed.columns if c not in keys and c != "loaded_at"]
+    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy(*keys).agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        *[F.max_by(c, "loaded_at").alias(c) for c in values],
+    )
+
+
 def raw_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking each data-quality rule of the archive, one row per rule (0 when clean)."""
-    results, races, drivers = tables["results"], tables["races"], tables["drivers"]
-    laps, stops = tables["lap_times"], tables["pit_stops"]
-    lap_keys, stop_keys = FEED_KEYS["lap_times"], FEED_KEYS["pit_stops"]
+    """Rows breaking each data-quality rule of the archive, one row per rule (0 when clean).
 
-    def rule(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("bad_rows")).select(F.lit(name).alias("rule"), "bad_rows")
+    Each table is aggregated once: the feeds per key (rows, distinct rows, current
+    row), results per row with flags for unknown races, drivers and statuses.  So the
+    lap feed, the largest table, is shuffled a single time for its three rules.
+    """
+    results, races, drivers = tables["results"], tables["races"], tables["drivers"]
+    entered = results.select("raceId", "driverId").distinct().withColumn("_entered", F.lit(True))
+
+    laps = _feed_copies(tables["lap_times"], FEED_KEYS["lap_times"]).join(
+        entered, ["raceId", "driverId"], "left")
+    lap_counts = laps.agg(
+        F.sum(F.col("_rows") - F.col("_distinct")).alias("laps_repeated"),
+        F.sum(F.col("_distinct") - 1).alias("laps_superseded"),
+        F.count_if(F.col("_entered").isNull()).alias("laps_without_result"),
+    )
 
-    def repeated(name: str, df: DataFrame) -> DataFrame:
-        extra = df.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1).alias("bad_rows"))
-        return extra.select(F.lit(name).alias("rule"), F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"))
+    stops = _feed_copies(tables["pit_stops"], FEED_KEYS["pit_stops"])
+    stop_counts = stops.agg(
+        F.sum(F.col("_rows") - F.col("_distinct")).alias("stops_repeated"),
+        F.count_if(plain_decimal("duration").isNull()).alias("stops_nonnumeric_duration"),
+    )
 
-    def superseded(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-        distinct_rows = df.distinct()
-        per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        extra = per_key.agg(F.sum(F.col("_n") - 1).alias("bad_rows"))
-        return extra.select(F.lit(name).alias("rule"), F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"))
+    known = (results
+             .join(races.select("raceId", F.lit(True).alias("_race")), "raceId", "left")
+             .join(drivers.select("driverId", F.lit(True).alias("_driver")), "driverId", "left")
+             .join(F.broadcast(tables["finish_status"].select("statusId", F.lit(True).alias("_status"))),
+                   "statusId", "left"))
+    entries = results.groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("_n"))
+    result_counts = known.agg(
+        F.count_if(F.col("_race").isNull()).alias("results_orphan_race"),
+        F.count_if(F.col("_driver").isNull()).alias("results_orphan_driver"),
+        F.count_if(F.col("_status").isNull()).alias("results_unknown_status"),
+    )
+    repeat_counts = entries.agg(
+        F.sum(F.when(F.col("_n") > 1, F.col("_n"))).alias("results_repeat_entry"))
 
-    valid_laps = current_rows("lap_times", laps)
-    valid_stops = current_rows("pit_stops", stops)
-    repeats = results.groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    driver_counts = drivers.agg(
+        F.count_if(F.col("dob").isNull()).alias("drivers_null_dob"),
+        F.count_if(F.col("dob").isNotNull() & parse_dmy("dob").isNull()).alias("drivers_bad_dob"),
+    )
+    race_counts = races.join(results.select("raceId").distinct(), "raceId", "left_anti").agg(
+        F.count(F.lit(1)).alias("races_without_results"))
     circuits = tables["circuits"]
+    circuit_counts = circuits.agg(F.count_if(
+        (repair_mojibake("name") != F.col("name")) | (repair_mojibake("location") != F.col("location"))
+    ).alias("circuits_broken_encoding"))
+
     parts = [
-        rule("results_orphan_race", results.join(races, "raceId", "left_anti")),
-        rule("results_orphan_driver", results.join(drivers, "driverId", "left_anti")),
-        rule("results_unknown_status", results.join(tables["finish_status"], "statusId", "left_anti")),
-        repeats.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("bad_rows"))
-        .select(F.lit("results_repeat_entry").alias("rule"), "bad_rows"),
-        repeated("laps_repeated", laps),
-        superseded("laps_superseded", laps, lap_keys),
-        rule("laps_without_result",
-             valid_laps.join(results.select("raceId", "driverId").distinct(), ["raceId", "driverId"], "left_anti")),
-        repeated("stops_repeated", stops),
-        rule("stops_nonnumeric_duration", valid_stops.where(plain_decimal("duration").isNull())),
-        rule("drivers_null_dob", drivers.where(F.col("dob").isNull())),
-        rule("drivers_bad_dob", drivers.where(F.col("dob").isNotNull() & parse_dmy("dob").isNull())),
-        rule("races_without_results", races.join(results, "raceId", "left_anti")),
-        rule("circuits_broken_encoding", circuits.where(
-            (repair_mojibake("name") != F.col("name")) | (repair_mojibake("location") != F.col("location")))),
+        _rules(result_counts, ["results_orphan_race", "results_orphan_driver", "results_unknown_status"]),
+        _rules(repeat_counts, ["results_repeat_entry"]),
+        _rules(lap_counts, ["laps_repeated", "laps_superseded", "laps_without_result"]),
+        _rules(stop_counts, ["stops_repeated", "stops_nonnumeric_duration"]),
+        _rules(driver_counts, ["drivers_null_dob", "drivers_bad_dob"]),
+        _rules(race_counts, ["races_without_results"]),
+        _rules(circuit_counts, ["circuits_broken_encoding"]),
     ]
     return reduce(DataFrame.unionByName, parts)
 
