@@ -28,7 +28,14 @@ from paddock.plans import (
 )
 from paddock.plans import master as master_plans
 from paddock.sources.archive import read_archive, read_table
-from paddock.storage import cut_lineage, input_signature, output_path, reuse_or_write, write_table
+from paddock.storage import (
+    code_version,
+    cut_lineage,
+    input_signature,
+    output_path,
+    reuse_or_write,
+    write_table,
+)
 from paddock.streaming import live
 
 
@@ -422,55 +429,31 @@ def podium_model_evaluation(spark, data_dir, cutoff=None, first=None, last=None)
 
 # Streaming -------------------------------------------------------------------------
 
+def _stream_out(spark, job: str, data_dir: str, *parts: str) -> str:
+    """A stream's state folder; keyed by the code version, so a new release starts clean."""
+    return output_path(spark, job, data_dir, code_version(), *parts)
+
+
 def lap_feed_upsert(spark, data_dir, out=None):
-    return live.lap_feed_upsert(spark, data_dir, out or output_path(spark, "lap_feed_upsert", data_dir))
+    return live.lap_feed_upsert(spark, data_dir, out or _stream_out(spark, "lap_feed_upsert", data_dir))
 
 
 def live_fastest_lap_stream(spark, data_dir, out=None):
     return live.live_fastest_lap_stream(
-        spark, data_dir, out or output_path(spark, "live_fastest_lap_stream", data_dir))
+        spark, data_dir, out or _stream_out(spark, "live_fastest_lap_stream", data_dir))
 
 
 def live_pit_summary_stream(spark, data_dir, out=None):
     return live.live_pit_summary_stream(
-        spark, data_dir, out or output_path(spark, "live_pit_summary_stream", data_dir))
+        spark, data_dir, out or _stream_out(spark, "live_pit_summary_stream", data_dir))
 
 
 def live_head_to_head_stream(spark, data_dir, race_id=None, d1=None, d2=None, out=None):
     race_id, d1, d2 = _race_and_pair(spark, data_dir, race_id, d1, d2)
-    out = out or output_path(spark, "live_head_to_head_stream", data_dir, f"{race_id}-{d1}-{d2}")
+    out = out or _stream_out(spark, "live_head_to_head_stream", data_dir, f"{race_id}-{d1}-{d2}")
     return live.live_head_to_head_stream(spark, data_dir, out, race_id, d1, d2)
 
 
-# Ingest, quality and snapshots -----------------------------------------------------
-
-def raw_ingest_validate(spark, data_dir, out=None):
-    return quality.raw_ingest_validate(spark, data_dir, out or output_path(spark, "raw_ingest", data_dir))
-
-
-def raw_table_profile(spark, data_dir):
-    return quality.raw_table_profile(spark, data_dir)
-
-
-def raw_validation_report(spark, data_dir):
-    return quality.raw_validation_report(_tables(spark, data_dir))
-
-
-def late_lap_arrivals(spark, data_dir):
-    return quality.late_lap_arrivals(read_table(spark, data_dir, "lap_times"),
-                                     read_table(spark, data_dir, "races"))
-
-
-def master_table_build(spark, data_dir, out=None):
-    return snapshots.master_table_build(
-        spark, _tables(spark, data_dir), out or output_path(spark, "master_table", data_dir))
-
-
-def dashboard_tables_build(spark, data_dir, out=None):
-    return snapshots.dashboard_tables_build(
-        spark, _tables(spark, data_dir), out or output_path(spark, "dashboard_tables", data_dir))
-
-
 # Race analysis ----------------------------------------------------------------------
 
 def position_changes(spark, data_dir):
