@@ -16,19 +16,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def log_factorial(m: Column) -> Column:
-    """ln(m!) for a non-negative integer column."""
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(m, F.lit(1))), F.lit(0.0),
-                       lambda acc, i: acc + F.log(i.cast("double")))
+def log_factorials(n: Column) -> Column:
+    """Array of ln(k!) for k = 0..n (index k + 1), built once per row."""
+    return F.aggregate(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))), F.array(F.lit(0.0)),
+        lambda acc, i: F.concat(acc, F.array(F.element_at(acc, -1) + F.log(i.cast("double")))))
 
 
-def binomial_upper_tail(x: Column, n: Column, p: Column) -> Column:
-    """P(X >= x) for X ~ Binomial(n, p)."""
-    log_n = log_factorial(n)
+def binomial_upper_tail(x: Column, n: Column, p: Column, table: Column | None = None) -> Column:
+    """P(X >= x) for X ~ Binomial(n, p).
+
+    `table` is `log_factorials(n)`; pass it when evaluating many tails of one n.
+    """
+    table = table if table is not None else log_factorials(n)
+
+    def lf(m: Column) -> Column:
+        return F.element_at(table, (m + 1).cast("int"))
 
     def term(k: Column) -> Column:
-        return F.exp(log_n - log_factorial(k) - log_factorial(n - k)
-                     + k * F.log(p) + (n - k) * F.log1p(-p))
+        return F.exp(lf(n) - lf(k) - lf(n - k) + k * F.log(p) + (n - k) * F.log1p(-p))
 
     tail = F.aggregate(F.sequence(F.least(F.greatest(x, F.lit(0)), n), n), F.lit(0.0),
                        lambda acc, k: acc + term(k))
@@ -50,13 +56,15 @@ def _bisect(increasing, iterations: int = 60) -> Column:
     return (found["lo"] + found["hi"]) / 2.0
 
 
-def clopper_pearson(x: Column, n: Column, level: float = 0.95) -> tuple[Column, Column]:
+def clopper_pearson(x: Column, n: Column, level: float = 0.95,
+                    table: Column | None = None) -> tuple[Column, Column]:
     """Exact two-sided interval for a binomial proportion with x successes in n."""
+    table = table if table is not None else log_factorials(n)
     half = (1.0 - level) / 2.0
     lower = F.when(x == 0, F.lit(0.0)).otherwise(
-        _bisect(lambda p: binomial_upper_tail(x, n, p) - half))
+        _bisect(lambda p: binomial_upper_tail(x, n, p, table) - half))
     upper = F.when(x == n, F.lit(1.0)).otherwise(
-        _bisect(lambda p: binomial_upper_tail(x + 1, n, p) - (1.0 - half)))
+        _bisect(lambda p: binomial_upper_tail(x + 1, n, p, table) - (1.0 - half)))
     return lower, upper
 
 

@@ -85,14 +85,18 @@ def confusion_tests(metrics: DataFrame) -> DataFrame:
     `paddock.functions.stats`), so the tests run inside the JVM next to the counts.
     """
     tn, fn, fp, tp = (F.col(c) for c in ("tn", "fn", "fp", "tp"))
-    n = tn + fn + fp + tp
-    hits = tp + tn
-    lower, upper = stats.clopper_pearson(hits, n)
-    return metrics.where(n > 0).select(
+    n, hits, table = F.col("_n"), F.col("_hits"), F.col("_lf")
+    counts = metrics.where((tn + fn + fp + tp) > 0).select(
+        "raceId", "tn", "fn", "fp", "tp", "no_info",
+        (tn + fn + fp + tp).alias("_n"), (tp + tn).alias("_hits"))
+    # The race's log-factorial table is built once and shared by every tail below.
+    counts = counts.withColumn("_lf", stats.log_factorials(n))
+    lower, upper = stats.clopper_pearson(hits, n, table=table)
+    return counts.select(
         "raceId",
         lower.alias("acc_lower"),
         upper.alias("acc_upper"),
-        stats.binomial_upper_tail(hits, n, F.col("no_info")).alias("acc_p_value"),
+        stats.binomial_upper_tail(hits, n, F.col("no_info"), table).alias("acc_p_value"),
         stats.mcnemar_p(fp, fn).alias("mcnemar_p"),
     )
 
