@@ -17,10 +17,6 @@ from paddock.plans.master import MASTER_COLUMNS, master_table, race_date_ranks
 from paddock.storage import cut_lineage, exists
 
 
-def master_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> StructType:
-    return master_table(tables).schema
-
-
 def write_master(df: DataFrame, path: str, dynamic: bool = False) -> None:
     """Write master rows partitioned by race year.
 

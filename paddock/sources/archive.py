@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.sources.schemas import RAW_SCHEMAS
 
@@ -83,9 +83,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     return df.drop(*unnamed)
 
 
-def _field_for(column: str, schema: StructType):
-    from pyspark.sql.types import StringType, StructField
-
+def _field_for(column: str, schema: StructType) -> StructField:
     for f in schema.fields:
         if f.name == column:
             return f
