@@ -493,3 +493,7 @@ def position_changes(spark, data_dir):
 def pit_stop_effect(spark, data_dir):
     return race_analysis.pit_stop_effect(read_table(spark, data_dir, "lap_times"),
                                          read_table(spark, data_dir, "pit_stops"))
+
+
+def lap_running_totals(spark, data_dir):
+    return race_analysis.lap_running_totals(read_table(spark, data_dir, "lap_times"))

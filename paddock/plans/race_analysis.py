@@ -1,14 +1,16 @@
-"""Race analysis from the lap and pit-stop feeds: running order and pit-stop cost.
+"""Race analysis from the lap and pit-stop feeds: running order, pit-stop cost and
+per-driver running totals.
 
-Both are grouped by race keys, so the feeds are shuffled by race and no group
-outgrows a race (drivers times laps).
+All are grouped or windowed by race keys, so the feeds are shuffled by race and no
+group outgrows a race (drivers times laps).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import millis_of_day
 from paddock.operators.dedupe import valid_laps, valid_stops
 
 
@@ -58,3 +60,23 @@ def pit_stop_effect(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
             .select("raceId", "driverId", "stop", "lap", "in_lap_ms", "out_lap_ms", "median_lap_ms",
                     (F.col("in_lap_ms") + F.col("out_lap_ms") - 2 * F.col("median_lap_ms"))
                     .alias("time_lost_ms")))
+
+
+def lap_running_totals(lap_times: DataFrame) -> DataFrame:
+    """Per race, driver and current lap: the lap time and the driver's running total.
+
+    `running_total_ms` sums the driver's lap times over laps 1..lap and is null from
+    the first lap number the driver lacks onward.  Any two drivers' comparison in a
+    race is a join of two slices of this table, so it replaces a precompute over all
+    pairs, whose size would grow with the square of the field.  The window runs per
+    (race, driver), which is bounded by the laps of one race.
+    """
+    laps = valid_laps(lap_times.repartition("raceId"), values=("milliseconds",)).select(
+        "raceId", "driverId", "lap", millis_of_day("milliseconds").alias("l_time"))
+    upto = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    complete = F.row_number().over(Window.partitionBy("raceId", "driverId").orderBy("lap")) == F.col("lap")
+    return laps.select(
+        "raceId", "driverId", "lap", "l_time",
+        F.when(complete, F.sum("l_time").over(upto)).alias("running_total_ms"),
+    )
