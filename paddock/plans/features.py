@@ -38,11 +38,6 @@ def _as_column(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
-def _names(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("driverId").agg(F.max("forename").alias("forename"),
-                                        F.max("surname").alias("surname"))
-
-
 def training_features(master: DataFrame, cutoff=None) -> DataFrame:
     """One training row per driver from races ranked below the cutoff.
 
@@ -57,7 +52,15 @@ def training_features(master: DataFrame, cutoff=None) -> DataFrame:
         F.max("grid").alias("grid"),
         F.max(_podium().cast("int")).alias("podium"),
         F.max("raceId").alias("max_race"),
+        F.sum("points").alias("_points"),
+        F.count_if(_podium()).alias("_podiums"),
+        F.count_distinct("raceId").alias("_races"),
+        F.max("forename").alias("forename"),
+        F.max("surname").alias("surname"),
     )
+    positions = rows.groupBy("driverId", "race_d_rank", "positionOrder").agg(
+        F.count(F.lit(1)).alias("_c"))
+
     newest_first = Window.partitionBy("driverId").orderBy(F.desc("race_d_rank"))
     numbered = dates.withColumn("_back", F.row_number().over(newest_first))
     per_driver = numbered.groupBy("driverId").agg(
@@ -68,19 +71,24 @@ def training_features(master: DataFrame, cutoff=None) -> DataFrame:
         F.max(F.when(F.col("_back") == 2, F.col("podium"))).alias("nr_podium"),
         F.max(F.when(F.col("_back") == 2, F.col("max_race"))).alias("nr_id"),
         F.max(F.when(F.col("_back") == 3, F.col("race_d_rank"))).alias("_cut"),
+        F.max("forename").alias("forename"),
+        F.max("surname").alias("surname"),
     ).where(F.col("_n") >= 3)
-    history = rows.join(per_driver.select("driverId", "_cut"), "driverId") \
-        .where(F.col("race_d_rank") <= F.col("_cut"))
-    positions = history.groupBy("driverId", "positionOrder").agg(F.count(F.lit(1)).alias("_c"))
-    medians = positions.groupBy("driverId").agg(
-        F.percentile("positionOrder", 0.5, F.col("_c")).alias("med_position"))
-    totals = history.groupBy("driverId").agg(
-        F.sum("points").alias("total_points"),
-        F.count_if(_podium()).alias("total_podium"),
-        F.count_distinct("raceId").alias("_races"),
+
+    # History (dates 1..n-2) is summed from the per-date and per-position aggregates,
+    # so the driver-keyed joins below see calendar-bounded rows, never result rows.
+    cuts = per_driver.select("driverId", "_cut")
+    totals = dates.join(cuts, "driverId").where(F.col("race_d_rank") <= F.col("_cut")).groupBy(
+        "driverId").agg(
+        F.sum("_points").alias("total_points"),
+        F.sum("_podiums").alias("total_podium"),
+        F.sum("_races").alias("_races"),
     )
+    medians = positions.join(cuts, "driverId").where(F.col("race_d_rank") <= F.col("_cut")).groupBy(
+        "driverId", "positionOrder").agg(F.sum("_c").alias("_c")).groupBy("driverId").agg(
+        F.percentile("positionOrder", 0.5, F.col("_c")).alias("med_position"))
     return (
-        per_driver.join(totals, "driverId").join(medians, "driverId").join(_names(rows), "driverId")
+        per_driver.join(totals, "driverId").join(medians, "driverId")
         .select(
             "driverId", "forename", "surname", "med_position", "total_points",
             F.col("total_podium").cast("long").alias("total_podium"),
