@@ -65,13 +65,20 @@ def upsert_latest(batch: DataFrame, path: str, keys: list[str], schema: StructTy
     """Merge a batch into the current-rows table at `path`; return the merged touched buckets.
 
     The merged rows are checkpointed before the write, because the write replaces
-    buckets that the merge reads.
+    buckets that the merge reads; a first load, with nothing stored yet, is written
+    straight away.
     """
     spark = batch.sparkSession
     incoming = with_bucket(batch, buckets)
+    cols = [c for c in schema.fieldNames() if c not in keys and c != order_col]
+    if not exists(spark, path):
+        # First load: nothing stored to merge with, and nothing read from the target.
+        merged = latest_rows(incoming, keys + ["bucket"], order_col, cols).select(
+            *schema.fieldNames(), "bucket")
+        overwrite_buckets(merged, path)
+        return merged
     touched = incoming.select("bucket").distinct()
     stored = with_bucket(read_current(spark, path, schema), buckets).join(touched, "bucket", "left_semi")
-    cols = [c for c in schema.fieldNames() if c not in keys and c != order_col]
     merged = latest_rows(stored.unionByName(incoming), keys + ["bucket"], order_col, cols)
     merged = cut_lineage(merged.select(*schema.fieldNames(), "bucket"))
     overwrite_buckets(merged, path)
