@@ -3,9 +3,10 @@
 import os
 import shutil
 
-from helpers import assert_matches_sql, sf_dir
+from helpers import assert_matches_sql, normalize, sf_dir
 from paddock import jobs
 from paddock.sqlcheck import reference_sql
+from paddock.sources.archive import read_archive
 from paddock.sources.schemas import RAW_SCHEMAS
 from paddock.storage import input_signature
 
@@ -26,3 +27,38 @@ def test_master_snapshot_follows_the_archive(spark, scratch_dir):
     shutil.copytree(os.path.join(scratch_dir, "results_half"), os.path.join(archive, "results.parquet"))
     assert input_signature(spark, archive, names) != before
     assert_matches_sql(jobs.master(spark, archive), archive, reference_sql("master_table"))
+
+
+def _year_files(path):
+    out = {}
+    for entry in sorted(os.listdir(path)):
+        if entry.startswith("race_year="):
+            out[entry] = sorted(f for f in os.listdir(os.path.join(path, entry)) if f.endswith(".parquet"))
+    return out
+
+
+def test_refresh_rewrites_only_changed_years(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from paddock.plans import snapshots
+    from paddock.plans.master import master_table
+
+    tables = read_archive(spark, sf_dir("sf0.001"))
+    races = tables["races"]
+    latest = races.agg(F.max("year")).first()[0]
+    held = races.where(F.col("year") == latest).select("raceId")
+    # The earlier state lacks the latest season's results; the feeds are unchanged.
+    earlier = dict(tables, results=tables["results"].join(held, "raceId", "left_anti"))
+    snapshot, state = os.path.join(scratch_dir, "snapshot"), os.path.join(scratch_dir, "state")
+    snapshots.start_snapshot(spark, earlier, snapshot, state)
+    before = _year_files(snapshot)
+    refreshed = snapshots.refresh_master(spark, tables, snapshot, state)
+    after = _year_files(snapshot)
+    full = master_table(tables)
+    assert normalize([tuple(r) for r in refreshed.collect()]) == normalize([tuple(r) for r in full.collect()])
+    changed = {k for k in after if before.get(k) != after[k]}
+    assert f"race_year={latest}" in changed
+    assert len(changed) < len(after)
+    # A second refresh with nothing new leaves every year folder as it is.
+    snapshots.refresh_master(spark, tables, snapshot, state)
+    assert _year_files(snapshot) == after
