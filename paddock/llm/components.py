@@ -1,0 +1,45 @@
+"""Connected components of a graph that is given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paddock.storage import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node, as (node, component), for links (a, b) between 64-bit ids.
+
+    In turns, every node's larger and then its smaller neighbours are linked to the smallest node in
+    reach, until each component is a star around its smallest node.  The number of turns grows with the
+    logarithm of the longest path.  Minima are combined before each shuffle and then joined back, so no task
+    gathers the neighbours of a node.
+    """
+    links = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .where("a <> b").distinct())
+    state = _state(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = _to_smallest(both, "b > a").distinct()
+        links = cut_lineage(_to_smallest(links, "true").distinct())
+        before, state = state, _state(links)
+        if before == state:
+            break
+    hubs = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(hubs)
+
+
+def _to_smallest(links: DataFrame, moved: str) -> DataFrame:
+    """Links the neighbours b of each node a for which `moved` holds, and a itself, to the smallest of them all."""
+    least = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    joined = links.join(least, "a")
+    far = joined.where(moved).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    own = least.select("a", F.col("least").alias("b"))
+    return far.unionByName(own).where("a <> b")
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number of links and a sum over them, which stand still once every component is a star."""
+    mixed = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))
+    return tuple(links.agg(F.count("*"), mixed).first())

@@ -9,21 +9,23 @@ histogram to mean anything are not judged by it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.words import frequent_words, map_text, plain_words
+from paddock.llm.words import ROWS_AT_ONCE, frequent_words, map_text, plain_words, utf8
 
 CLASSES = ("lower", "upper", "digit", "space", "stop", "mark", "symbol", "other")
 SYMBOLS = b"#*$%&|<>"
 #: A word is common when it makes up this share of the corpus.
 COMMON = 0.002
 #: Words below which a document is not judged by its characters, and by its common words.
-LEAST_FOR_CLASSES = 20
+LEAST_FOR_CLASSES = 50
 LEAST_FOR_WORDS = 100
 #: Largest distances from the nearest language.
 MOST_CLASS_DISTANCE = 0.30
@@ -98,12 +100,13 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (divergence(np.broadcast_to(a, mean.shape)) + divergence(b)) / 2))
 
 
+@dataclass
 class References:
-    """Histograms of each language: `classes` over `CLASSES`, `words` over the common words and the rest."""
+    """Histograms with a row for each language: over `CLASSES`, and over the common words and all others."""
 
-    def __init__(self, common: list[bytes], classes: np.ndarray, words: np.ndarray):
-        self.place = {w: k for k, w in enumerate(common)}
-        self.classes, self.words = classes, words
+    place: dict[bytes, int]
+    classes: np.ndarray
+    words: np.ndarray
 
 
 def language_references(docs: DataFrame, language: str = "lang", common: float = COMMON) -> References:
@@ -112,37 +115,39 @@ def language_references(docs: DataFrame, language: str = "lang", common: float =
     A first pass finds the words that make up `common` of the corpus, of which there are
     2 / `common` at most; a second one counts them in each language.
     """
-    found = [row.word for row in frequent_words(docs, common, plain_words).select("word").orderBy("word").collect()]
-    place = {w: k for k, w in enumerate(found)}
-    size = len(CLASSES) + len(found) + 1
-
-    def start() -> Callable[[list], Iterable[tuple]]:
-        def rows(texts: list) -> Iterable[tuple]:
-            for text in texts:
-                yield (measure_histograms(text, place),)
-        return rows
-
-    added = T.StructType([T.StructField("counts", T.ArrayType(T.LongType()))])
-    labelled = docs.where(F.col(language).isNotNull()).select(F.col(language).alias("language"), "text")
-    counts = map_text(labelled, start, added, "text", ["language"])
-    summed = counts.groupBy("language").agg(*[F.sum(F.col("counts")[k]).alias(f"c{k}") for k in range(size)])
-    table = np.array([row[1:] for row in summed.orderBy("language").collect()], float).reshape(-1, size)
-    table = table[table[:, len(CLASSES):].sum(1) > 0]
-    halves = table[:, :len(CLASSES)], table[:, len(CLASSES):]
-    return References(found, *(half / half.sum(1, keepdims=True) for half in halves))
-
-
-def measure_histograms(text: bytes | None, place: dict[bytes, int]) -> list[int]:
-    """Characters of each class, then each common word, then all other words."""
-    raw = np.bincount(np.frombuffer(text or b"", np.uint8), minlength=256)
-    classes = np.bincount(_CLASS, raw, len(CLASSES) + 1)[:-1].astype(np.int64)
-    return classes.tolist() + word_counts(text, place)
-
-
-def word_counts(text: bytes | None, place: dict[bytes, int]) -> list[int]:
+    frequent = frequent_words(docs, common, plain_words).select("word").orderBy("word").collect()
+    place = {row.word: k for k, row in enumerate(frequent)}
+    size = len(CLASSES) + len(place) + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    found = np.concatenate([measure(text)[-1], word_counts(text, place)])
+                    sums[name] = sums.get(name, 0) + found
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums, pa.string()), pa.array([x.tolist() for x in sums.values()], pa.list_(pa.int64()))],
+            names=["language", "counts"])
+
+    labelled = docs.where(F.col(language).isNotNull() & F.col("text").isNotNull())
+    counted = labelled.select(language, utf8("text")).mapInArrow(run, "language string, counts array<bigint>")
+    rows = counted.select("language", F.posexplode("counts")).groupBy("language", "pos").agg(F.sum("col")).collect()
+    names = {name: k for k, name in enumerate(sorted({row[0] for row in rows}))}
+    sums = np.zeros((len(names), size))
+    for name, at, n in rows:
+        sums[names[name], at] = n
+    sums = sums[sums[:, len(CLASSES):].sum(1) > 0]
+    classes, words = sums[:, :len(CLASSES)], sums[:, len(CLASSES):]
+    return References(place, classes / classes.sum(1, keepdims=True), words / words.sum(1, keepdims=True))
+
+
+def word_counts(text: bytes | None, place: dict[bytes, int]) -> np.ndarray:
+    """How often each common word occurs, and then all other words."""
     words = plain_words(text)
-    at = np.array([place.get(w, len(place)) for w in words], np.int64)
-    return np.bincount(at, minlength=len(place) + 1).tolist()
+    at = np.fromiter((place.get(w, len(place)) for w in words), np.int64, len(words))
+    return np.bincount(at, minlength=len(place) + 1)
 
 
 def assess_quality(docs: DataFrame, references: References, keep: list[str]) -> DataFrame:
@@ -165,7 +170,7 @@ def assess_quality(docs: DataFrame, references: References, keep: list[str]) ->
                 if found[0] >= LEAST_FOR_CLASSES and len(known.classes):
                     by_class = _nearest(np.array(found[-1], float), known.classes)
                 if found[0] >= LEAST_FOR_WORDS and len(known.words):
-                    by_word = _nearest(np.array(word_counts(text, known.place), float), known.words)
+                    by_word = _nearest(word_counts(text, known.place), known.words)
                 yield *found, by_class, by_word
         return rows
 

@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.decontamination import find_benchmark_passages, hit_words
+from paddock.llm.jaccard import link_similar
+from paddock.llm.language import identify_language, learn_languages
+from paddock.llm.quality import (
+    assess_quality,
+    language_references,
+    looks_like_its_language,
+    repeats_or_is_short,
+)
+from paddock.llm.secrets import find_secrets, spans
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +36,39 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", hit_words().alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
         _digest(F.col("hit_items")).alias("items_sha256"), (F.size("hit_spans") > 0).alias("contaminated"),
         "hit_spans")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: measures of repetition and noise, and whether it passes the quality rules."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    assessed = assess_quality(docs, language_references(docs), ["doc_id"])
+    return assessed.withColumn("base_failed", repeats_or_is_short()).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & looks_like_its_language()).alias("kept"), "class_distance", "word_distance")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the predicted language, learned from three quarters of the labelled documents."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = learn_languages(docs.where(~F.coalesce("held_out", F.lit(False))))
+    return identify_language(docs, model, ["doc_id", "held_out"])
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of shingles and the smallest document that links of 85 per cent lead to."""
+    linked = link_similar(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the secrets in its text, and how many of them look live or like widely copied examples."""
+    found = find_secrets(table(spark, data_dir, "documents").select("doc_id", "source", "text"), ["doc_id"])
+    secrets = F.col("secrets")
+    base = F.filter(secrets, lambda s: s["kind"].isin("assign", "access", "hex"))
+    count = lambda test: F.size(F.filter(secrets, test)).cast("long")
+    return found.select(
+        "doc_id", *[count(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}")
+                    for kind in ("assign", "access", "hex")],
+        F.sha2(spans(base).cast("binary"), 256).alias("base_sha256"), spans(secrets).alias("spans"),
+        count(lambda s: s["live"]).alias("n_live"), count(lambda s: ~s["live"]).alias("n_examples"))
