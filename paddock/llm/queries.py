@@ -66,9 +66,12 @@ def credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(table(spark, data_dir, "documents").select("doc_id", "source", "text"), ["doc_id"])
     secrets = F.col("secrets")
     base = F.filter(secrets, lambda s: s["kind"].isin("assign", "access", "hex"))
-    count = lambda test: F.size(F.filter(secrets, test)).cast("long")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[count(lambda s, kind=kind: s["kind"] == kind).alias(f"n_{kind}")
-                    for kind in ("assign", "access", "hex")],
+        "doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
         F.sha2(spans(base).cast("binary"), 256).alias("base_sha256"), spans(secrets).alias("spans"),
-        count(lambda s: s["live"]).alias("n_live"), count(lambda s: ~s["live"]).alias("n_examples"))
+        F.size(F.filter(secrets, lambda s: s["live"])).alias("n_live"),
+        F.size(F.filter(secrets, lambda s: ~s["live"])).alias("n_examples"))
