@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.bpe import Vocabulary, build_lexicon, decode, encode
 from paddock.llm.decontamination import find_benchmark_passages, hit_words
 from paddock.llm.jaccard import link_similar
 from paddock.llm.language import identify_language, learn_languages
@@ -75,3 +76,17 @@ def credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spans(base).cast("binary"), 256).alias("base_sha256"), spans(secrets).alias("spans"),
         F.size(F.filter(secrets, lambda s: s["live"])).alias("n_live"),
         F.size(F.filter(secrets, lambda s: ~s["live"])).alias("n_examples"))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how many tokens its text has, with digests of their ids and of the text decoded from them.
+
+    `tokenizers` is the folder of the vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = Vocabulary.from_file(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode(docs, vocabulary, ["doc_id"], build_lexicon(docs, vocabulary))
+    digested = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                              _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"), "ids")
+    return decode(digested, vocabulary, ["doc_id", "n_tokens", "ids_sha256"]).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
