@@ -14,8 +14,10 @@ import mmap
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -32,7 +34,7 @@ from paddock.storage import shared_root
 #: Share of the corpus from which on a word is in the lexicon; it holds 2 / LEXICON_SHARE words at most.
 LEXICON_SHARE = 1e-5
 #: Encoded words that a task keeps at hand before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: Bytes of a word from which on its pairs are merged with a heap.
 LONG_WORD = 100
 
@@ -40,11 +42,13 @@ LONG_WORD = 100
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Text with no other white space than these two can be cut before each run of them, as no word crosses such a cut.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+_STRETCH = re.compile(rb"[ \n]*[^ \n]+|[ \n]+")
+_NO_MERGE, _ID = 1 << 62, (1 << 32) - 1
 
 
-def split_words(text: str) -> list[str]:
-    return SPLIT.findall(text)
+def stretches(text: bytes | None) -> list[bytes]:
+    """Words with the white space before them and the marks around them."""
+    return _STRETCH.findall(text) if text else []
 
 
 @dataclass
@@ -53,7 +57,7 @@ class Vocabulary:
 
     pieces: dict[int, bytes]
     single: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: dict[tuple[int, int], int]  # rank of the merge, then the new id in the lower 32 bits
     special: dict[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -70,7 +74,7 @@ class Vocabulary:
         for c, b in shown.items():
             single[b] = ids[c]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in stored["model"]["merges"])
-        merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        merges = {(ids[a], ids[b]): rank << 32 | ids[a + b] for rank, (a, b) in enumerate(pairs)}
         special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         return cls(pieces | {n: s.encode() for s, n in special.items()}, single, merges, special)
 
@@ -79,36 +83,40 @@ class Vocabulary:
         parts = [self.single[b] for b in word]
         if len(parts) > LONG_WORD:
             return self._merge_long(parts)
-        find, none = self.merges.get, (1 << 60, 0)
-        found = [find(pair, none) for pair in zip(parts, parts[1:])]
-        while found and (best := min(found))[0] < none[0]:
+        find = self.merges.get
+        found = [find(pair, _NO_MERGE) for pair in zip(parts, parts[1:])]
+        while found and (best := min(found)) < _NO_MERGE:
             at = found.index(best)
-            parts[at:at + 2] = [best[1]]
+            parts[at:at + 2] = [best & _ID]
             del found[at]
             if at:
-                found[at - 1] = find((parts[at - 1], parts[at]), none)
+                found[at - 1] = find((parts[at - 1], parts[at]), _NO_MERGE)
             if at < len(found):
-                found[at] = find((parts[at], parts[at + 1]), none)
+                found[at] = find((parts[at], parts[at + 1]), _NO_MERGE)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         find, end = self.merges.get, len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        waiting = [(*merge, k) for k in range(end - 1) if (merge := find((parts[k], parts[k + 1])))]
+        waiting = [(merge, k) for k in range(end - 1) if (merge := find((parts[k], parts[k + 1])))]
         heapq.heapify(waiting)
         while waiting:
-            rank, new, at = heapq.heappop(waiting)
+            best, at = heapq.heappop(waiting)
             follows = after[at]
-            if parts[at] < 0 or follows >= end or find((parts[at], parts[follows])) != (rank, new):
+            if parts[at] < 0 or follows >= end or find((parts[at], parts[follows])) != best:
                 continue
-            parts[at], parts[follows], after[at] = new, -1, after[follows]
+            parts[at], parts[follows], after[at] = best & _ID, -1, after[follows]
             if after[at] < end:
                 before[after[at]] = at
             for left in (before[at], at):
                 if left >= 0 and after[left] < end and (merge := find((parts[left], parts[after[left]]))):
-                    heapq.heappush(waiting, (*merge, left))
+                    heapq.heappush(waiting, (merge, left))
         return [p for p in parts if p >= 0]
 
+    def encode_plain(self, text: str) -> list[int]:
+        """The ids of a text without special tokens."""
+        return [n for word in SPLIT.findall(text) for n in self.merge(word.encode())]
+
 
 def compile_lexicon(words: Iterable[tuple[bytes, list[int]]]) -> bytes:
     """The minimal acyclic transducer of sorted, distinct words with their ids, as the bytes of a file.
@@ -172,26 +180,26 @@ class Lexicon:
             tables.append(whole[at:at + 4 * size].cast("i"))
             at += 4 * size
         self.starts, self.ends, self.targets, self.skipped, self.places, self.ids = tables
-        self.letters = at
+        self.letters = bytes(whole[at:])  # searched for each letter of a word
 
-    def get(self, word: bytes) -> list[int] | None:
-        """The ids of a word, or None if it isn't in the lexicon."""
+    def get(self, word: bytes) -> bytes | None:
+        """The ids of a word as 32-bit numbers, or None if it isn't in the lexicon."""
         state, number = len(self.ends) - 1, 0
-        starts, first, find = self.starts, self.letters, self.file.find
-        for k in range(len(word)):
-            arc = find(word[k:k + 1], first + starts[state], first + starts[state + 1]) - first
+        starts, targets, skipped, find = self.starts, self.targets, self.skipped, self.letters.find
+        for letter in word:
+            arc = find(letter, starts[state], starts[state + 1])
             if arc < 0:
                 return None
-            number += self.skipped[arc]
-            state = self.targets[arc]
-        return self.ids[self.places[number]:self.places[number + 1]].tolist() if self.ends[state] else None
+            number += skipped[arc]
+            state = targets[arc]
+        return self.ids[self.places[number]:self.places[number + 1]].tobytes() if self.ends[state] else None
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, share: float = LEXICON_SHARE) -> str:
     """Compiles the frequent words of all documents and hands the file to every executor; returns its name."""
-    words = frequent_words(docs, share, lambda text: split_words(text.decode()) if text else [])
-    found = sorted(bytes(row.word) for row in words.select("word").collect())
-    return share_file(docs.sparkSession, compile_lexicon((w, vocabulary.merge(w)) for w in found))
+    words = frequent_words(docs, share, stretches).select("word").collect()
+    found = sorted(bytes(row.word) for row in words)
+    return share_file(docs.sparkSession, compile_lexicon((w, vocabulary.encode_plain(w.decode())) for w in found))
 
 
 def share_file(spark: SparkSession, content: bytes) -> str:
@@ -207,42 +215,52 @@ def share_file(spark: SparkSession, content: bytes) -> str:
 
 
 class Encoder(dict):
-    """The ids of stretches of text, kept at hand as they turn up."""
+    """The ids of stretches of text, as bytes of 32-bit numbers, kept at hand as they turn up.
+
+    `lexicon` is the name of a shared file, which is opened where it is first used.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
-        self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.words: dict[str, list[int]] = {}
+    def __init__(self, vocabulary: Vocabulary, lexicon: str | None = None):
+        self.vocabulary, self.file = vocabulary, lexicon
+        self.words: dict[str, bytes] = {}
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
-    def __missing__(self, stretch: str) -> list[int]:
+    @cached_property
+    def lexicon(self) -> Lexicon | None:
+        return Lexicon(SparkFiles.get(self.file)) if self.file else None
+
+    def __missing__(self, stretch: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[stretch] = list(chain.from_iterable(map(self.word, split_words(stretch))))
+        found = self.lexicon.get(stretch) if self.lexicon else None
+        found = self[stretch] = self.plain(stretch.decode()) if found is None else found
         return found
 
-    def word(self, word: str) -> list[int]:
+    def plain(self, text: str) -> bytes:
+        """The ids of any text without special tokens, word by word."""
+        bare = text[1:] if text[:1] == " " else text
+        return b"".join(map(self.word, [text] if bare.isalpha() else SPLIT.findall(text)))
+
+    def word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
-            raw = word.encode()
-            found = self.lexicon.get(raw) if self.lexicon else None
-            found = self.words[word] = self.vocabulary.merge(raw) if found is None else found
+            found = self.words[word] = array("i", self.vocabulary.merge(word.encode())).tobytes()
         return found
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         """The ids of a text; special tokens in it are matched first."""
         if self.special and any(s in text for s in self.vocabulary.special):
-            parts = self.special.split(text)
-            return list(chain.from_iterable(
-                [self.vocabulary.special[p]] if k % 2 else self._plain(p) for k, p in enumerate(parts)))
-        return self._plain(text)
+            return b"".join(array("i", [self.vocabulary.special[part]]).tobytes() if k % 2 else self.stretched(part)
+                            for k, part in enumerate(self.special.split(text)))
+        return self.stretched(text)
 
-    def _plain(self, text: str) -> list[int]:
+    def stretched(self, text: str) -> bytes:
         if _OTHER_SPACE.search(text):
-            return list(chain.from_iterable(map(self.word, split_words(text))))
-        return list(chain.from_iterable(map(self.__getitem__, _STRETCH.findall(text))))
+            return self.plain(text)
+        return b"".join(map(self.__getitem__, stretches(text.encode())))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], lexicon: str | None = None) -> DataFrame:
@@ -251,15 +269,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], lexicon: st
     `lexicon` names a file from `build_lexicon`; it makes encoding faster and changes no id.  Null and empty
     texts have no ids.  Repeated rows are treated alike.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary, lexicon))
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        encoder = Encoder(sent.value, Lexicon(SparkFiles.get(lexicon)) if lexicon else None)
+        encoder = sent.value  # a worker's tasks share it, and what it remembers
 
         def rows(texts: pa.Array) -> pa.Array:
-            found = [encoder.encode(text.decode()) if text else [] for text in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, found)])
-            ids = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]))
+            found = [encoder.encode(text.decode()) if text else b"" for text in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            ids = np.frombuffer(b"".join(found), np.int32)
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
         return rows
 
@@ -274,11 +292,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataF
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        pieces = [sent.value.pieces.get(n, b"") for n in range(max(sent.value.pieces) + 1)]
+        known = sent.value.pieces
+        pieces = pa.array([known.get(n, b"") for n in range(max(known) + 2)], pa.large_binary())
 
         def rows(ids: pa.Array) -> pa.Array:
-            return pa.array([b"".join(map(pieces.__getitem__, row or ())).decode("utf-8", "replace")
-                             for row in ids.to_pylist()], pa.string())
+            tokens = ids.flatten().to_numpy(zero_copy_only=False)
+            tokens = np.where((tokens >= 0) & (tokens < len(pieces)), tokens, len(pieces) - 1)
+            found = pieces.take(pa.array(tokens))  # lies in memory as one text after the other
+            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+            places = np.frombuffer(found.buffers()[1], np.int64)[ends] if len(tokens) else ends
+            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [
+                None, pa.py_buffer(places.astype(np.int64)), found.buffers()[2]])
+            try:
+                return texts.cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:  # some text isn't UTF-8
+                return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
         return rows
 
     return _map_column(encoded.select(*keep, F.col("ids").alias("text")), start, T.StringType())

@@ -2,6 +2,7 @@
 
 import os
 import random
+from array import array
 
 import pytest
 from tokenizers import Tokenizer
@@ -61,15 +62,15 @@ def test_lexicon_finds_its_words_and_no_others(tmp_path, vocabulary):
     held = {w: [rng.randint(0, 50_000) for _ in range(rng.randint(1, 3))] for w in words[::2]}
     (tmp_path / "lexicon").write_bytes(compile_lexicon(held.items()))
     lexicon = Lexicon(str(tmp_path / "lexicon"))
-    assert {w: lexicon.get(w) for w in words} == {w: held.get(w) for w in words}
+    assert {w: list(array("i", lexicon.get(w) or b"")) for w in words} == {w: held.get(w, []) for w in words}
     assert len(lexicon.ends) < sum(map(len, held)) / 2  # beginnings and endings are shared
 
 
 def test_memory_is_given_back(monkeypatch, vocabulary):
     monkeypatch.setattr("paddock.llm.bpe.REMEMBERED", 5)
-    encoder = Encoder(vocabulary, None)
+    encoder = Encoder(vocabulary)
     words = [f" w{k}" for k in range(50)]
-    assert encoder.encode("".join(words)) == [n for w in words for n in vocabulary.merge(w.encode())]
+    assert list(array("i", encoder.encode("".join(words)))) == vocabulary.encode_plain("".join(words))
     assert len(encoder) <= 6
 
 
