@@ -30,6 +30,8 @@ DOCS_PER_LANGUAGE = 2000
 LEAST_SEEN = 3
 #: Words whose scores a task keeps at hand before it starts anew.
 REMEMBERED = 200_000
+#: Score below which a text counts as being in none of the learned languages.
+LEAST_SCORE = 0.35
 
 _WORD = re.compile(r"[^\W\d_]+")
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -169,3 +171,17 @@ def predict(text: str, memory: _Scores) -> tuple[str, float]:
     odds = np.exp((means - means.max()) * min(len(words), 3))
     best = int(means.argmax())
     return languages[best], round(float(odds[best] / odds.sum()), 6)
+
+
+def keep_known_languages(docs: DataFrame, language: str = "lang", least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents of `docs` that are in one of its labelled languages, with the same columns.
+
+    Texts without letters go, and so do those that no learned word or character run speaks for.  A null `language` is
+    set to the predicted one.  If no document is labelled there is nothing to judge by, and all stay.
+    """
+    model = learn_languages(docs, language)
+    if not model.languages:
+        return docs
+    found = identify_language(docs, model, docs.columns)
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= least_score) | F.lit(len(model.languages) == 1)))
+    return kept.withColumn(language, F.coalesce(language, "lang_pred")).select(*[F.col(f"`{c}`") for c in docs.columns])

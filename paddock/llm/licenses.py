@@ -41,7 +41,7 @@ NOTICES = {
 #: Diagonals at most this far apart belong to one copy of a template.
 DRIFT = 3
 #: Share of a template's pairs that a span needs.
-LEAST_SHARE = 0.8
+LEAST_SHARE = 0.9
 
 
 def _templates(docs: DataFrame) -> DataFrame:

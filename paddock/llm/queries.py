@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from paddock.llm.bpe import Vocabulary, build_lexicon, decode, encode
 from paddock.llm.decontamination import find_benchmark_passages, hit_words
+from paddock.llm.html_text import extract_text, learn_blocks
 from paddock.llm.jaccard import link_similar
 from paddock.llm.language import identify_language, learn_languages
+from paddock.llm.licenses import find_licenses
+from paddock.llm.masked_lm import learn_masked_model, score_text
+from paddock.llm.pii import replace_personal_data
 from paddock.llm.quality import (
     assess_quality,
     language_references,
@@ -90,3 +94,28 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None)
                               _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"), "ids")
     return decode(digested, vocabulary, ["doc_id", "n_tokens", "ids_sha256"]).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where licenses are named, and which ones."""
+    return find_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: the text of its article."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages, learn_blocks(pages), ["page_id", "url"])
+
+
+def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how well a network trained on the whole corpus predicts its words from both sides."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_text(docs, *learn_masked_model(docs), ["doc_id"])
+
+
+def private_texts(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data.
+
+    `key` keeps surrogates the same from run to run; without one, each run draws its own.
+    """
+    return replace_personal_data(table(spark, data_dir, "documents"), key or os.urandom(16).hex())

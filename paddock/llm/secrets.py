@@ -41,11 +41,12 @@ CANDIDATE = T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("end", T.IntegerType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("value_start", T.IntegerType()),  # the value ends where the candidate does
     T.StructField("value_sha256", T.StringType()),
 ])
 
 
-def candidates(text: str) -> list[tuple[int, int, int, str, str]]:
+def candidates(text: str) -> list[tuple[int, int, int, str, int, str]]:
     """All candidates as `CANDIDATE` rows, by start and then by kind as listed."""
     found = []
     for rank, (kind, (pattern, group, least)) in enumerate(KINDS.items()):
@@ -54,7 +55,7 @@ def candidates(text: str) -> list[tuple[int, int, int, str, str]]:
         for match in pattern.finditer(text):
             if match.end(group) - match.start(group) >= least:
                 value = hashlib.sha256(match[group].encode()).hexdigest()
-                found.append((match.start(), rank, match.end(), kind, value))
+                found.append((match.start(), rank, match.end(), kind, match.start(group), value))
     return sorted(found)
 
 
@@ -62,7 +63,7 @@ def find_secrets(docs: DataFrame, keep: list[str], repository: str = "doc_id", o
                  example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """`keep` columns of every document with `secrets`: its candidates in order, each with its standing.
 
-    A candidate has `start`, `rank`, `end`, `kind`, `value_sha256`, `repositories` and `owners` (how many distinct
+    A candidate has `start`, `rank`, `end`, `kind`, `value_start`, `value_sha256`, `repositories` and `owners` (how many distinct
     ones hold the value) and `live`, which is false from `example_owners` owners on.  Positions are in
     characters, with an exclusive end.  A null owner or repository counts as one of its own.  Null and
     empty texts have no candidates; repeated rows each keep theirs.
@@ -105,3 +106,30 @@ def ownership(values: DataFrame) -> DataFrame:
 def spans(secrets: Column) -> Column:
     """The candidates as `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def mask_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", mask: str = MASK) -> DataFrame:
+    """All rows and columns of `docs` with live credentials in `text` replaced by `mask`.
+
+    Only documents with candidates are shuffled.  `n_chars` is counted anew where a text changes.
+    """
+    row = F.xxhash64(F.col(key), F.col("text"))
+    found = find_secrets(docs.withColumn("row", row).select(key, owner, "text", "row"), ["row"], key, owner)
+    live = found.select("row", F.filter("secrets", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
+    live = cut_lineage(live.dropDuplicates(["row"]).select("row", _merged(F.col("live")).alias("live")))
+    marked = docs.withColumn("__row", row).join(live.withColumnRenamed("row", "__row"), "__row", "left")
+    spans_ = F.coalesce("live", F.array().cast(live.schema["live"].dataType))
+    changed = with_text(marked, replace_spans(F.col("text"), spans_, lambda s: F.when(s.isNotNull(), F.lit(mask))))
+    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _merged(found: Column) -> Column:
+    """The values of the candidates as (start, end) in order, with those that overlap made one."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when(last["end"] > span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))
+                      ).otherwise(F.concat(done, F.array(span)))
+
+    values = F.array_sort(F.transform(found, lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end"))))
+    return F.aggregate(values, F.array().cast("array<struct<start:int,end:int>>"), add)
