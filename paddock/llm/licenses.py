@@ -70,7 +70,8 @@ def find_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Only matches are shuffled.  The templates are a fixed list of a few hundred pairs, so they are broadcast.
     """
-    split = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x00-/:-`{-\x7F]+")  # no template has a K or an I with a dot
+    # Other letters than A-Z change as well, but none of them into a letter of a phrase.
+    split = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x00-/:-`{-\x7F]+")
     texts = docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), split.alias("words"))
     before = (F.col("words")[0] == "").cast("int")  # a text that starts with a separator has an empty first word
     after = ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("int")
@@ -95,20 +96,19 @@ def find_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 def _spans(matches: DataFrame) -> DataFrame:
     """Copies of templates: where they start, and the share of the template's pairs that they hold.
 
-    A phrase needs all its pairs on one diagonal.  For a notice, neighbouring diagonals count together.
+    A phrase needs all its pairs on one diagonal.  For a notice, neighbouring diagonals count together: each one is
+    added to those within the drift below it, and the first of them stands for all.
     """
     template = ["key", "text_hash", "template", "label", "exact", "pairs"]
     votes = matches.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("places"), F.min("at").alias("start"))
-    whole = votes.where(F.col("exact") & (F.size("places") == F.col("pairs")))
-    # A diagonal counts for each one within the drift below it, and the first of them stands for all.
-    shifted = votes.where("not exact").select(
-        *template, F.explode(F.sequence(F.col("diagonal") - DRIFT, "diagonal")).alias("diagonal"), "places", "start")
-    merged = shifted.groupBy(*template, "diagonal").agg(
+    lowest = F.col("diagonal") - F.when(F.col("exact"), 0).otherwise(DRIFT)
+    spread = votes.withColumn("diagonal", F.explode(F.sequence(lowest, "diagonal")))
+    merged = spread.groupBy(*template, "diagonal").agg(
         F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("start").alias("start"))
     share = F.size("places") / F.col("pairs")
-    near = merged.groupBy(*template, "start").agg(F.max(share).alias("share")).where(F.col("share") >= LEAST_SHARE)
-    return whole.select(*template, "start", F.lit(1.0).alias("share")).unionByName(near)
+    return merged.groupBy(*template, "start").agg(F.max(share).alias("share")).where(
+        F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE))
 
 
 def _labels(label: Column) -> Column:
