@@ -32,9 +32,15 @@ def driver_label(forename="forename", surname="surname") -> Column:
     return strip_non_ascii(concat_labels(forename, surname, sep=" "))
 
 
-def format_percent(share) -> Column:
-    """Share as a percentage with one decimal, rounded half to even: 0.5625 -> `56.2%`."""
-    return F.format_string("%.1f%%", F.bround(_col(share) * 100.0, 1))
+def format_percent(part, whole) -> Column:
+    """`part` of `whole` as a percentage with one decimal, rounded half to even: 9 of 16 -> `56.2%`.
+
+    Tenths of a per cent are rounded as whole numbers, so exact halves are recognised.
+    """
+    part, whole = _col(part).cast("long"), _col(whole).cast("long")
+    down, rest = F.floor(part * 1000 / whole), F.pmod(part * 1000, whole)
+    up = (2 * rest > whole) | ((2 * rest == whole) & (down % 2 == 1))
+    return F.when(whole > 0, F.format_string("%.1f%%", (down + up.cast("int")) / 10.0))
 
 
 def parse_dmy(c) -> Column:

@@ -1,0 +1,77 @@
+"""Tables whose partitions are replaced without touching the files that readers use.
+
+Each write puts its partitions in a folder of its own and then a list of all current partitions beside
+it.  Until that list is complete, readers see the table as it was, so a stop at any point loses nothing and a
+repeated write starts over.  Replaced partitions stay on disk; whoever keeps the table decides when to
+remove the folders of versions that its list no longer names.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from paddock.storage import exists
+
+_LIST = "part int, version int, n_rows bigint"
+
+
+def _listed(spark: SparkSession, path: str) -> tuple[int, dict[int | None, tuple[int, int]]]:
+    """The newest complete version, 0 if there is none, and (version, rows) of each current partition."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path}/lists")
+    version = 0
+    if exists(spark, f"{path}/lists"):
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        version = max((int(n) for n in names if n.isdigit() and exists(spark, f"{path}/lists/{n}/_SUCCESS")), default=0)
+    if not version:
+        return 0, {}
+    rows = spark.read.schema(_LIST).parquet(f"{path}/lists/{version}").collect()
+    return version, {row.part: (row.version, row.n_rows) for row in rows}
+
+
+def current_version(spark: SparkSession, path: str) -> int:
+    """Number of complete writes to the table; 0 before the first."""
+    return _listed(spark, path)[0]
+
+
+def partition_rows(spark: SparkSession, path: str) -> dict[int | None, int]:
+    """Rows of each current partition."""
+    return {part: n for part, (_, n) in _listed(spark, path)[1].items()}
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str,
+                    parts: Iterable[int | None] | None = None) -> DataFrame:
+    """The current rows of a table, or those of some partitions, of which only the files are opened."""
+    listed = _listed(spark, path)[1]
+    wanted = listed if parts is None else [part for part in set(parts) if part in listed]
+    folders = [f"{path}/data/version={listed[part][0]}/{column}={_folder(part)}" for part in wanted]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema.fields, StructField("version", IntegerType())])
+    return spark.read.schema(stored).option("basePath", f"{path}/data").parquet(*folders).select(*schema.fieldNames())
+
+
+def _folder(part: int | None) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if part is None else quote(str(part))
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, parts: Iterable[int | None] | None = None) -> None:
+    """Puts the rows of `df` in place of the partitions `parts`, or of the whole table.
+
+    `column` holds whole numbers or null.  Partitions in `parts` that have no rows in `df` are gone afterwards.
+    """
+    spark = df.sparkSession
+    version, listed = _listed(spark, path)
+    target = f"{path}/data/version={version + 1}"
+    df.write.mode("overwrite").partitionBy(column).parquet(target)
+    written = spark.read.schema(df.schema).parquet(target).groupBy(column).agg(F.count("*").alias("n")).collect()
+    gone = set(listed if parts is None else parts)
+    rows = [(part, *found) for part, found in listed.items() if part not in gone]
+    rows += [(row[column], version + 1, row.n) for row in written]
+    spark.createDataFrame(rows, _LIST).coalesce(1).write.mode("overwrite").parquet(f"{path}/lists/{version + 1}")

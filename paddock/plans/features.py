@@ -110,7 +110,7 @@ def asof_features(master: DataFrame, first=None, last=None) -> DataFrame:
     """
     first = _as_column(first if first is not None else first_rank_from(master))
     last = _as_column(last if last is not None else last_rank(master))
-    rows = master.where(F.col("dob").isNotNull())
+    rows = master.where(F.col("dob").isNotNull() & F.col("race_d_rank").isNotNull())  # undated results are no history
 
     dates = rows.groupBy("driverId", "race_d_rank").agg(
         F.max("race_date").alias("race_date"),

@@ -47,9 +47,8 @@ def results_star_join(results: DataFrame, drivers: DataFrame, races: DataFrame,
     """Cleaned results left-joined to drivers, races, constructors, circuits and statuses.
 
     Every results row survives (an unknown id gives nulls).  `race_d_rank` is the
-    dense rank of the race date over the races that have results.  Constructors, circuits and
-    statuses are fixed-size lookups and are broadcast; races and drivers grow with
-    the archive, so their join strategy is left to the size-checked planner.
+    dense rank of the race date over the races that have results.  The planner broadcasts
+    the lookups that it measures to be small.
     `date_ranks` supplies ranks computed over a larger set of results (used when
     only part of the table is rebuilt).
     """
@@ -62,9 +61,9 @@ def results_star_join(results: DataFrame, drivers: DataFrame, races: DataFrame,
         cleaning.clean_results(results).drop("resultId", "number")
         .join(cleaning.clean_drivers(drivers), "driverId", "left")
         .join(ranked_races, "raceId", "left")
-        .join(F.broadcast(cleaning.clean_constructors(constructors)), "constructorId", "left")
-        .join(F.broadcast(cleaning.clean_circuits(circuits)), "circuitId", "left")
-        .join(F.broadcast(finish_status.select("statusId", "status")), "statusId", "left")
+        .join(cleaning.clean_constructors(constructors), "constructorId", "left")
+        .join(cleaning.clean_circuits(circuits), "circuitId", "left")
+        .join(finish_status.select("statusId", "status"), "statusId", "left")
         .select(*STAR_COLUMNS)
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import parse_dmy, plain_decimal, repair_mojibake
 from paddock.operators.dedupe import latest_rows
-from paddock.sources.archive import read_table_checked, table_path
+from paddock.sources.archive import read_table, table_path
 from paddock.sources.schemas import RAW_SCHEMAS
 
 FEED_KEYS = {
@@ -37,7 +37,7 @@ def raw_ingest_validate(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     """
     counts = []
     for name in RAW_SCHEMAS:
-        df = read_table_checked(spark, data_dir, name)
+        df = read_table(spark, data_dir, name)
         target = f"{out_dir.rstrip('/')}/{name}"
         current_rows(name, df).write.mode("overwrite").parquet(target)
         counts.append((name, df.count(), spark.read.parquet(target).count()))
@@ -93,8 +93,7 @@ def raw_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking each data-quality rule of the archive, one row per rule (0 when clean).
 
     Each table is aggregated once: the feeds per key (rows, distinct rows, current
-    row), results per row with flags for unknown races, drivers and statuses.  So the
-    lap feed, the largest table, is shuffled a single time for its three rules.
+    row), results per row with flags for unknown races, drivers and statuses.
     """
     results, races, drivers = tables["results"], tables["races"], tables["drivers"]
     entered = results.select("raceId", "driverId").distinct().withColumn("_entered", F.lit(True))
@@ -116,7 +115,7 @@ def raw_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     known = (results
              .join(races.select("raceId", F.lit(True).alias("_race")), "raceId", "left")
              .join(drivers.select("driverId", F.lit(True).alias("_driver")), "driverId", "left")
-             .join(F.broadcast(tables["finish_status"].select("statusId", F.lit(True).alias("_status"))),
+             .join(tables["finish_status"].select("statusId", F.lit(True).alias("_status")),
                    "statusId", "left"))
     entries = results.groupBy("raceId", "driverId").agg(F.count(F.lit(1)).alias("_n"))
     result_counts = known.agg(

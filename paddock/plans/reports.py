@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import decade, format_percent, years_between
-from paddock.operators.aggregates import box_stats, count_if, null_safe_join, ratio, strict_min
+from paddock.operators.aggregates import box_stats, count_if, null_safe_join, strict_min
 from paddock.operators.quantiles import exact_quantiles
 from paddock.operators.ranking import top_k_distinct, top_k_distinct_per_group, top_k_with_ties
 
@@ -40,7 +40,7 @@ def driver_constructors(results: DataFrame, drivers: DataFrame, constructors: Da
         results.where(F.col("driverId").isin(list(driver_ids)))
         .select("driverId", "constructorId")
         .join(drivers.select("driverId", "forename", "surname"), "driverId", "left")
-        .join(F.broadcast(constructors.select("constructorId", F.col("name").alias("c_name"))),
+        .join(constructors.select("constructorId", F.col("name").alias("c_name")),
               "constructorId", "left")
         .select("c_name", "forename", "surname")
         .distinct()
@@ -81,8 +81,8 @@ def most_wins(master: DataFrame, k: int = 5) -> DataFrame:
     )
     return top_k_with_ties(per_driver, "total_wins", k).select(
         "surname", "total_wins", "total_podium", "last_race", "total_races",
-        format_percent(ratio("total_wins", "total_races")).alias("win_perc"),
-        format_percent(ratio("total_podium", "total_races")).alias("podium_perc"),
+        format_percent("total_wins", "total_races").alias("win_perc"),
+        format_percent("total_podium", "total_races").alias("podium_perc"),
     )
 
 
@@ -151,7 +151,7 @@ def regional_race_counts(circuit_counts: DataFrame, countries: DataFrame,
     for old, new in recode.items():
         mapped = F.when(F.col("country") == old, F.lit(new)).otherwise(mapped)
     names = names.select(mapped.alias("country"))
-    return circuit_counts.join(F.broadcast(names), "country", "left_semi").select(
+    return circuit_counts.join(names, "country", "left_semi").select(
         "name", "lat", "lng", "country", "race_count")
 
 

@@ -1,9 +1,8 @@
 """Written snapshots: the master table, the dashboard tables, and incremental refresh.
 
 The master snapshot is Parquet partitioned by `race_year`, so readers that filter
-on a year prune whole folders.  Writes replace their target whole (or, for the
-incremental refresh, whole year partitions), so a rerun after a stop leaves the
-same content and never doubles rows.
+on a year prune whole folders.  A build replaces its target whole.  A snapshot that is refreshed
+keeps its years as versioned partitions (see `paddock.partitions`), so readers see it complete at any time.
 """
 
 from __future__ import annotations
@@ -14,19 +13,17 @@ from pyspark.sql.types import StructType
 
 from paddock.plans import cleaning, dashboard
 from paddock.plans.master import MASTER_COLUMNS, master_table, race_date_ranks
+from paddock.partitions import current_version, read_partitions, replace_partitions
 from paddock.storage import cut_lineage, exists
 
 
-def write_master(df: DataFrame, path: str, dynamic: bool = False) -> None:
+def write_master(df: DataFrame, path: str) -> None:
     """Write master rows partitioned by race year.
 
     Rows are range-partitioned on (race_year, raceId) first, so a busy year is split
     over several tasks while each task writes to few year folders.
     """
-    writer = df.repartitionByRange("race_year", "raceId").write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("race_year").parquet(path)
+    df.repartitionByRange("race_year", "raceId").write.mode("overwrite").partitionBy("race_year").parquet(path)
 
 
 def read_master(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -66,12 +63,14 @@ _RESULT_COLUMNS = [
 ]
 
 
-def result_fingerprints(results: DataFrame) -> DataFrame:
-    """Per race: an order-independent fingerprint of its results rows and their count."""
-    return results.groupBy("raceId").agg(
+def race_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per race: an order-independent fingerprint of its results, their count, and a hash of its calendar row."""
+    entries = tables["results"].groupBy("raceId").agg(
         F.sum(F.xxhash64(*_RESULT_COLUMNS).cast("decimal(38,0)")).alias("fingerprint"),
         F.count(F.lit(1)).alias("entries"),
     )
+    races = tables["races"]
+    return entries.join(races.select("raceId", F.xxhash64(*races.columns).alias("calendar")), "raceId", "left")
 
 
 def feed_watermarks(tables: dict[str, DataFrame]) -> DataFrame:
@@ -88,45 +87,42 @@ def _delivered_after(feed: DataFrame, name: str, marks: DataFrame) -> DataFrame:
 
 
 def _write_state(tables: dict[str, DataFrame], state_path: str) -> None:
-    result_fingerprints(tables["results"]).write.mode("overwrite").parquet(f"{state_path}/fingerprints")
+    race_fingerprints(tables).write.mode("overwrite").parquet(f"{state_path}/fingerprints")
     feed_watermarks(tables).write.mode("overwrite").parquet(f"{state_path}/watermarks")
 
 
 def start_snapshot(spark: SparkSession, tables: dict[str, DataFrame], snapshot_path: str,
                    state_path: str) -> DataFrame:
     """Build the master snapshot in full and record the state later refreshes start from."""
-    snapshot = master_table_build(spark, tables, snapshot_path)
+    master = master_table(tables)
+    replace_partitions(master.repartitionByRange("race_year", "raceId"), snapshot_path, "race_year")
     _write_state(tables, state_path)
-    return snapshot
+    return read_partitions(spark, snapshot_path, master.schema, "race_year")
 
 
 def refresh_master(spark: SparkSession, tables: dict[str, DataFrame], snapshot_path: str,
                    state_path: str) -> DataFrame:
-    """Fold new results, laps and pit stops into the master snapshot.
-
-    Only the `race_year` partitions that hold an affected race are rewritten.  A race
-    is affected when its results fingerprint changed (new or corrected results) or a
-    lap or stop row for it was delivered after the recorded watermark.  Ranks of race
-    dates are recomputed over all dates, and years whose ranks shift are rewritten
-    too, so the snapshot always equals a full rebuild.  The state (fingerprints and
-    the latest `loaded_at` applied) is written after the snapshot, so a rerun after
-    a stop recomputes the same partitions.  Without a snapshot or state it builds
-    everything.
+    """Fold new results, calendar rows, laps and pit stops into the master snapshot.
+
+    A race is affected when its results or its calendar row changed, when a lap or stop was delivered after
+    the recorded watermark, or when the rank of its date shifted.  The years that affected races are in now, and
+    those they were in before, are built anew from the rows of their races alone; a year that is left without
+    rows goes.  So the snapshot always equals a full rebuild.  The state is written after the snapshot, so a
+    rerun after a stop builds the same years again.  Without a snapshot or state everything is built.
     """
-    schema = master_table(tables).schema
-    if not (exists(spark, snapshot_path) and exists(spark, f"{state_path}/watermarks")):
+    if not (current_version(spark, snapshot_path) and exists(spark, f"{state_path}/watermarks/_SUCCESS")):
         return start_snapshot(spark, tables, snapshot_path, state_path)
-
-    old = read_master(spark, snapshot_path, schema)
+    schema = master_table(tables).schema
+    old = read_partitions(spark, snapshot_path, schema, "race_year")
     marks = spark.read.parquet(f"{state_path}/watermarks")
-    old_prints = spark.read.parquet(f"{state_path}/fingerprints")
-    new_prints = result_fingerprints(tables["results"])
-    changed_results = new_prints.alias("n").join(old_prints.alias("o"), "raceId", "full_outer").where(
-        ~F.col("n.fingerprint").eqNullSafe(F.col("o.fingerprint"))
-        | ~F.col("n.entries").eqNullSafe(F.col("o.entries"))).select("raceId")
-    new_laps = _delivered_after(tables["lap_times"], "lap_times", marks)
-    new_stops = _delivered_after(tables["pit_stops"], "pit_stops", marks)
-    changed = changed_results.unionByName(new_laps).unionByName(new_stops).distinct()
+    known, found = spark.read.parquet(f"{state_path}/fingerprints"), race_fingerprints(tables)
+    differs = ~F.lit(True)
+    for column in ("fingerprint", "entries", "calendar"):
+        differs = differs | ~F.col(f"n.{column}").eqNullSafe(F.col(f"o.{column}"))
+    changed = found.alias("n").join(known.alias("o"), "raceId", "full_outer").where(differs).select("raceId")
+    for feed in ("lap_times", "pit_stops"):
+        changed = changed.unionByName(_delivered_after(tables[feed], feed, marks))
+    changed = changed.distinct()
 
     races = tables["races"]
     ranks = race_date_ranks(tables["results"], races)
@@ -134,18 +130,19 @@ def refresh_master(spark: SparkSession, tables: dict[str, DataFrame], snapshot_p
     shifted = ranks.alias("n").join(old_ranks.alias("o"), "race_date", "full_outer").where(
         ~F.col("n.race_d_rank").eqNullSafe(F.col("o.race_d_rank"))).select("race_date")
 
-    race_years = races.select("raceId", F.col("year").alias("race_year"), F.col("date").alias("race_date"))
-    years_of_changed = changed.join(race_years, "raceId", "left").select("race_year")
-    years_of_shifted = shifted.join(race_years, "race_date").select("race_year")
-    # Materialised here: the years are read from the snapshot that the write replaces.
-    years = cut_lineage(years_of_changed.unionByName(years_of_shifted).distinct())
-
-    results_years = (tables["results"].join(race_years.select("raceId", "race_year"), "raceId", "left")
-                     .alias("r").join(years.alias("y"), F.col("r.race_year").eqNullSafe(F.col("y.race_year")),
-                                      "left_semi")
-                     .select(*[F.col(f"r.{c}") for c in tables["results"].columns]))
-    subset = dict(tables, results=results_years)
-    rebuilt = master_table(subset, ranks)
-    write_master(rebuilt, snapshot_path, dynamic=True)
+    calendar = races.select("raceId", F.col("year").alias("race_year"), F.col("date").alias("race_date"))
+    years = (changed.join(calendar, "raceId", "left").select("race_year")
+             .unionByName(old.join(changed, "raceId", "left_semi").select("race_year"))
+             .unionByName(shifted.join(calendar, "race_date").select("race_year")).distinct())
+    years = {row.race_year for row in years.collect()}  # one value for each season at most
+    if years:
+        # Races of these years, and results without a calendar row if the null year is among them.
+        within = F.col("race_year").isin([y for y in years if y is not None])
+        within = within | F.col("race_year").isNull() if None in years else within
+        entered = tables["results"].select("raceId").distinct().join(calendar, "raceId", "left").where(within)
+        entered = cut_lineage(entered.select("raceId"))
+        part = {name: tables[name].join(entered, "raceId", "left_semi") for name in ("results", "lap_times", "pit_stops")}
+        rebuilt = master_table({**tables, **part}, ranks)
+        replace_partitions(rebuilt.repartitionByRange("race_year", "raceId"), snapshot_path, "race_year", years)
     _write_state(tables, state_path)
-    return read_master(spark, snapshot_path, schema)
+    return read_partitions(spark, snapshot_path, schema, "race_year")

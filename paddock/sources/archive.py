@@ -1,9 +1,7 @@
 """Readers for the raw race archive and the CSV exports it comes from.
 
 The archive is one Parquet table per name under a folder.  `read_table` reads a
-table with its declared schema (no inference, column pruning and filter pushdown
-reach the scan).  `read_table_checked` first compares the stored schema with the
-declared one and fails on a missing column or a wrong type.  `read_csv_table` and
+table with its declared schema, after comparing it with the stored one.  `read_csv_table` and
 `read_csv_folder` load CSV exports (header row, `NA` as null, ragged rows kept).
 """
 
@@ -22,8 +20,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table with its declared schema; a missing or mistyped column is an error.
+
+    Only file footers are read for the check, and extra stored columns are ignored.
+    """
+    path = table_path(data_dir, name)
+    check_schema(spark.read.parquet(path).schema, RAW_SCHEMAS[name], name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 class SchemaMismatch(ValueError):
@@ -42,16 +45,6 @@ def check_schema(stored: StructType, declared: StructType, name: str) -> None:
             )
 
 
-def read_table_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table after checking its stored schema against the declared one.
-
-    Only the file footers are read for the check; extra stored columns are ignored.
-    """
-    stored = spark.read.parquet(table_path(data_dir, name)).schema
-    check_schema(stored, RAW_SCHEMAS[name], name)
-    return read_table(spark, data_dir, name)
-
-
 def read_archive(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
     """All (or the named) raw tables, keyed by table name."""
     return {n: read_table(spark, data_dir, n) for n in (names or RAW_SCHEMAS)}
@@ -85,7 +78,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
 
 def _field_for(column: str, schema: StructType) -> StructField:
     for f in schema.fields:
-        if f.name == column:
+        if f.name.lower() == column.lower():
             return f
     return StructField(column, StringType(), True)
 

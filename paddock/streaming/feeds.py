@@ -1,33 +1,33 @@
 """Streaming ingestion of the lap-time and pit-stop feeds.
 
-A feed is read with Structured Streaming's file source and every micro-batch is
-folded into a *current-rows table*: one row per key, the row with the latest
-`loaded_at`.  The table is partitioned into hash buckets of `raceId`, and a batch
-rewrites only the buckets it touches (dynamic partition overwrite), merging the
-stored rows of those buckets with the batch and keeping the latest per key.
-
-The merge is idempotent (taking the latest row twice changes nothing), so a
-micro-batch replayed after a restart leaves the table as it was; together with the
-query checkpoint this gives exactly-once results.  Rows that arrive years late
-are merged like any other row: there is no watermark that would drop them.
-
-Derived tables (fastest laps, pit-stop summaries, a head-to-head) are recomputed
-in the same batch for the touched buckets only, so a correction that slows a
-former fastest lap removes its row.
+A feed is read with Structured Streaming's file source, and every micro-batch is folded into a
+*current-rows table*: one row per key, the row with the latest `loaded_at`.  The table is partitioned into
+hash buckets of `raceId`.  A batch reads the buckets that it touches and writes them anew beside the old ones,
+which stay in use until the new ones are complete (see `paddock.partitions`).
+
+The merge is idempotent (taking the latest row twice changes nothing), so a micro-batch replayed after a
+restart leaves the table as it was; together with the query checkpoint this gives exactly-once results.  Rows
+that arrive years late are merged like any other row: there is no watermark that would drop them.
+
+Derived tables (fastest laps, pit-stop summaries, a head-to-head) are recomputed in the same batch for the touched
+buckets only, so a correction that slows a former fastest lap removes its row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from paddock.operators.dedupe import latest_rows
-from paddock.storage import cut_lineage, exists
+from paddock.partitions import partition_rows, read_partitions, replace_partitions
 
-BUCKETS = 64
+#: Rows that a bucket is meant to hold.  A table that outgrows four times that is dealt into four times as many buckets.
+BUCKET_ROWS = 2_000_000
+BUCKET = StructField("bucket", IntegerType())
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -43,46 +43,44 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, schema: StructType,
     return reader.parquet(feed_path(data_dir, name))
 
 
-def with_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("raceId"), F.lit(buckets)).cast("int"))
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Adds the bucket of each race.  Bucket numbers start at `buckets`, so they also tell how many there are."""
+    return df.withColumn("bucket", (F.pmod(F.xxhash64("raceId"), F.lit(buckets)) + buckets).cast("int"))
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current-rows table at `path` (empty with `schema` before the first batch)."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
+def read_current(spark: SparkSession, path: str, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
+    """The current-rows table at `path`, or some buckets of it; empty before the first batch."""
+    stored = StructType([*schema.fields, BUCKET])
+    return read_partitions(spark, path, stored, "bucket", buckets).select(*schema.fieldNames())
 
 
-def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace exactly the buckets present in `df` (which must carry `bucket`)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+@dataclass
+class Merged:
+    """The current rows of the buckets that a batch touched, with their `bucket`, and which buckets it replaces."""
 
+    rows: DataFrame
+    replaced: set[int] | None
 
-def upsert_latest(batch: DataFrame, path: str, keys: list[str], schema: StructType,
-                  order_col: str = "loaded_at", buckets: int = BUCKETS) -> DataFrame:
-    """Merge a batch into the current-rows table at `path`; return the merged touched buckets.
 
-    The merged rows are checkpointed before the write, because the write replaces
-    buckets that the merge reads; a first load, with nothing stored yet, is written
-    straight away.
-    """
+def upsert_latest(batch: DataFrame, path: str, keys: list[str], schema: StructType,
+                  order_col: str = "loaded_at", bucket_rows: int = BUCKET_ROWS) -> Merged:
+    """Merge a batch into the current-rows table at `path`."""
     spark = batch.sparkSession
-    incoming = with_bucket(batch, buckets)
-    cols = [c for c in schema.fieldNames() if c not in keys and c != order_col]
-    if not exists(spark, path):
-        # First load: nothing stored to merge with, and nothing read from the target.
-        merged = latest_rows(incoming, keys + ["bucket"], order_col, cols).select(
-            *schema.fieldNames(), "bucket")
-        overwrite_buckets(merged, path)
-        return merged
-    touched = incoming.select("bucket").distinct()
-    stored = with_bucket(read_current(spark, path, schema), buckets).join(touched, "bucket", "left_semi")
-    merged = latest_rows(stored.unionByName(incoming), keys + ["bucket"], order_col, cols)
-    merged = cut_lineage(merged.select(*schema.fieldNames(), "bucket"))
-    overwrite_buckets(merged, path)
-    return merged
+    stored = partition_rows(spark, path)
+    total = sum(stored.values()) if stored else batch.count()
+    # Buckets n to 2n - 1 are in use, so the smallest power of two above any of them is at most 2n.
+    buckets = 1 << (max(stored).bit_length() - 1) if stored else 1
+    grown = buckets
+    while total > 4 * bucket_rows * grown:
+        grown *= 4
+    incoming = with_bucket(batch, grown)
+    touched = {row.bucket for row in incoming.select("bucket").distinct().collect()}
+    replaced = touched if grown == buckets else None
+    before = with_bucket(read_current(spark, path, schema, replaced), grown)
+    values = [c for c in schema.fieldNames() if c not in keys and c != order_col]
+    merged = latest_rows(before.unionByName(incoming), keys + ["bucket"], order_col, values)
+    replace_partitions(merged.select(*schema.fieldNames(), "bucket").repartition("bucket"), path, "bucket", replaced)
+    return Merged(with_bucket(read_current(spark, path, schema, replaced), grown), replaced)
 
 
 def run_feed(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -16,14 +16,8 @@ from paddock.functions.columns import millis_of_day
 from paddock.plans.dashboard import head_to_head
 from paddock.plans.master import pit_stop_summary
 from paddock.sources.schemas import LAP_TIMES, PIT_STOPS
-from paddock.streaming.feeds import (
-    overwrite_buckets,
-    read_current,
-    read_feed,
-    run_feed,
-    upsert_latest,
-)
-from paddock.storage import cut_lineage
+from paddock.partitions import replace_partitions
+from paddock.streaming.feeds import read_current, read_feed, run_feed, upsert_latest
 
 LAP_KEYS = ["raceId", "driverId", "lap"]
 STOP_KEYS = ["raceId", "driverId", "stop"]
@@ -66,7 +60,7 @@ def live_fastest_lap_stream(spark: SparkSession, data_dir: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = upsert_latest(batch, laps_path, LAP_KEYS, LAP_TIMES)
-        overwrite_buckets(_race_fastest(merged), fastest_path)
+        replace_partitions(_race_fastest(merged.rows), fastest_path, "bucket", merged.replaced)
 
     run_feed(read_feed(spark, data_dir, "lap_times", LAP_TIMES, files_per_batch), handle,
              f"{out}/checkpoint")
@@ -80,9 +74,9 @@ def live_pit_summary_stream(spark: SparkSession, data_dir: str, out: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = upsert_latest(batch, stops_path, STOP_KEYS, PIT_STOPS)
-        summary = pit_stop_summary(merged.drop("bucket")).join(
-            merged.select("raceId", "bucket").distinct(), "raceId")
-        overwrite_buckets(summary, summary_path)
+        summary = pit_stop_summary(merged.rows.drop("bucket")).join(
+            merged.rows.select("raceId", "bucket").distinct(), "raceId")
+        replace_partitions(summary, summary_path, "bucket", merged.replaced)
 
     run_feed(read_feed(spark, data_dir, "pit_stops", PIT_STOPS, files_per_batch), handle,
              f"{out}/checkpoint")
@@ -104,7 +98,8 @@ def live_head_to_head_stream(spark: SparkSession, data_dir: str, out: str, race_
         upsert_latest(batch, laps_path, LAP_KEYS, LAP_TIMES)
         current = read_current(spark, laps_path, LAP_TIMES)
         laps = current.select("raceId", "driverId", "lap", millis_of_day("milliseconds").alias("l_time"))
-        cut_lineage(head_to_head(laps, race_id, d1, d2)).write.mode("overwrite").parquet(table_path)
+        compared = head_to_head(laps, race_id, d1, d2).withColumn("bucket", F.lit(0))
+        replace_partitions(compared, table_path, "bucket")
 
     feed = read_feed(spark, data_dir, "lap_times", LAP_TIMES, files_per_batch).where(
         (F.col("raceId") == race_id) & F.col("driverId").isin(d1, d2))

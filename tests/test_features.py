@@ -42,3 +42,11 @@ def test_rows_of_the_target_date_stay_out_of_history(spark):
     r = got[0]
     assert (r.nr_grid, r.nr_podium, r.total_podium) == (6, 0, 1)
     assert r.med_position == 2.5 and r.total_points == 2.0 and r.podium_perc == 0.5
+
+
+def test_results_without_a_race_are_no_history(spark):
+    undated = (99, 7, None, None, 1, 1, 50.0, "F", "S", dt.date(1960, 5, 5))
+    rows = [undated, row(1, 8, 1, 2, 2), row(2, 7, 2, 3, 1), row(2, 8, 2, 4, 3), (99, 8, *undated[2:])]
+    with_undated = features.asof_features(spark.createDataFrame(rows, COLUMNS), 2, 2).collect()
+    without = features.asof_features(spark.createDataFrame(rows[1:4], COLUMNS), 2, 2).collect()
+    assert [r.driverId for r in with_undated] == [8] and with_undated == without

@@ -28,11 +28,11 @@ def test_driver_label_writes_null_parts_as_na(spark):
 
 @pytest.mark.parametrize("num,den,text", [
     (117, 208, "56.2%"), (91, 308, "29.5%"), (62, 208, "29.8%"), (155, 308, "50.3%"),
-    (106, 202, "52.5%"), (0, 5, "0.0%"), (5, 5, "100.0%"),
+    (106, 202, "52.5%"), (23, 80, "28.8%"), (49, 80, "61.2%"), (0, 5, "0.0%"), (5, 5, "100.0%"),
 ])
 def test_format_percent_rounds_half_to_even(spark, num, den, text):
     df = spark.createDataFrame([(num, den)], "a long, b long")
-    assert df.select(C.format_percent(F.col("a") / F.col("b"))).first()[0] == text
+    assert df.select(C.format_percent("a", "b")).first()[0] == text
 
 
 def test_parse_dmy_accepts_only_real_day_month_year(spark):

@@ -13,8 +13,9 @@ from paddock.storage import input_signature
 
 def test_master_snapshot_follows_the_archive(spark, scratch_dir):
     archive = os.path.join(scratch_dir, "archive")
-    shutil.copytree(sf_dir("sf0.001"), archive, ignore=shutil.ignore_patterns("documents*", "pages*",
-                                                                             "embeddings*", "conversations*"))
+    os.mkdir(archive)
+    for name in RAW_SCHEMAS:
+        shutil.copyfile(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"), os.path.join(archive, f"{name}.parquet"))
     names = list(RAW_SCHEMAS)
     before = input_signature(spark, archive, names)
     assert input_signature(spark, archive, names) == before
@@ -29,12 +30,8 @@ def test_master_snapshot_follows_the_archive(spark, scratch_dir):
     assert_matches_sql(jobs.master(spark, archive), archive, reference_sql("master_table"))
 
 
-def _year_files(path):
-    out = {}
-    for entry in sorted(os.listdir(path)):
-        if entry.startswith("race_year="):
-            out[entry] = sorted(f for f in os.listdir(os.path.join(path, entry)) if f.endswith(".parquet"))
-    return out
+def rows_of(df):
+    return normalize([tuple(r) for r in df.collect()])
 
 
 def test_refresh_rewrites_only_changed_years(spark, scratch_dir):
@@ -51,14 +48,29 @@ def test_refresh_rewrites_only_changed_years(spark, scratch_dir):
     earlier = dict(tables, results=tables["results"].join(held, "raceId", "left_anti"))
     snapshot, state = os.path.join(scratch_dir, "snapshot"), os.path.join(scratch_dir, "state")
     snapshots.start_snapshot(spark, earlier, snapshot, state)
-    before = _year_files(snapshot)
     refreshed = snapshots.refresh_master(spark, tables, snapshot, state)
-    after = _year_files(snapshot)
-    full = master_table(tables)
-    assert normalize([tuple(r) for r in refreshed.collect()]) == normalize([tuple(r) for r in full.collect()])
-    changed = {k for k in after if before.get(k) != after[k]}
-    assert f"race_year={latest}" in changed
-    assert len(changed) < len(after)
-    # A second refresh with nothing new leaves every year folder as it is.
+    assert rows_of(refreshed) == rows_of(master_table(tables))
+    written = {f for f in os.listdir(os.path.join(snapshot, "data", "version=2")) if f.startswith("race_year")}
+    assert f"race_year={latest}" in written
+    assert len(written) < len(os.listdir(os.path.join(snapshot, "data", "version=1")))
+    # A second refresh with nothing new writes no year.
     snapshots.refresh_master(spark, tables, snapshot, state)
-    assert _year_files(snapshot) == after
+    assert len(os.listdir(os.path.join(snapshot, "data"))) == 2
+
+
+def test_refresh_takes_in_a_calendar_row_that_comes_after_its_results(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from paddock.plans import snapshots
+    from paddock.plans.master import master_table
+
+    tables = read_archive(spark, sf_dir("sf0.001"))
+    races = tables["races"].join(tables["results"].select("raceId").distinct(), "raceId", "left_semi")
+    shared = races.groupBy("date").count().where("count > 1").select("date")
+    alone = races.join(shared, "date", "left_anti").agg(F.min("raceId")).first()[0]
+    with_others = races.join(shared, "date", "left_semi").agg(F.min("raceId")).first()[0]
+    for k, race in enumerate(r for r in (alone, with_others) if r is not None):
+        snapshot, state = os.path.join(scratch_dir, f"snapshot{k}"), os.path.join(scratch_dir, f"state{k}")
+        earlier = dict(tables, races=tables["races"].where(F.col("raceId") != race))
+        snapshots.start_snapshot(spark, earlier, snapshot, state)
+        assert rows_of(snapshots.refresh_master(spark, tables, snapshot, state)) == rows_of(master_table(tables))

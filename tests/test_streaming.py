@@ -106,3 +106,33 @@ def test_live_head_to_head_recomputes_later_totals(spark, scratch_dir):
     move_parts(spark, folder, [THIRD], LAP_TIMES, 2)
     got = {r.lap: r for r in live.live_head_to_head_stream(spark, archive, out, 10, 1, 2, files_per_batch=1).collect()}
     assert (got[1].lap_diff, got[2].lap_diff, got[2].d1_total, got[2].total_diff) == (-2.0, -13.0, 189.0, -15.0)
+
+
+def test_a_stop_at_any_point_loses_nothing(spark, scratch_dir):
+    folder = feed_folder(scratch_dir, "lap_times")
+    archive = os.path.dirname(folder)
+    out = os.path.join(scratch_dir, "out")
+    # What a stop during the first write leaves behind: data without a list of partitions.
+    os.makedirs(os.path.join(out, "laps", "data", "version=1", "bucket=1", "_temporary"))
+    move_parts(spark, folder, [SECOND[1:]], LAP_TIMES, 0)
+    assert live.live_head_to_head_stream(spark, archive, out, 10, 1, 2).count() == 0  # none of the race's laps yet
+    move_parts(spark, folder, [FIRST], LAP_TIMES, 1)
+    assert live.live_head_to_head_stream(spark, archive, out, 10, 1, 2).count() == 2
+
+
+def test_only_touched_buckets_are_read_and_tables_can_grow(spark, scratch_dir):
+    from paddock.partitions import partition_rows
+    from paddock.streaming.feeds import read_current, upsert_latest
+
+    path = os.path.join(scratch_dir, "laps")
+    keys = ["raceId", "driverId", "lap"]
+    many = spark.createDataFrame([lap(race, 1, 1, 90_000, T(2011, 1, 1)) for race in range(200)], LAP_TIMES)
+    upsert_latest(many, path, keys, LAP_TIMES, bucket_rows=10)
+    buckets = partition_rows(spark, path)
+    assert len(buckets) > 4 and sum(buckets.values()) == 200
+    merged = upsert_latest(spark.createDataFrame(FIRST[:1], LAP_TIMES), path, keys, LAP_TIMES, bucket_rows=10)
+    assert len(merged.replaced) == 1
+    assert len(merged.rows.inputFiles()) < len(read_current(spark, path, LAP_TIMES).inputFiles()) / 4
+    upsert_latest(many.withColumn("driverId", many.driverId + 1), path, keys, LAP_TIMES, bucket_rows=2)
+    upsert_latest(many, path, keys, LAP_TIMES, bucket_rows=2)
+    assert read_current(spark, path, LAP_TIMES).count() == 400 and len(partition_rows(spark, path)) > len(buckets)
