@@ -31,6 +31,17 @@ KINDS: dict[str, re.Pattern] = {
     "woman": re.compile(r"(?:\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña)\.? |г-жа )((?:[^\W\d_]+[ -]){0,2}[^\W\d_]+)"),
     "man": re.compile(r"(?:\b(?:Mr|Sir|Herr|Monsieur|Señor|Sr|Don)\.? |г-н )((?:[^\W\d_]+[ -]){0,2}[^\W\d_]+)"),
 }
+#: What a text must hold for an entity of the kind; these are searched for much faster than the whole patterns.
+HINTS: dict[str, re.Pattern] = {
+    "email": re.compile("@"),
+    "iban": re.compile(r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}"),
+    "card": re.compile(r"\d{4}[ -]?\d{4}"),
+    "ip": re.compile(r"\d\.\d+\.\d"),
+    "ssn": re.compile(r"\d{3}-\d{2}-\d{4}"),
+    "phone": re.compile(r"\d{3}[ .-]\d{3}"),
+    "woman": re.compile("Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña|г-жа"),
+    "man": re.compile("Mr|Sir|Herr|Monsieur|Señor|Sr|Don|г-н"),
+}
 #: First names and surnames for surrogates, by script and gender.
 NAMES = {
     ("latin", "woman"): "Alma Berta Clara Dora Edith Flora Greta Hilda Irma Julia Karla Lena Mara Nora Olga Paula".split(),
@@ -51,7 +62,7 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     """The personal data in a text as `ENTITY` rows in order, without overlaps."""
     found: list[tuple[int, int, str, str]] = []
     for kind, pattern in KINDS.items():
-        if kind == "email" and "@" not in text:
+        if not HINTS[kind].search(text):
             continue
         for match in pattern.finditer(text):
             group = 1 if kind in ("woman", "man") else 0
