@@ -12,6 +12,8 @@ lookup, never by collecting a table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,15 @@ from paddock.plans import (
     race_analysis,
     reports,
     snapshots,
+    standings,
 )
 from paddock.plans import master as master_plans
+from paddock.plans.corrections import (
+    CORRECTION_SCHEMA,
+    KNOWN_CORRECTIONS,
+    correct_circuits,
+    unmatched_corrections,
+)
 from paddock.sources.archive import read_archive, read_table
 from paddock.storage import (
     code_version,
@@ -38,6 +47,8 @@ from paddock.storage import (
 )
 from paddock.streaming import live
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_archive(spark, data_dir)
@@ -77,6 +88,16 @@ def clean_circuits(spark, data_dir):
     return cleaning.clean_circuits(read_table(spark, data_dir, "circuits"))
 
 
+def circuit_corrections(spark, data_dir, corrections=None):
+    """Cleaned circuits with the given (circuitId, field, value) rows applied, by default the known ones."""
+    circuits = clean_circuits(spark, data_dir)
+    rows = corrections if isinstance(corrections, DataFrame) else spark.createDataFrame(
+        KNOWN_CORRECTIONS if corrections is None else corrections, CORRECTION_SCHEMA)
+    for row in unmatched_corrections(circuits, rows).toLocalIterator():
+        log.warning("no circuit %s: its %s is not corrected", row.circuitId, row.field)
+    return correct_circuits(circuits, rows)
+
+
 def clean_constructors(spark, data_dir):
     return cleaning.clean_constructors(read_table(spark, data_dir, "constructors"))
 
@@ -131,6 +152,10 @@ def career_totals(spark, data_dir, forenames=None, surnames=None):
                                  read_table(spark, data_dir, "drivers"), forenames, surnames)
 
 
+def championship_standings(spark, data_dir):
+    return standings.championship_standings(read_table(spark, data_dir, "results"), read_table(spark, data_dir, "races"))
+
+
 def driver_constructors(spark, data_dir, driver_ids=None):
     if driver_ids is None:
         driver_ids = [r.driverId for r in _most_entered_drivers(spark, data_dir, 2)]
@@ -288,6 +313,10 @@ def constructor_mix(spark, data_dir, drivers=None, threshold: float = 0.2):
     return dashboard.constructor_mix(career_table(spark, data_dir), drivers, threshold)
 
 
+def constructor_label_order(spark, data_dir, threshold: float = 0.2):
+    return dashboard.constructor_label_order(career_table(spark, data_dir), threshold)
+
+
 def podium_coordinates(spark, data_dir, dim: str = "drv_name", value=None):
     if value is None:
         value = example_drivers(spark, data_dir, 1)[0]

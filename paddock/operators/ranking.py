@@ -8,24 +8,32 @@ as a scalar subquery.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.storage import cut_lineage
+
 
 def bucketed_dense_rank(values: DataFrame, value_col: str, bucket: Column, rank_col: str,
                         descending: bool = False) -> DataFrame:
     """Dense rank of the distinct non-null values of `value_col` over the whole table.
 
     `bucket` must be a coarse key whose order agrees with the value order (the
-    calendar year of a date, the first character of a string).  Values are ranked
+    calendar year of a date).  Values are ranked
     inside their bucket and offset by the number of distinct values in earlier
     buckets, so only the small per-bucket table is ordered as a whole.
     Returns (value_col, rank_col).
     """
-    order = F.desc if descending else F.asc
-    dates = (values.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-             .withColumn("_b", bucket if not isinstance(bucket, str) else F.col(bucket)))
-    per_bucket = dates.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    distinct = (values.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+                .withColumn("_b", bucket))
+    return _rank_in_buckets(distinct, value_col, rank_col, F.desc if descending else F.asc)
+
+
+def _rank_in_buckets(values: DataFrame, value_col: str, rank_col: str, order: Callable[[str], Column]) -> DataFrame:
+    """Dense rank of distinct values `_v` in buckets `_b` whose order agrees with theirs."""
+    per_bucket = values.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_bucket.select(
         "_b",
         F.coalesce(
@@ -33,7 +41,7 @@ def bucketed_dense_rank(values: DataFrame, value_col: str, bucket: Column, rank_
             F.lit(0),
         ).alias("_off"),
     )
-    return dates.join(offsets, "_b").select(
+    return values.join(offsets, "_b").select(
         F.col("_v").alias(value_col),
         (F.col("_off") + F.dense_rank().over(Window.partitionBy("_b").orderBy(order("_v"))))
         .cast("int").alias(rank_col),
@@ -51,8 +59,14 @@ def date_dense_rank(df: DataFrame, date_col: str, rank_col: str) -> DataFrame:
 
 
 def string_positions(df: DataFrame, col: str, position_col: str = "position") -> DataFrame:
-    """Distinct non-null strings of `col` with their 1-based place in binary order."""
-    return bucketed_dense_rank(df, col, F.substring(F.col("_v"), 1, 1), position_col)
+    """Distinct non-null strings of `col` with their 1-based place in binary order.
+
+    The buckets are Spark's range partitions, which are cut where the values lie, so many values with
+    the same first letters spread over tasks.  They are materialised once, as each use must see the same cuts.
+    """
+    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    ranged = cut_lineage(values.repartitionByRange("_v").withColumn("_b", F.spark_partition_id()))
+    return _rank_in_buckets(ranged, col, position_col, F.asc)
 
 
 def kth_largest(df: DataFrame, col: str, k: int, distinct: bool = False) -> Column:

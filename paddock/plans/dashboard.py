@@ -180,6 +180,19 @@ def constructor_mix(career: DataFrame, drivers, threshold: float = 0.2) -> DataF
     )
 
 
+def constructor_label_order(career: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Constructor labels over all drivers, placed by their mean number of rows per driver and constructor.
+
+    Labels are made as in `constructor_mix`, so a chart of any driver can follow this order.
+    """
+    counts = career.groupBy("drv_name", "c_name").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("drv_name"))
+    labelled = counts.withColumn("label", F.when(share < threshold, F.lit("Other")).otherwise(F.col("c_name")))
+    means = labelled.where(F.col("label").isNotNull()).groupBy("label").agg(F.avg("n").alias("mean_n"))
+    place = F.row_number().over(Window.orderBy("mean_n", "label"))  # one row per constructor name
+    return means.withColumn("position", place.cast("int"))
+
+
 def _podiums_of(career: DataFrame, dim: str, value) -> DataFrame:
     _check_dim(dim, CAREER_DIMENSIONS)
     return career.where((F.col(dim) == F.lit(value)) & (F.col("podium") == 1))

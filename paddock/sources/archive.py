@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.sources.schemas import RAW_SCHEMAS
 
+#: Tables that the timing system delivers row by row.
+FEEDS = ("lap_times", "pit_stops")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -56,49 +60,58 @@ def snake_case(name: str) -> str:
     return re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", stem).lower()
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV export: header row, empty fields and `NA` become null.
+def csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Paths of the CSV files of a folder, keyed by table name.  A file may also be a folder of part files."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = [status.getPath().toString() for status in fs.listStatus(hadoop_path)]
+    return {snake_case(path): path for path in paths if path.lower().endswith(".csv")}
+
 
-    Rows shorter than the header are kept (their missing fields are null), and
-    header fields without a name, such as a trailing comma, are dropped.  With
-    `schema`, columns are matched to the header by name.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export as text: empty fields and `NA`, quoted or not, are null, and all other values stay as they are.
+
+    Rows shorter than the header are kept (their missing fields are null), and header fields without a
+    name, such as a trailing comma, are dropped.  The feeds, by far the largest files, hold no free text, so
+    they are read in splits; in other files a quoted value may hold line breaks.
     """
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("mode", "PERMISSIVE")
-    if schema is None:
-        df = reader.option("inferSchema", True).csv(path)
-    else:
-        header = reader.csv(path).columns
-        df = reader.option("enforceSchema", False).schema(
-            StructType([_field_for(c, schema) for c in header])
-        ).csv(path)
-        df = df.select(*[f.name for f in schema.fields if f.name in df.columns])
-    unnamed = [c for c in df.columns if re.fullmatch(r"_c\d+", c)]
-    return df.drop(*unnamed)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", snake_case(path) not in FEEDS)
+    texts = reader.csv(path)
+    return texts.select(*[
+        F.when(~F.col(f"`{c}`").isin("", "NA"), F.col(f"`{c}`")).alias(c)
+        for c in texts.columns if not re.fullmatch(r"_c\d+", c)])
+
 
+def typed_columns(texts: DataFrame, schema: StructType, name: str) -> tuple[list[Column], list[Column]]:
+    """For each declared column: its typed values, and a count of the texts that do not fit its type.
 
-def _field_for(column: str, schema: StructType) -> StructField:
-    for f in schema.fields:
-        if f.name.lower() == column.lower():
-            return f
-    return StructField(column, StringType(), True)
+    Headers match whatever their case and order.  A missing column is an error.
+    """
+    found = {c.lower(): F.col(f"`{c}`") for c in texts.columns}
+    for field in schema.fields:
+        if field.name.lower() not in found:
+            raise SchemaMismatch(f"{name}: missing column {field.name!r}")
+    texts_and_values = [(f.name, found[f.name.lower()], found[f.name.lower()].try_cast(f.dataType)) for f in schema.fields]
+    return ([value.alias(column) for column, _, value in texts_and_values],
+            [F.count_if(text.isNotNull() & value.isNull()).alias(column) for column, text, value in texts_and_values])
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A CSV export with those columns of `schema` that it has, or else with its text; see `read_csv_text`."""
+    texts = read_csv_text(spark, path)
+    if schema is None:
+        return texts
+    header = {c.lower() for c in texts.columns}
+    present = StructType([f for f in schema.fields if f.name.lower() in header])
+    return texts.select(*typed_columns(texts, present, snake_case(path))[0])
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Load every CSV file of a folder as a table named in snake case.
+    """Every CSV file of a folder as a table named in snake case, also registered as a temporary view.
 
-    Known archive tables get their declared schema; other files are inferred.
-    Each table is also registered as a temporary view under its name.
+    Known archive tables get their declared types; other files keep their text.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    tables = {}
-    for status in fs.listStatus(hadoop_path):
-        path = status.getPath().toString()
-        if not path.lower().endswith(".csv"):
-            continue
-        name = snake_case(path)
-        df = read_csv_table(spark, path, RAW_SCHEMAS.get(name))
+    tables = {name: read_csv_table(spark, path, RAW_SCHEMAS.get(name)) for name, path in csv_files(spark, folder).items()}
+    for name, df in tables.items():
         df.createOrReplaceTempView(name)
-        tables[name] = df
     return tables

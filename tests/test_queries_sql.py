@@ -27,7 +27,7 @@ CHECKED = [
     "grid_baseline", "actual_vs_predicted", "feature_by_label",
     "raw_ingest_validate", "raw_validation_report", "late_lap_arrivals",
     "master_table_build", "dashboard_tables_build", "position_changes", "pit_stop_effect",
-    "lap_running_totals",
+    "lap_running_totals", "championship_standings", "constructor_label_order",
 ]
 
 # The odd copy is checked on the jobs that see its nulls and repeats first-hand.
@@ -39,7 +39,7 @@ ODD = [
     "podium_counts_all_values", "cumulative_leaderboard_all_dims", "training_features",
     "asof_features", "confusion_metrics", "grid_baseline", "raw_validation_report",
     "late_lap_arrivals", "raw_ingest_validate", "position_changes", "pit_stop_effect",
-    "lap_running_totals",
+    "lap_running_totals", "championship_standings", "constructor_label_order",
 ]
 
 
