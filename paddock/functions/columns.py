@@ -56,6 +56,14 @@ def millis_of_day(c) -> Column:
     return F.pmod(_col(c), F.lit(MILLIS_PER_DAY))
 
 
+def full_clock_millis(c) -> Column:
+    """Milliseconds of `M:SS.mmm` or `H:MM:SS.mmm`; other text is null."""
+    pattern = r"^(?:([0-9]+):(?=[0-9]{2}:))?([0-9]+):([0-9]{2})\.([0-9]{3})$"
+    hours, minutes, seconds, millis = (
+        F.coalesce(F.regexp_extract(_col(c), pattern, k).try_cast("long"), F.lit(0)) for k in range(1, 5))
+    return F.when(_col(c).rlike(pattern), ((hours * 60 + minutes) * 60 + seconds) * 1000 + millis)
+
+
 def lap_clock_millis(c) -> Column:
     """Milliseconds of the first five characters read as `minutes:seconds`.
 

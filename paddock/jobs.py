@@ -25,6 +25,7 @@ from paddock.plans import (
     model,
     quality,
     race_analysis,
+    reconciliation,
     reports,
     snapshots,
     standings,
@@ -526,3 +527,8 @@ def pit_stop_effect(spark, data_dir):
 
 def lap_running_totals(spark, data_dir):
     return race_analysis.lap_running_totals(read_table(spark, data_dir, "lap_times"))
+
+
+def results_timing_reconciliation(spark, data_dir):
+    return reconciliation.results_timing_reconciliation(
+        read_table(spark, data_dir, "results"), read_table(spark, data_dir, "lap_times"))

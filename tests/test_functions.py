@@ -115,3 +115,11 @@ def test_patch_cells_overwrites_only_given_cells(spark):
                                   "circuitId long, name string, location string")
     got = sorted(map(tuple, patch_cells(circuits, "circuitId", fixes).collect()))
     assert got == [(1, "New A", "Loc A"), (2, "Old B", "New Loc B"), (3, "C", "Loc C")]
+
+
+def test_full_clock_reads_hours_and_rejects_other_text(spark):
+    from paddock.functions.columns import full_clock_millis
+
+    given = {"1:27.452": 87452, "1:02:03.004": 3723004, "27.452": None, "1:27": None, "x1:27.452": None, None: None}
+    df = spark.createDataFrame([(c,) for c in given], "c string")
+    assert {r.c: r.ms for r in df.select("c", full_clock_millis("c").alias("ms")).collect()} == given

@@ -28,6 +28,7 @@ CHECKED = [
     "raw_ingest_validate", "raw_validation_report", "late_lap_arrivals",
     "master_table_build", "dashboard_tables_build", "position_changes", "pit_stop_effect",
     "lap_running_totals", "championship_standings", "constructor_label_order",
+    "results_timing_reconciliation",
 ]
 
 # The odd copy is checked on the jobs that see its nulls and repeats first-hand.
@@ -40,6 +41,7 @@ ODD = [
     "asof_features", "confusion_metrics", "grid_baseline", "raw_validation_report",
     "late_lap_arrivals", "raw_ingest_validate", "position_changes", "pit_stop_effect",
     "lap_running_totals", "championship_standings", "constructor_label_order",
+    "results_timing_reconciliation",
 ]
 
 
