@@ -141,13 +141,12 @@ class BlockLabeller:
                   "out": (2 * size + 1, 1)}
         return cls({k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()})
 
-    def _read(self, x: np.ndarray, direction: int) -> tuple[np.ndarray, list[tuple]]:
-        """Hidden states of a batch (pages, blocks, inputs) in reading order, and what training needs of each step."""
+    def _read(self, gates: np.ndarray, direction: int) -> tuple[np.ndarray, list[tuple]]:
+        """Hidden states for the weighted inputs of a batch (pages, blocks, gates), and what training needs of each step."""
         weights = self.weights[f"h{direction}"]
-        gates = x @ self.weights[f"x{direction}"]
-        h = c = np.zeros((len(x), HIDDEN_SIZE), np.float32)
+        h = c = np.zeros((len(gates), HIDDEN_SIZE), np.float32)
         states, steps = [], []
-        for t in range(x.shape[1]):
+        for t in range(gates.shape[1]):
             z = gates[:, t] + h @ weights
             i, f, o = np.split(1 / (1 + np.exp(-z[:, :3 * HIDDEN_SIZE])), 3, axis=1)
             g = np.tanh(z[:, 3 * HIDDEN_SIZE:])
@@ -160,36 +159,42 @@ class BlockLabeller:
     def _states(self, x: np.ndarray, mask: np.ndarray) -> tuple:
         """Both directions side by side; the backward one reads each page from its own last block."""
         turn = _turned(mask)
-        ahead, steps = self._read(x, 0)
-        back, back_steps = self._read(np.take_along_axis(x, turn[..., None], 1), 1)
+        gates = np.zeros((*mask.shape, 8 * HIDDEN_SIZE), np.float32)
+        gates[mask] = x @ np.concatenate([self.weights["x0"], self.weights["x1"]], 1)
+        ahead, steps = self._read(gates[..., :4 * HIDDEN_SIZE], 0)
+        back, back_steps = self._read(np.take_along_axis(gates[..., 4 * HIDDEN_SIZE:], turn[..., None], 1), 1)
         back = np.take_along_axis(back, turn[..., None], 1)
         return np.concatenate([ahead, back, np.ones((*mask.shape, 1), np.float32)], 2), steps, back_steps, turn
 
     def scores(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """The probability that each block belongs to the article, for each page."""
-        x, mask = _padded(pages)
-        states = self._states(x, mask)[0]
+        mask = _mask(pages)
+        states = self._states(np.concatenate(pages), mask)[0]
         found = 1 / (1 + np.exp(-(states @ self.weights["out"])[..., 0]))
         return [row[:len(page)] for row, page in zip(found, pages, strict=True)]
 
     def gradients(self, pages: list[np.ndarray], labels: list[np.ndarray]) -> dict[str, np.ndarray]:
         """Of the mean log loss over all blocks."""
-        x, mask = _padded(pages)
-        y = _padded([label[:, None] for label in labels])[0][..., 0]
+        x, mask = np.concatenate(pages), _mask(pages)
+        y = np.zeros(mask.shape, np.float32)
+        y[mask] = np.concatenate(labels)
         states, steps, back_steps, turn = self._states(x, mask)
         error = (1 / (1 + np.exp(-(states @ self.weights["out"])[..., 0])) - y) * mask / mask.sum()
         found = {"out": np.einsum("pts,pt->s", states, error)[:, None]}
         down = error[..., None] * self.weights["out"][:-1, 0]
-        turned = np.take_along_axis(x, turn[..., None], 1)
         back_down = np.take_along_axis(down[..., HIDDEN_SIZE:], turn[..., None], 1)
-        found |= self._back(x, steps, down[..., :HIDDEN_SIZE], 0) | self._back(turned, back_steps, back_down, 1)
+        gates, found["h0"] = self._back(steps, down[..., :HIDDEN_SIZE], 0)
+        back_gates, found["h1"] = self._back(back_steps, back_down, 1)
+        both = np.concatenate([gates, np.take_along_axis(back_gates, turn[..., None], 1)], 2)
+        found["x0"], found["x1"] = np.split(x.T @ both[mask], 2, axis=1)
         return found
 
-    def _back(self, x: np.ndarray, steps: list[tuple], down: np.ndarray, direction: int) -> dict[str, np.ndarray]:
+    def _back(self, steps: list[tuple], down: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients of one direction's weighted inputs, in its reading order, and of its weights between states."""
         weights = self.weights[f"h{direction}"]
-        dz = np.zeros((len(x), len(steps), 4 * HIDDEN_SIZE), np.float32)
+        dz = np.zeros((len(down), len(steps), 4 * HIDDEN_SIZE), np.float32)
         own = np.zeros_like(weights)
-        dh = dc = np.zeros((len(x), HIDDEN_SIZE), np.float32)
+        dh = dc = np.zeros((len(down), HIDDEN_SIZE), np.float32)
         for t in reversed(range(len(steps))):
             i, f, o, g, before, h = steps[t]
             tanh = np.tanh(f * before + i * g)
@@ -199,17 +204,18 @@ class BlockLabeller:
                                        dc * i * (1 - g ** 2)], 1)
             own += h.T @ dz[:, t]
             dh, dc = dz[:, t] @ weights.T, dc * f
-        return {f"x{direction}": np.einsum("pti,ptz->iz", x, dz, optimize=True), f"h{direction}": own}
+        return dz, own
 
     def train(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 10, rate: float = 0.01) -> None:
-        """Adam over batches of 16 pages."""
+        """Adam over batches of 16 pages of about the same length, so that little is padded."""
         rng = np.random.default_rng(1)
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
         step = 0
+        lengths = np.array([len(page) for page in pages])
         for _ in range(rounds):
-            order = rng.permutation(len(pages))
-            for at in range(0, len(order), 16):
+            order = np.lexsort((rng.random(len(pages)), lengths))
+            for at in rng.permutation(range(0, len(order), 16)):
                 some = order[at:at + 16]
                 step += 1
                 for k, g in self.gradients([pages[n] for n in some], [labels[n] for n in some]).items():
@@ -219,11 +225,9 @@ class BlockLabeller:
                         np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
 
 
-def _padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.arange(max(map(len, rows))) < np.array([len(r) for r in rows])[:, None]
-    filled = np.zeros((*mask.shape, rows[0].shape[1]), np.float32)
-    filled[mask] = np.concatenate(rows)
-    return filled, mask
+def _mask(pages: list[np.ndarray]) -> np.ndarray:
+    """Which places of a batch, as wide as its longest page, hold a block."""
+    return np.arange(max(map(len, pages))) < np.array([len(page) for page in pages])[:, None]
 
 
 def _turned(mask: np.ndarray) -> np.ndarray:
