@@ -217,7 +217,8 @@ def approx_drivers_by_decade(spark, data_dir):
 
 def lap_detail(spark, data_dir):
     """The lap detail table, read from a snapshot built once per state of the archive."""
-    built = dashboard.lap_detail(cleaning.clean_lap_times(read_table(spark, data_dir, "lap_times")),
+    laps = read_table(spark, data_dir, "lap_times").repartition("raceId", "driverId")  # also serves the join
+    built = dashboard.lap_detail(cleaning.clean_lap_times(laps),
                                  master(spark, data_dir))
     return reuse_or_write(built, _snapshot_path(spark, data_dir, "lap_detail"),
                           cluster_by=["race_date", "raceId"])

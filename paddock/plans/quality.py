@@ -79,7 +79,11 @@ def _rules(frame: DataFrame, rules: list[str]) -> DataFrame:
 
 
 def _feed_copies(feed: DataFrame, keys: list[str]) -> DataFrame:
-    """Per feed key: all delivered rows, distinct rows, and the current row's values."""
+    """Per feed key: all delivered rows, distinct rows, and the current row's values.
+
+    The feed is shuffled once, by race and driver; both groupings and a join on these two reuse that.
+    """
+    feed = feed.repartition("raceId", "driverId")
     values = [c for c in feed.columns if c not in keys and c != "loaded_at"]
     copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy(*keys).agg(

@@ -45,18 +45,17 @@ def pit_stop_effect(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     The in-lap is the lap the stop was made on and the out-lap the next one;
     `time_lost_ms` is their sum minus twice the driver's median current lap time in
     that race (null when either lap is missing).  Stops sharing a lap share its laps.
+    The lap feed is shuffled once; a driver's laps of one race travel as a map.
     """
-    laps = valid_laps(lap_times.repartition("raceId"), values=("milliseconds",))
-    medians = laps.groupBy("raceId", "driverId").agg(
-        F.median("milliseconds").alias("median_lap_ms"))
-    stops = valid_stops(pit_stops, values=("lap",)).select("raceId", "driverId", "stop", "lap")
-    lap_ms = laps.select("raceId", "driverId", "lap", "milliseconds")
-    in_lap = lap_ms.withColumnRenamed("milliseconds", "in_lap_ms")
-    out_lap = lap_ms.select("raceId", "driverId", (F.col("lap") - 1).alias("lap"),
-                            F.col("milliseconds").alias("out_lap_ms"))
-    keys = ["raceId", "driverId", "lap"]
-    return (stops.join(in_lap, keys, "left").join(out_lap, keys, "left")
-            .join(medians, ["raceId", "driverId"], "left")
+    keys = ["raceId", "driverId"]
+    timed = F.when(F.col("lap").isNotNull(), F.struct("lap", "milliseconds"))
+    laps = valid_laps(lap_times.repartition(*keys), values=("milliseconds",)).groupBy(*keys).agg(
+        F.median("milliseconds").alias("median_lap_ms"),
+        F.map_from_entries(F.collect_list(timed)).alias("lap_ms"))
+    stops = valid_stops(pit_stops.repartition(*keys), values=("lap",)).select(*keys, "stop", "lap")
+    return (stops.join(laps, keys, "left")
+            .withColumn("in_lap_ms", F.try_element_at("lap_ms", F.col("lap")))
+            .withColumn("out_lap_ms", F.try_element_at("lap_ms", F.col("lap") + 1))
             .select("raceId", "driverId", "stop", "lap", "in_lap_ms", "out_lap_ms", "median_lap_ms",
                     (F.col("in_lap_ms") + F.col("out_lap_ms") - 2 * F.col("median_lap_ms"))
                     .alias("time_lost_ms")))
@@ -66,9 +65,9 @@ def lap_running_totals(lap_times: DataFrame) -> DataFrame:
     """Per race, driver and current lap: the lap time and the driver's running total.
 
     `running_total_ms` sums the driver's lap times over laps 1..lap and is null from
-    the first lap number the driver lacks onward.  Any two drivers' comparison in a
-    race is a join of two slices of this table, so it replaces a precompute over all
-    pairs, whose size would grow with the square of the field.  The window runs per
+    the first lap number the driver lacks onward.  Up to that lap, two drivers'
+    comparison in a race is a join of two slices of this table, whose size does not
+    grow with the square of the field as one row per pair would.  The window runs per
     (race, driver), which is bounded by the laps of one race.
     """
     laps = valid_laps(lap_times.repartition("raceId"), values=("milliseconds",)).select(

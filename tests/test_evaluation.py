@@ -1,6 +1,7 @@
 import pytest
 
 from paddock.plans import evaluation as E
+from paddock.plans.race_analysis import pit_stop_effect
 
 
 def predictions_for(spark, tn, fn, fp, tp, race=940):
@@ -98,3 +99,17 @@ def test_score_podium_null_feature(spark):
                                ", ".join(f"{f} double" for f in FEATURES))
     got = [r.pred for r in E.score_podium(df).collect()]
     assert got[0] is not None and 0 < got[0] < 1 and got[1] is None
+
+
+def test_pit_stop_effect_of_made_up_laps(spark):
+    laps = spark.sql("""
+        select 1L raceId, driver driverId, lap, ms milliseconds, timestamp_ntz'2015-01-01 00:00:00' + at loaded_at
+        from values (7L, 1, 90L, interval 0 day), (7L, 2, 99L, interval 0 day), (7L, 2, 100L, interval 1 day),
+            (7L, 3, 110L, interval 0 day), (7L, 4, 90L, interval 0 day), (7L, 5, 90L, interval 0 day),
+            (8L, 3, 95L, interval 0 day), (7L, null, 90L, interval 0 day) t(driver, lap, ms, at)""")
+    stops = spark.sql("""
+        select 1L raceId, driver driverId, stop, lap, timestamp_ntz'2015-01-01 00:00:00' loaded_at
+        from values (7L, 1, 2), (7L, 2, 5), (8L, 1, 2), (9L, 1, 1), (7L, 3, null) t(driver, stop, lap)""")
+    found = {(r.driverId, r.stop): tuple(r)[4:] for r in pit_stop_effect(laps, stops).collect()}
+    assert found == {(7, 1): (100, 110, 90.0, 30.0), (7, 2): (90, None, 90.0, None), (8, 1): (None, 95, 95.0, None),
+                     (9, 1): (None, None, None, None), (7, 3): (None, None, 90.0, None)}

@@ -29,6 +29,18 @@ def test_lap_feed_is_shuffled_once_for_fastest_laps(spark):
     assert "Exchange hashpartitioning(raceId" in plan
 
 
+def test_pit_stop_effect_shuffles_each_feed_once(spark):
+    plan = physical_plan(jobs.pit_stop_effect(spark, sf_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning(raceId#") == 2
+
+
+def test_validation_report_never_shuffles_by_lap(spark):
+    plan = physical_plan(jobs.raw_validation_report(spark, sf_dir("sf0.001")))
+    by_key = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert by_key and not any("lap#" in line or "stop#" in line for line in by_key)
+
+
 def test_fixed_lookups_are_broadcast_and_scans_are_pruned(spark):
     plan = physical_plan(jobs.results_star_join(spark, sf_dir("sf0.001")))
     assert plan.count("BroadcastExchange") >= 3
