@@ -4,28 +4,33 @@ Words are hidden one at a time, and the network names them from the two words be
 The sum of the log-probabilities is the pseudo-likelihood of a document.  To be fast, a word is named in two
 steps: first its group, and then the word within the group.
 
+The network has numbers of its own for common words only.  It tells the rarer ones apart by their endings, and
+the chance of each word among those of its ending comes from counts of all words of the corpus.  These counts
+stay a table, which is joined with the words of the texts, so they may grow with the corpus.
+
 Every task trains the same starting network on its own documents, and the results are averaged, weighted by
 words.  So the model is drawn from the whole corpus, and no text leaves its task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from paddock.llm.words import ROWS_AT_ONCE, frequent_words, map_text, plain_words, utf8
+from paddock.llm.words import ROWS_AT_ONCE, plain_words, utf8
+from paddock.storage import cut_lineage
 
 GROUP = 32
 #: Words are numbered up to this; the last group stands for all rarer words, by their endings.
 VOCABULARY = GROUP * GROUP
-#: Share of the corpus from which on a word can get a number of its own.
-COMMON = 1e-4
 OFFSETS = (-2, -1, 1, 2)
 SIZE = 32
 #: One word in this many is hidden while training; all are while scoring.
@@ -33,23 +38,30 @@ HIDE = 6
 RATE = 0.5
 #: Words whose scores are worked out at a time.
 CHUNK = 20_000
-
-SCORE = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
-                      T.StructField("mean_log_likelihood", T.DoubleType())])
+#: Distinct words that a task counts before it passes them on, and rarer words of the texts that share a lookup.
+COUNTED, LOOKED_UP = 500_000, 1_000_000
 
 
 class WordIds:
-    """Numbers of words: the common ones have their own, others share those of the last group by their ending."""
+    """Numbers of words: the common ones have their own, others share those of the last group by their ending.
+
+    `totals` says how many words of the corpus have each of the endings, without the common ones.
+    """
 
-    def __init__(self, common: list[bytes]):
+    def __init__(self, common: list[bytes], totals: dict[int, int]):
         self.own = {w: k for k, w in enumerate(common[:VOCABULARY - GROUP])}
+        self.totals = np.array([totals.get(k, 0) for k in range(GROUP)], float)
 
     def of(self, words: list[bytes]) -> np.ndarray:
         find, rest = self.own.get, VOCABULARY - GROUP
-        found = (n if (n := find(w)) is not None else rest + (w[-1] * 7 + len(w)) % GROUP for w in words)
+        found = (n if (n := find(w)) is not None else rest + _ending(w) for w in words)
         return np.fromiter(found, np.int64, len(words))
 
 
+def _ending(word: bytes) -> int:
+    return (word[-1] * 7 + len(word)) % GROUP
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max(-1, keepdims=True))
     return x / x.sum(-1, keepdims=True)
@@ -127,14 +139,42 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([part for t in texts for part in (t, edge)] or [edge[:0]]), starts
 
 
-def learn_masked_model(docs: DataFrame, text: str = "text") -> tuple[WordIds, MaskedModel]:
-    """The word numbers and the network of a corpus, learned from all its texts.
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every word of the corpus as (word, ending, n)."""
+    def report(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array(counts.keys(), pa.binary()), pa.array(map(_ending, counts), pa.int32()),
+            pa.array(counts.values(), pa.int64())], names=["word", "ending", "n"])
 
-    Only the counts of common words and the averages of the networks reach the driver, both of a fixed size.
-    Null and empty texts teach nothing; an empty corpus leaves the network as it starts.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                for value in batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist():
+                    counts.update(plain_words(value))
+                if len(counts) > COUNTED:
+                    yield report(counts)
+                    counts = Counter()
+        yield report(counts)
+
+    counted = docs.select(utf8(text)).mapInArrow(run, "word binary, ending int, n long")
+    return cut_lineage(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+
+
+def learn_masked_model(docs: DataFrame, text: str = "text") -> tuple[WordIds, MaskedModel, DataFrame]:
+    """The word numbers, the network and the word counts of a corpus, learned from all its texts.
+
+    Only the common words, the totals of the endings and the averages of the networks reach the driver, all of a
+    fixed size.  The counts of all rarer words stay a table.  Null and empty texts teach nothing; an empty corpus
+    leaves the network as it starts.
     """
-    common = frequent_words(docs, COMMON, plain_words, text).orderBy(F.desc("n"), "word").limit(VOCABULARY - GROUP)
-    ids = WordIds([bytes(row.word) for row in common.collect()])
+    counts = count_words(docs, text)
+    common = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - GROUP).collect()
+    if common:  # the others come after the last of these
+        least, last = common[-1].n, F.lit(bytes(common[-1].word))
+        counts = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last)))
+    totals = {row.ending: row.n for row in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect()}
+    ids = WordIds([bytes(row.word) for row in common], totals)
     sent = docs.sparkSession.sparkContext.broadcast(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,27 +201,69 @@ def learn_masked_model(docs: DataFrame, text: str = "text") -> tuple[WordIds, Ma
     trained = docs.select(utf8(text)).mapInArrow(run, schema)
     means = trained.groupBy("row").agg(*[(F.sum(c) / F.sum("n")).alias(c) for c in names[2:]]).toPandas()
     if means.empty:
-        return ids, MaskedModel.new()
-    return ids, MaskedModel.unstacked(means.sort_values("row")[names[2:]].to_numpy())
+        return ids, MaskedModel.new(), counts
+    return ids, MaskedModel.unstacked(means.sort_values("row")[names[2:]].to_numpy()), counts
 
 
-def score_text(docs: DataFrame, ids: WordIds, model: MaskedModel, keep: list[str], text: str = "text") -> DataFrame:
+def score_text(docs: DataFrame, ids: WordIds, model: MaskedModel, counts: DataFrame, keep: list[str],
+               text: str = "text") -> DataFrame:
     """`keep` columns of every document with `n_words`, `log_likelihood` and its mean over the words.
 
-    The mean is null for null and empty texts and those without words.  Repeated rows are treated alike.
+    The mean is null for null and empty texts and those without words.  Repeated rows are treated alike.  All words
+    that the corpus of `counts` does not have share the chance of a word that it has once.
+
+    Stretches of documents look their rarer words up together, each distinct word once.
     """
     sent = docs.sparkSession.sparkContext.broadcast((ids, model))
+    kept = T.StructType([docs.schema[c] for c in keep])
+    row = T.StructType([T.StructField("kept", kept), T.StructField("n_words", T.LongType()),
+                        T.StructField("known", T.DoubleType()), T.StructField("places", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([T.StructField("words", T.ArrayType(T.BinaryType())), T.StructField("docs", T.ArrayType(row))])
+    kind = to_arrow_type(schema["docs"].dataType)
 
-    def start() -> Callable[[list], Iterable[tuple]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, known = sent.value
+        rest, chances = VOCABULARY - GROUP, np.log(numbers.totals + 1)
+        places: dict[bytes, int] = {}
+        rows: list[dict] = []
+        looked_up = 0
 
-        def rows(texts: list) -> Iterable[tuple]:
-            found = [numbers.of(plain_words(t)) for t in texts]
-            line, starts = _joined(found)
-            sums = np.concatenate([[0], np.cumsum(known.log_probabilities(line))])
-            for own, a, b in zip(found, starts, starts[1:], strict=False):
-                total = float(sums[b] - sums[a])
-                yield len(own), round(total, 4), round(total / len(own), 6) if len(own) else None
-        return rows
+        def stretch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([list(places)], pa.list_(pa.binary())), pa.array([rows], kind)],
+                                              names=["words", "docs"])
 
-    return map_text(docs, start, SCORE, text, keep)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = [plain_words(t) for t in part.column(1).to_pylist()]
+                found = [numbers.of(words) for words in texts]
+                line, starts = _joined(found)
+                scores = known.log_probabilities(line)
+                rare = (line >= rest) & (line < VOCABULARY)
+                scores[rare] -= chances[line[rare] - rest]
+                sums = np.concatenate([[0], np.cumsum(scores)])
+                for kept_values, words, own, a, b in zip(part.column(0).to_pylist(), texts, found, starts, starts[1:],
+                                                         strict=False):
+                    at = [places.setdefault(words[k], len(places)) for k in np.flatnonzero(own >= rest).tolist()]
+                    rows.append({"kept": kept_values, "n_words": len(own), "known": float(sums[b] - sums[a]), "places": at})
+                    looked_up += len(at)
+                if looked_up > LOOKED_UP:
+                    yield stretch()
+                    places, rows, looked_up = {}, [], 0
+        if rows:
+            yield stretch()
+
+    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept"), utf8(text).alias("t")).mapInArrow(run, schema)
+    stretches = cut_lineage(scored.withColumn("stretch", F.monotonically_increasing_id()))
+    words = stretches.select("stretch", F.posexplode("words").alias("place", "word")).join(counts, "word", "left")
+    chances = words.groupBy("stretch").agg(F.array_sort(F.collect_list(F.struct(
+        "place", F.coalesce(F.log("n"), F.lit(0.0)).alias("chance"))))["chance"].alias("chances"))
+
+    def total(doc: Column) -> Column:
+        return F.aggregate(doc["places"], doc["known"], lambda sum_, place: sum_ + F.get("chances", place))
+
+    summed = stretches.drop("words").join(chances, "stretch", "left").select(F.explode(F.transform("docs", lambda doc: F.struct(
+        doc["kept"].alias("kept"), doc["n_words"].alias("n_words"), total(doc).alias("total")))).alias("doc"))
+    return summed.select(
+        *[F.col(f"doc.kept.`{c}`") for c in keep], "doc.n_words", F.round("doc.total", 4).alias("log_likelihood"),
+        F.when(F.col("doc.n_words") > 0, F.round(F.col("doc.total") / F.col("doc.n_words"), 6)).alias("mean_log_likelihood"))

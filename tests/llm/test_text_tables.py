@@ -1,5 +1,6 @@
 """Text operators against brute-force versions and on odd rows.  All texts, names and credentials are made up."""
 
+import math
 import random
 import re
 
@@ -135,6 +136,18 @@ def test_likelihood_is_higher_for_word_order_of_the_corpus(spark):
     assert rows[300].log_likelihood < rows[0].log_likelihood <= 0
 
 
+def test_rare_words_are_scored_as_themselves(spark):
+    common = " ".join(f"c{k:03}" for k in range(1000))
+    texts = [common] * 3 + ["c001 c002 rarely c003 c004"] * 2 + ["c001 c002 qqqqqy c003 c004", "c001 c002 unsaid c003 c004"]
+    docs = table(spark, texts)
+    learned = learn_masked_model(docs.where("doc_id < 6"))
+    rows = {r.doc_id: r.log_likelihood for r in score_text(docs, *learned, ["doc_id"]).collect()}
+    other = {r.doc_id: r.log_likelihood for r in score_text(
+        table(spark, ["c001 c002 rarely c003 c004", "c001 c002 zzzzzy c003 c004"]), *learned, ["doc_id"]).collect()}
+    assert rows[3] == rows[4] == other[0] > rows[5]  # same length and last letter, but said once only
+    assert abs(rows[3] - rows[5] - math.log(2)) < 1e-3 and other[1] == rows[5]
+
+
 def test_article_text_without_menus(spark):
     article = [f"The river rose again in the night, and {who} went down to look at the old bridge &amp; the mill."
                for who in ("the baker", "a teacher", "her brother")]
