@@ -27,8 +27,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that is linked by common word n-grams."""
-    return keep_one_of_each(docs)
+    """Keeps one document of each group that is linked by having 80 per cent of their runs of five words in common."""
+    return keep_one_of_each(docs, size=5, percent=80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

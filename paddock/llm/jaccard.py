@@ -10,7 +10,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,10 @@ from paddock.llm.components import connected_components
 from paddock.llm.words import ROWS_AT_ONCE, map_text, spaced_words
 from paddock.storage import cut_lineage
 
-SHINGLE = 4
-#: Documents link when 100 * intersection >= PERCENT * union.
-PERCENT = 85
-#: A key holds HASHES minimum hashes, and a set has KEYS keys.  Two sets at 85 per cent share none of their
-#: keys with a probability of (1 - 0.85 ** 6) ** 36, or 4 in 100 million; more similar sets, with less.
-HASHES, KEYS = 6, 36
+#: Words of a shingle, and the least similarity of a link: 100 * intersection >= PERCENT * union.
+SHINGLE, PERCENT = 4, 85
+#: Minimum hashes of a set at most, and how likely two sets just at the threshold may be to share no key.
+HASHES, MISSED = 216, 4e-8
 #: Bits of a set's bitmap.
 BITS = 1024
 #: Shingles of all sets that one task compares.
@@ -42,7 +42,21 @@ SETS = T.StructType([
     T.StructField("keys", T.ArrayType(T.LongType())),
 ])
 
-_ODD = (np.random.default_rng(7).integers(0, 1 << 63, size=(3, max(HASHES * KEYS, 8)), dtype=np.uint64) << 1) | 1
+_ODD = (np.random.default_rng(7).integers(0, 1 << 63, size=(3, HASHES), dtype=np.uint64) << 1) | 1
+
+
+def key_plan(percent: int) -> tuple[int, int]:
+    """How many minimum hashes a key holds, and how many keys a set has, for links from `percent` on.
+
+    Two sets share a key of h hashes with a probability of their similarity to the power of h.  Longer keys bring fewer
+    unlike sets together but have to be more, so they are as long as `HASHES` allows.
+    """
+    alike = min(percent, 99) / 100
+    plans = [(h, math.ceil(math.log(MISSED) / math.log1p(-alike ** h))) for h in range(1, 13)]
+    plans = [(h, keys) for h, keys in plans if h * keys <= HASHES]
+    if not plans:
+        raise ValueError(f"{percent} per cent is too low a threshold for {HASHES} minimum hashes")
+    return max(plans)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -83,36 +97,41 @@ def _fingerprint(found: np.ndarray) -> tuple[int, int]:
     return tuple(h - (1 << 64) if h >> 63 else h for h in halves)
 
 
-def _keys(found: np.ndarray) -> list[int]:
-    """Each key mixes the minima of HASHES orders of the shingles."""
-    least = np.full(HASHES * KEYS, np.iinfo(np.uint64).max, np.uint64)
+def _keys(found: np.ndarray, hashes: int, keys: int) -> list[int]:
+    """Each key mixes the minima of `hashes` orders of the shingles."""
+    orders = _ODD[2, :hashes * keys]
+    least = np.full(len(orders), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(found), 4096):  # long texts in pieces, to bound the table of products
-        np.minimum(least, (found[at:at + 4096, None] * _ODD[2]).min(0), out=least)
-    key = np.arange(KEYS, dtype=np.uint64)
-    for row in least.reshape(HASHES, KEYS):
+        np.minimum(least, (found[at:at + 4096, None] * orders).min(0), out=least)
+    key = np.arange(keys, dtype=np.uint64)
+    for row in least.reshape(hashes, keys):
         key = _mix(key * _ODD[0, 1] + row)
     return key.view(np.int64).tolist()
 
 
-def _describe() -> Callable[[list], Iterable[tuple]]:
-    numbers = WordNumbers()
+def _describe(size: int, percent: int) -> Callable[[list], Iterable[tuple]]:
+    numbers, plan = WordNumbers(), key_plan(percent)
 
     def rows(texts: list) -> Iterable[tuple]:
         for text in texts:
-            found = shingles(text, numbers)
-            yield (len(found), *_fingerprint(found), _keys(found)) if len(found) else (0, None, None, None)
+            found = shingles(text, numbers, size)
+            yield (len(found), *_fingerprint(found), _keys(found, *plan)) if len(found) else (0, None, None, None)
     return rows
 
 
-def link_similar(docs: DataFrame, key: str = "doc_id", tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+def link_similar(docs: DataFrame, key: str = "doc_id", tile_shingles: int = TILE_SHINGLES, size: int = SHINGLE,
+                 percent: int = PERCENT) -> DataFrame:
     """Per document: `key`, `row` (a hash of key and text), `n_shingles` and `component_id`.
 
+    Documents link when shingles of `size` words are `percent` per cent alike.
+
     `component_id` is the smallest `key` that can be reached over links.  Null and empty texts have no shingles
     and link with nothing, so each is its own component.  Repeated rows link like any other copies.  A null
     `key` takes part but never names a component unless no other key is there.
     """
     row = F.xxhash64(F.col(key), F.col("text"))
-    sets = map_text(docs.select(F.col(key).alias("key"), row.alias("row"), "text"), _describe, SETS,
+    sets = map_text(docs.select(F.col(key).alias("key"), row.alias("row"), "text"),
+                    partial(_describe, size, percent), SETS,
                     "text", ["key", "row"])
     sets = cut_lineage(sets)
     cases = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
@@ -120,7 +139,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", tile_shingles: int = TILE
         F.first("keys").alias("keys"))
     cases = cut_lineage(cases)
     tiles = _tiles(cases)
-    linked = _compare(docs.select(row.alias("row"), "text"), cases.drop("keys"), tiles, tile_shingles)
+    linked = _compare(docs.select(row.alias("row"), "text"), cases.drop("keys"), tiles, tile_shingles, size, percent)
     named = cases.select("set_a", "set_b", "key").join(
         linked.select("set_a", "set_b", "component"), ["set_a", "set_b"], "left").select(
         "set_a", "set_b", F.coalesce("component", "key").alias("component"))
@@ -137,7 +156,8 @@ def _tiles(cases: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("component", "tile")
 
 
-def _compare(texts: DataFrame, cases: DataFrame, tiles: DataFrame, tile_shingles: int) -> DataFrame:
+def _compare(texts: DataFrame, cases: DataFrame, tiles: DataFrame, tile_shingles: int, size: int,
+             percent: int) -> DataFrame:
     """The component of each case in a tile, as (set_a, set_b, component).
 
     A tile beyond `tile_shingles` is cut into parts.  Each part also gets the tile's first case, the hub,
@@ -151,7 +171,7 @@ def _compare(texts: DataFrame, cases: DataFrame, tiles: DataFrame, tile_shingles
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     first = rows.withColumn("part", F.explode(F.when(F.col("key") == F.col("hub"), everywhere).otherwise(
         F.array("part")))).withColumn("slice", F.lit(0))
-    found = _compare_groups(first)
+    found = _compare_groups(first, size, percent)
     if sizes.where("parts > 1").isEmpty():
         return found
     found = cut_lineage(found)
@@ -161,7 +181,7 @@ def _compare(texts: DataFrame, cases: DataFrame, tiles: DataFrame, tile_shingles
         "row", F.explode(everywhere).alias("part"), F.pmod(F.xxhash64("row"), F.col("slices")).alias("slice"))
     meeting = rows.drop("part").join(apart, "row").unionByName(rows.join(slices, "tile").withColumn(
         "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).drop("slices"))
-    found = found.unionByName(_compare_groups(meeting))
+    found = found.unionByName(_compare_groups(meeting, size, percent))
     joined = connected_components(found.select(F.col("key").alias("a"), F.col("component").alias("b")))
     return found.groupBy("set_a", "set_b").agg(F.min("key").alias("node")).join(joined, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component"))
@@ -171,20 +191,21 @@ FOUND = T.StructType([T.StructField(c, T.LongType()) for c in (
     "tile", "hub", "row", "key", "n_shingles", "set_a", "set_b", "component")])
 
 
-def _compare_groups(rows: DataFrame) -> DataFrame:
+def _compare_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Compares the texts of each tile, part and slice, as rows of `FOUND`."""
     sent = rows.select("tile", "part", "slice", "hub", "row", "key", F.col("text").cast("binary").alias("text"))
-    return sent.groupBy("tile", "part", "slice").applyInArrow(_components, FOUND)
+    return sent.groupBy("tile", "part", "slice").applyInArrow(
+        lambda group: _components(group, size, percent), FOUND)
 
 
-def _components(group: pa.Table) -> pa.Table:
+def _components(group: pa.Table, size: int, percent: int) -> pa.Table:
     numbers = WordNumbers()
     cases: dict[tuple[int, int], tuple] = {}  # a repeated row comes more than once
     for batch in group.select(["tile", "hub", "row", "key", "text"]).to_batches(max_chunksize=ROWS_AT_ONCE):
         for *row, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            found = shingles(text, numbers)
+            found = shingles(text, numbers, size)
             cases.setdefault(_fingerprint(found), (row, found))
-    labels = components_of_sets([found for _, found in cases.values()])
+    labels = components_of_sets([found for _, found in cases.values()], percent)
     least: dict[int, int] = {}
     for label, (row, _) in zip(labels, cases.values(), strict=True):
         if row[3] is not None:
@@ -194,7 +215,7 @@ def _components(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)], names=FOUND.names)
 
 
-def components_of_sets(sets: list[np.ndarray]) -> list[int]:
+def components_of_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     """A label for each sorted set, equal for sets that are connected by links."""
     order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
     sets = [sets[k] for k in order]
@@ -210,13 +231,13 @@ def components_of_sets(sets: list[np.ndarray]) -> list[int]:
         while waiting:
             at = waiting.pop()
             labels[at] = first
-            low = np.searchsorted(sizes, -(-PERCENT * sizes[at] // 100))
-            high = np.searchsorted(sizes, 100 * sizes[at] // PERCENT, "right")
+            low = np.searchsorted(sizes, -(-percent * sizes[at] // 100))
+            high = np.searchsorted(sizes, 100 * sizes[at] // percent, "right")
             band = low + np.flatnonzero(open_[low:high])
             both = sizes[band] + sizes[at]
             most = (both - np.bitwise_count(bitmaps[band] ^ bitmaps[at]).sum(1, dtype=np.int64)) // 2
-            near = _enough(most, both)
-            linked = _linked(sets, sizes, at, band[near])
+            near = _enough(most, both, percent)
+            linked = _linked(sets, sizes, at, band[near], percent)
             open_[linked] = False
             waiting.extend(linked.tolist())
     named = [0] * len(sets)
@@ -225,12 +246,13 @@ def components_of_sets(sets: list[np.ndarray]) -> list[int]:
     return named
 
 
-def _enough(common: np.ndarray, both: np.ndarray) -> np.ndarray:
+def _enough(common: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
     """Whether `common` shingles of two sets with `both` in all reach the threshold."""
-    return (100 + PERCENT) * common >= PERCENT * both
+    return (100 + percent) * common >= percent * both
 
 
-def _linked(sets: list[np.ndarray], sizes: np.ndarray, at: int, others: np.ndarray) -> np.ndarray:
+def _linked(sets: list[np.ndarray], sizes: np.ndarray, at: int, others: np.ndarray,
+            percent: int) -> np.ndarray:
     """Those of `others` that link with the set `at`, by exact intersection of the sorted arrays."""
     linked = []
     step = max(1, 1_000_000 // max(1, int(sizes[at])))
@@ -240,17 +262,17 @@ def _linked(sets: list[np.ndarray], sizes: np.ndarray, at: int, others: np.ndarr
         place = np.minimum(np.searchsorted(sets[at], joined), sizes[at] - 1)
         starts = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
         common = np.add.reduceat((sets[at][place] == joined).astype(np.int64), starts)
-        linked.append(some[_enough(common, sizes[some] + sizes[at])])
+        linked.append(some[_enough(common, sizes[some] + sizes[at], percent)])
     return np.concatenate(linked) if linked else others[:0]
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """`docs` with one document of each component: the one whose id names it.
 
     Documents without shingles all stay.  Of repeated rows one stays.
     """
     row = F.xxhash64(F.col(key), F.col("text"))
-    linked = link_similar(docs, key)
+    linked = link_similar(docs, key, size=size, percent=percent)
     kept = linked.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("row")).alias("alone")).agg(
         F.min(F.struct(F.col(key).isNull().alias("unnamed"), key, "row")).alias("first")).select("first.row")
     found = docs.withColumn("__row", row).join(kept.distinct().withColumnRenamed("row", "__row"), "__row", "left_semi")

@@ -62,7 +62,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of shingles and the smallest document that links of 85 per cent lead to."""
-    linked = link_similar(table(spark, data_dir, "documents").select("doc_id", "text"))
+    linked = link_similar(table(spark, data_dir, "documents").select("doc_id", "text"), size=4, percent=85)
     return linked.select("doc_id", "n_shingles", "component_id")
 
 

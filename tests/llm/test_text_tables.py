@@ -4,8 +4,9 @@ import math
 import random
 import re
 
+from corpus_pipeline import without_copies
 from paddock.llm.html_text import extract_text, learn_blocks
-from paddock.llm.jaccard import keep_one_of_each, link_similar
+from paddock.llm.jaccard import keep_one_of_each, key_plan, link_similar
 from paddock.llm.language import identify_language, keep_known_languages, learn_languages
 from paddock.llm.licenses import find_licenses
 from paddock.llm.masked_lm import learn_masked_model, score_text
@@ -51,6 +52,14 @@ def test_links_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(parts)) and kept.columns == table(spark, []).columns
 
 
+def test_copies_with_a_fifth_more_text_are_dropped_from_the_corpus(spark):
+    words = [f"w{k}" for k in range(124)]
+    texts = [" ".join(words[:104]), " ".join(words), " ".join(words[:75])]  # 100, 120 and 71 runs of five words
+    assert [r.doc_id for r in without_copies(spark, table(spark, texts[:2]), "").collect()] == [0]
+    assert without_copies(spark, table(spark, texts[::2]), "").count() == 2
+    assert key_plan(85) == (6, 36) and key_plan(80) == (5, 43)
+
+
 def test_license_phrases_match_brute_force(spark):
     phrases = {("gnu", "general", "public", "license"): "gpl", ("apache", "license"): "apache", ("cc", "by"): "cc-by",
                ("mit", "license"): "mit"}
