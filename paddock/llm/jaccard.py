@@ -129,6 +129,19 @@ def link_similar(docs: DataFrame, key: str = "doc_id", tile_shingles: int = TILE
     and link with nothing, so each is its own component.  Repeated rows link like any other copies.  A null
     `key` takes part but never names a component unless no other key is there.
     """
+    sets, named = _link(docs, key, tile_shingles, size, percent)
+    least = named.groupBy("component").agg(F.min("key").alias("component_id"))
+    named = named.select("set_a", "set_b", "component").join(least, "component")
+    found = sets.join(named, ["set_a", "set_b"], "left")
+    return found.select(F.col("key").alias(key), "row", "n_shingles",
+                        F.when(F.col("n_shingles") == 0, F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def _link(docs: DataFrame, key: str, tile_shingles: int, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The shingle set of each document, and for each distinct set its smallest `key` and its `component`.
+
+    Components are named by the smallest `row` in them, as keys can be null or belong to several texts.
+    """
     row = F.xxhash64(F.col(key), F.col("text"))
     sets = map_text(docs.select(F.col(key).alias("key"), row.alias("row"), "text"),
                     partial(_describe, size, percent), SETS,
@@ -139,13 +152,11 @@ def link_similar(docs: DataFrame, key: str = "doc_id", tile_shingles: int = TILE
         F.first("keys").alias("keys"))
     cases = cut_lineage(cases)
     tiles = _tiles(cases)
-    linked = _compare(docs.select(row.alias("row"), "text"), cases.drop("keys"), tiles, tile_shingles, size, percent)
-    named = cases.select("set_a", "set_b", "key").join(
+    linked = _compare(docs.select(row.alias("row"), "text"), cases.drop("keys", "key"), tiles, tile_shingles, size, percent)
+    named = cases.select("set_a", "set_b", "key", "row").join(
         linked.select("set_a", "set_b", "component"), ["set_a", "set_b"], "left").select(
-        "set_a", "set_b", F.coalesce("component", "key").alias("component"))
-    found = sets.drop("keys").join(named, ["set_a", "set_b"], "left")
-    return found.select(F.col("key").alias(key), "row", "n_shingles",
-                        F.coalesce("component", "key").alias("component_id"))
+        "set_a", "set_b", "key", F.coalesce("component", "row").alias("component"))
+    return sets.drop("keys"), named
 
 
 def _tiles(cases: DataFrame) -> DataFrame:
@@ -163,13 +174,13 @@ def _compare(texts: DataFrame, cases: DataFrame, tiles: DataFrame, tile_shingles
     A tile beyond `tile_shingles` is cut into parts.  Each part also gets the tile's first case, the hub,
     which near copies link with.  The cases that stay apart from the hub then meet every part.
     """
-    held = cases.join(tiles.withColumnRenamed("node", "set_a"), "set_a").select("row", "key", "n_shingles", "tile")
+    held = cases.join(tiles.withColumnRenamed("node", "set_a"), "set_a").select("row", "n_shingles", "tile")
     sizes = cut_lineage(held.groupBy("tile").agg(
-        F.min("key").alias("hub"), F.ceil(F.sum("n_shingles") / tile_shingles).alias("parts")))
+        F.min("row").alias("hub"), F.ceil(F.sum("n_shingles") / tile_shingles).alias("parts")))
     part = F.pmod(F.xxhash64("row"), F.col("parts"))
     rows = texts.join(held.join(sizes, "tile").withColumn("part", part), "row")
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    first = rows.withColumn("part", F.explode(F.when(F.col("key") == F.col("hub"), everywhere).otherwise(
+    first = rows.withColumn("part", F.explode(F.when(F.col("row") == F.col("hub"), everywhere).otherwise(
         F.array("part")))).withColumn("slice", F.lit(0))
     found = _compare_groups(first, size, percent)
     if sizes.where("parts > 1").isEmpty():
@@ -182,18 +193,18 @@ def _compare(texts: DataFrame, cases: DataFrame, tiles: DataFrame, tile_shingles
     meeting = rows.drop("part").join(apart, "row").unionByName(rows.join(slices, "tile").withColumn(
         "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).drop("slices"))
     found = found.unionByName(_compare_groups(meeting, size, percent))
-    joined = connected_components(found.select(F.col("key").alias("a"), F.col("component").alias("b")))
-    return found.groupBy("set_a", "set_b").agg(F.min("key").alias("node")).join(joined, "node", "left").select(
+    joined = connected_components(found.select(F.col("row").alias("a"), F.col("component").alias("b")))
+    return found.groupBy("set_a", "set_b").agg(F.min("row").alias("node")).join(joined, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component"))
 
 
 FOUND = T.StructType([T.StructField(c, T.LongType()) for c in (
-    "tile", "hub", "row", "key", "n_shingles", "set_a", "set_b", "component")])
+    "tile", "hub", "row", "n_shingles", "set_a", "set_b", "component")])
 
 
 def _compare_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Compares the texts of each tile, part and slice, as rows of `FOUND`."""
-    sent = rows.select("tile", "part", "slice", "hub", "row", "key", F.col("text").cast("binary").alias("text"))
+    sent = rows.select("tile", "part", "slice", "hub", "row", F.col("text").cast("binary").alias("text"))
     return sent.groupBy("tile", "part", "slice").applyInArrow(
         lambda group: _components(group, size, percent), FOUND)
 
@@ -201,16 +212,15 @@ def _compare_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
 def _components(group: pa.Table, size: int, percent: int) -> pa.Table:
     numbers = WordNumbers()
     cases: dict[tuple[int, int], tuple] = {}  # a repeated row comes more than once
-    for batch in group.select(["tile", "hub", "row", "key", "text"]).to_batches(max_chunksize=ROWS_AT_ONCE):
+    for batch in group.select(["tile", "hub", "row", "text"]).to_batches(max_chunksize=ROWS_AT_ONCE):
         for *row, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             found = shingles(text, numbers, size)
             cases.setdefault(_fingerprint(found), (row, found))
     labels = components_of_sets([found for _, found in cases.values()], percent)
     least: dict[int, int] = {}
     for label, (row, _) in zip(labels, cases.values(), strict=True):
-        if row[3] is not None:
-            least[label] = min(row[3], least.get(label, row[3]))
-    rows = [(*row, len(found), *halves, least.get(label))
+        least[label] = min(row[2], least.get(label, row[2]))
+    rows = [(*row, len(found), *halves, least[label])
             for label, (halves, (row, found)) in zip(labels, cases.items(), strict=True)]
     return pa.table([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)], names=FOUND.names)
 
@@ -267,14 +277,15 @@ def _linked(sets: list[np.ndarray], sizes: np.ndarray, at: int, others: np.ndarr
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """`docs` with one document of each component: the one whose id names it.
+    """`docs` with one document of each component: the one with the smallest `key`, or any if none has one.
 
     Documents without shingles all stay.  Of repeated rows one stays.
     """
     row = F.xxhash64(F.col(key), F.col("text"))
-    linked = link_similar(docs, key, size=size, percent=percent)
-    kept = linked.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("row")).alias("alone")).agg(
-        F.min(F.struct(F.col(key).isNull().alias("unnamed"), key, "row")).alias("first")).select("first.row")
+    sets, named = _link(docs, key, TILE_SHINGLES, size, percent)
+    linked = sets.join(named.select("set_a", "set_b", "component"), ["set_a", "set_b"], "left")
+    kept = linked.groupBy(F.coalesce("component", "row").alias("component"), (F.col("n_shingles") == 0).alias("alone")).agg(
+        F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")).alias("first")).select("first.row")
     found = docs.withColumn("__row", row).join(kept.distinct().withColumnRenamed("row", "__row"), "__row", "left_semi")
     repeat = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
     return found.withColumn("__n", repeat).where("__n = 1").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -60,6 +60,19 @@ def test_copies_with_a_fifth_more_text_are_dropped_from_the_corpus(spark):
     assert key_plan(85) == (6, 36) and key_plan(80) == (5, 43)
 
 
+def test_unlike_texts_without_ids_or_with_the_same_id_all_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (7, texts[2]), (7, texts[3]), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.text or "")[:1] for r in keep_one_of_each(docs).collect())
+    assert kept == ["", "a", "b", "c", "d"]
+    # So small a limit cuts every group of similar texts into parts.
+    near = [(None, " ".join([*texts[0].split(), *texts[1].split(), f"x{k}"])) for k in range(12)] + [(9, texts[2])]
+    near[4] = (5, near[4][1])
+    split = link_similar(spark.createDataFrame(near, docs.schema), tile_shingles=200).collect()
+    assert sorted(r.component_id for r in split) == [5] * 12 + [9]
+
+
 def test_license_phrases_match_brute_force(spark):
     phrases = {("gnu", "general", "public", "license"): "gpl", ("apache", "license"): "apache", ("cc", "by"): "cc-by",
                ("mit", "license"): "mit"}
