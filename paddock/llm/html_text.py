@@ -28,6 +28,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 HIDDEN = frozenset("head script style template noscript iframe object svg canvas select textarea button".split())
+#: Elements that can stand in a head; any other one, or text, ends a head without an end tag.
+IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 #: Open elements that a new block element of the same group ends, as in `<li>one<li>two`.
 CLOSED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -56,7 +58,17 @@ class _Blocks(HTMLParser):
             self.found.append(([name for _, names in self.open for name in names], text))
         self.parts = []
 
+    def _end_head(self, at: int) -> None:
+        if self.open[at][0] == "head":
+            self.end_block()
+            self._close(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":  # ends a head even if something in it was left open
+            for k in reversed(range(len(self.open))):
+                self._end_head(k)
+        elif self.open and tag not in IN_HEAD:
+            self._end_head(len(self.open) - 1)
         if tag not in INLINE:
             self.end_block()
             self._close_implied(tag)
@@ -95,6 +107,8 @@ class _Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.open and data.strip():
+            self._end_head(len(self.open) - 1)
         if not self.hidden:
             self.parts.append(data)
 

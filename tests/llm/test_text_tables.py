@@ -5,7 +5,7 @@ import random
 import re
 
 from corpus_pipeline import without_copies
-from paddock.llm.html_text import extract_text, learn_blocks
+from paddock.llm.html_text import blocks_of, extract_text, learn_blocks
 from paddock.llm.jaccard import keep_one_of_each, key_plan, link_similar
 from paddock.llm.language import identify_language, keep_known_languages, learn_languages
 from paddock.llm.licenses import find_licenses
@@ -179,3 +179,9 @@ def test_article_text_without_menus(spark):
     rows = {r.page_id: r for r in extract_text(pages, learn_blocks(pages), ["page_id"]).collect()}
     assert rows[1].text == rows[4].text == "\n".join(article).replace("&amp;", "&")
     assert (rows[2].text, rows[3].text) == ("", "") and rows[1].n_chars == len(rows[1].text)
+
+
+def test_pages_without_the_end_of_the_head_keep_their_text():
+    head = "<html><head><title>x</title><noscript><img src=a></noscript><script>var a;</script>"
+    for start in ("<body><p>", "<p>", "<b>", "", "</head><body><p>", "<noscript><body><p>"):
+        assert [text for _, text in blocks_of(f"{head}{start}The river rose.")] == ["The river rose."], start
