@@ -3,7 +3,9 @@
 Every pair of neighbouring words of a text is hashed and joined with the pairs of the license
 templates.  A match votes for its diagonal: the distance between its place in the text and its place in the
 template.  A copied template piles its votes up on one diagonal, or on neighbouring ones if words were added or
-dropped.  Such diagonals are merged into a span, and the span counts if enough of the template is in it.
+dropped.  Such diagonals are merged into a span, and the span counts if enough of the template is in it.  A changed
+word costs two pairs, so for long templates fewer votes make a candidate, which then has to hold most of the
+template's words in order.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ NOTICES = {
 DRIFT = 3
 #: Share of a template's pairs that a span needs.
 LEAST_SHARE = 0.9
+#: Notices of so many pairs can have words changed.  A span of one needs this share of the pairs, and of the words in order.
+LONG, LONG_SHARE, IN_ORDER = 10, 0.6, 0.8
 
 
 def _templates(docs: DataFrame) -> DataFrame:
@@ -101,14 +105,32 @@ def _spans(matches: DataFrame) -> DataFrame:
     """
     template = ["key", "text_hash", "template", "label", "exact", "pairs"]
     votes = matches.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set("place").alias("places"), F.min("at").alias("start"))
+        F.collect_set(F.struct("at", "place")).alias("votes"), F.min("at").alias("start"))
     lowest = F.col("diagonal") - F.when(F.col("exact"), 0).otherwise(DRIFT)
     spread = votes.withColumn("diagonal", F.explode(F.sequence(lowest, "diagonal")))
     merged = spread.groupBy(*template, "diagonal").agg(
-        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("start").alias("start"))
-    share = F.size("places") / F.col("pairs")
-    return merged.groupBy(*template, "start").agg(F.max(share).alias("share")).where(
-        F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE))
+        F.array_sort(F.flatten(F.collect_list("votes"))).alias("votes"), F.min("start").alias("start"))
+    share = F.size(F.array_distinct("votes.place")) / F.col("pairs")
+    whole = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)
+    reworded = ~F.col("exact") & (F.col("pairs") >= LONG) & (F.col("share") >= LONG_SHARE)
+    enough = F.when(whole, True).when(reworded, _words_in_order(F.col("votes")) >= IN_ORDER * (F.col("pairs") + 1))
+    return merged.withColumn("share", share).where(enough).groupBy(*template, "start").agg(F.max("share").alias("share"))
+
+
+def _words_in_order(votes: Column) -> Column:
+    """How many words of a template follow each other in a text, at most, by its votes in the order of the text.
+
+    A vote stands for two words.  It adds one if it overlaps the vote before it, and two otherwise.
+    """
+    def words_up_to(chains: Column, vote: Column) -> Column:
+        before = F.filter(chains, lambda c: (c["at"] < vote["at"]) & (c["place"] < vote["place"]))
+        longest = F.array_max(F.transform(before, lambda c: c["words"] + F.least(
+            F.lit(2), vote["at"] - c["at"], vote["place"] - c["place"])))
+        return F.struct(vote["at"].alias("at"), vote["place"].alias("place"), F.coalesce(longest, F.lit(2)).alias("words"))
+
+    none = F.array().cast("array<struct<at:int,place:int,words:int>>")
+    return F.aggregate(votes, none, lambda chains, vote: F.concat(chains, F.array(words_up_to(chains, vote))),
+                       lambda chains: F.array_max(chains["words"]))
 
 
 def _labels(label: Column) -> Column:

@@ -93,6 +93,18 @@ def test_license_phrases_match_brute_force(spark):
             ",".join(sorted({label for _, label in places}))), text
 
 
+def test_reworded_license_notices(spark):
+    texts = [
+        "Permission is hereby granted, free of charge, to every person obtaining a copy of this software",
+        "You may not use these files except in full compliance with the license",
+        "you may redistribute it and/or change it under the terms of the GNU General Public License",
+        "to any person obtaining a copy. Permission is hereby granted free of charge",  # halves in another order
+        "licensed under the gnu general public license version 4",
+        "you may not use this file"]
+    labels = [r.labels for r in find_licenses(table(spark, texts)).orderBy("doc_id").collect()]
+    assert labels == ["mit", "apache-2.0", "gpl", "", "gpl", ""]
+
+
 def test_owner_specific_credentials_are_masked_and_copied_examples_stay(spark):
     texts = [f"copied: password = example12345 here {k}" for k in range(30)] + ["é token: q8Zr71LmPx0v ok", None, ""]
     rows = [(k, t, "en", f"owner{k}", len(t or "")) for k, t in enumerate(texts)]
