@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates: made-up values of the same type, format, script and gender.
 
 A surrogate follows from a secret key and the value alone, so a person or number that turns up in many
-places is replaced alike everywhere.  Surrogates are then checked against each other and against all
+places is replaced alike everywhere.  Each part of a name has a surrogate of its own, so a surname alone is replaced
+like the same surname after a first name.  Surrogates are then checked against each other and against all
 real values of the corpus, and those that collide are drawn anew, so different values stay different.
 """
 
@@ -20,7 +21,7 @@ from paddock.llm.words import map_text, replace_spans, with_text
 from paddock.storage import cut_lineage
 
 #: Kinds of entities in the order in which they are looked for; a later one does not overlap an earlier one.
-#: Names are found by the title before them, which also tells the gender.
+#: Names are found by the title before them, which also tells the gender, and then wherever the text repeats them.
 KINDS: dict[str, re.Pattern] = {
     "email": re.compile(r"[\w.+-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     "iban": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
@@ -71,7 +72,47 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
             end = start + len(value)
             if value and all(end <= s or start >= e for s, e, *_ in found):
                 found.append((start, end, kind, value))
-    return sorted(found)
+    return sorted(found + _repeated_names(text, found))
+
+
+def _repeated_names(text: str, found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """Names in `text` that consist of parts of the names in `found`, outside of what was found."""
+    genders = {part.lower(): kind for _, _, kind, value in found if kind in ("woman", "man")
+               for part in _PART.findall(value) if len(part) > 1}
+    if not genders:
+        return []
+    part = "(?:" + "|".join(sorted(map(re.escape, genders), key=len, reverse=True)) + ")"
+    repeated = []
+    for match in re.finditer(rf"(?<!\w){part}(?:[ -]{part})*(?!\w)", text, re.IGNORECASE):
+        start, value = match.start(), _name(match[0])
+        end = start + len(value)
+        if value and all(end <= s or start >= e for s, e, *_ in found):
+            repeated.append((start, end, genders.get(_PART.match(value)[0].lower(), "woman"), value))
+    return repeated
+
+
+def name_parts(found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """The entities of a text with each name cut into first names, of kind `woman` or `man`, and surnames.
+
+    The last word of a name is its surname.  A word alone is one too, unless it is a first name elsewhere in the text.
+    """
+    roles: dict[str, str] = {}
+    names = [(kind, value) for _, _, kind, value in found if kind in ("woman", "man")]
+    for kind, value in sorted(names, key=lambda name: -name[1].count(" ")):
+        *first, last = value.split(" ")
+        for word, role in [*((word, kind) for word in first), (last, "surname")]:
+            for part in _PART.findall(word):
+                roles.setdefault(part.lower(), role)
+    parts = []
+    for start, end, kind, value in found:
+        if kind in ("woman", "man"):
+            parts += [(start + m.start(), start + m.end(), roles[m[0].lower()], m[0]) for m in _PART.finditer(value)]
+        else:
+            parts.append((start, end, kind, value))
+    return parts
+
+
+_PART = re.compile("[^ -]+")
 
 
 def _name(text: str) -> str:
@@ -92,7 +133,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """
     digest = hmac.new(key, f"{kind}\0{value.lower()}\0{attempt}".encode(), hashlib.sha512).digest()
     number = int.from_bytes(digest, "big")
-    if kind in ("woman", "man"):
+    if kind in ("woman", "man", "surname"):
         return _surrogate_name(kind, value, number, attempt // 3)
     if kind == "email":
         host = f"{_letters(number >> 64, 8)}.example"
@@ -121,46 +162,41 @@ def _like(value: str, number: int) -> str:
     return "".join(made)
 
 
-def _surrogate_name(gender: str, value: str, number: int, longer: int) -> str:
-    """As many names as before: surnames, with a first name before them if there are several."""
+def _surrogate_name(kind: str, value: str, number: int, longer: int) -> str:
+    """A first name for a `woman` or `man`, or a surname."""
     script = "cyrillic" if re.search("[а-яА-ЯёЁ]", value) else "latin"
-    words = re.split("([ -])", value)
     heads, tails = SURNAME_PARTS[script]
-    for k in range(0, len(words), 2):
+    number, a = divmod(number, 16)
+    made = heads[a] if kind == "surname" else NAMES[script, kind][a]
+    for _ in range(longer + 2 * (kind == "surname")):
         number, a = divmod(number, 16)
-        number, b = divmod(number, 16)
-        number, c = divmod(number, 16)
-        first = k == 0 and len(words) > 1
-        made = NAMES[script, gender][a] if first else heads[a] + tails[b] + (tails[c] if len(words) == 1 else "")
-        for _ in range(longer if k == len(words) - 1 else 0):
-            number, a = divmod(number, 16)
-            made += tails[a]
-        words[k] = made.upper() if len(words[k]) > 1 and words[k].isupper() else made
-    return "".join(words)
+        made += tails[a]
+    return made.upper() if len(value) > 1 and value.isupper() else made
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct (kind, value), different from all others and from every real value.
 
-    A surrogate that two values share stays with the first of them.  The others, and those that equal a real value, get
-    their next attempt, until none is left.
+    Spellings that differ in case only are one owner and get the same surrogate, each in its own case.  A surrogate that
+    two owners share stays with the first of them.  The others, and those that equal a real value, get their next
+    attempt, until none is left.
     """
     make = F.udf(lambda kind, value, attempt: surrogate(key.encode(), kind, value, attempt), T.StringType())
-    real = cut_lineage(values.groupBy("kind", "value").agg(F.lit(0).alias("attempt")))
-    taken = real.select(F.lower("value").alias("made"))
-    open_, done = real, None
+    real = cut_lineage(values.select("kind", "value", F.lower("value").alias("owner")).distinct())
+    taken = real.select(F.col("owner").alias("made"))
+    open_, done = real.select("kind", "owner", F.lit(0).alias("attempt")).distinct(), None
     while not open_.isEmpty():
-        drawn = open_.withColumn("surrogate", make("kind", "value", "attempt")).withColumn("made", F.lower("surrogate"))
-        drawn = cut_lineage(drawn)
-        first = drawn.groupBy("made").agg(F.min(F.struct("kind", "value")).alias("owner"))
-        free = cut_lineage(first.join(taken.distinct(), "made", "left_anti").select("owner.kind", "owner.value"))
-        won = drawn.join(free, ["kind", "value"], "left_semi")
+        drawn = cut_lineage(open_.withColumn("made", F.lower(make("kind", "owner", "attempt"))))
+        first = drawn.groupBy("made").agg(F.min(F.struct("kind", "owner")).alias("first"))
+        free = cut_lineage(first.join(taken.distinct(), "made", "left_anti").select("first.kind", "first.owner"))
+        won = drawn.join(free, ["kind", "owner"], "left_semi")
         done = won if done is None else done.unionByName(won)
         taken = taken.unionByName(won.select("made"))
-        open_ = cut_lineage(drawn.join(free, ["kind", "value"], "left_anti").select(
-            "kind", "value", (F.col("attempt") + 1).alias("attempt")))
-    return done.select("kind", "value", "surrogate") if done is not None else real.select(
-        "kind", "value", F.lit("").alias("surrogate"))
+        open_ = cut_lineage(drawn.join(free, ["kind", "owner"], "left_anti").select(
+            "kind", "owner", (F.col("attempt") + 1).alias("attempt")))
+    if done is None:
+        return real.select("kind", "value", F.lit("").alias("surrogate"))
+    return real.join(done, ["kind", "owner"]).select("kind", "value", make("kind", "value", "attempt").alias("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -173,9 +209,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
 
     def start() -> Callable[[list], Iterable[tuple]]:
-        return lambda texts: ((entities(text.decode()) if text else [],) for text in texts)
+        def rows(texts: list) -> Iterable[tuple]:
+            for text in texts:
+                found = entities(text.decode()) if text else []
+                yield name_parts(found), len(found)
+        return rows
 
-    added = T.StructType([T.StructField("__entities", T.ArrayType(ENTITY))])
+    added = T.StructType([T.StructField("__entities", T.ArrayType(ENTITY)), T.StructField("__n", T.LongType())])
     found = map_text(docs.withColumn("__row", row), start, added, "text", [*docs.columns, "__row"])
     some = found.where(F.size("__entities") > 0)
     each = cut_lineage(some.select("__row", F.explode("__entities").alias("e")).distinct())
@@ -185,5 +225,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     changed = with_text(some.join(spans, "__row"), replace_spans(F.col("text"), F.col("__spans"), lambda s: s["surrogate"]))
     same = found.where(F.size("__entities") == 0)
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    return changed.select(*columns, F.size("__entities").cast("long").alias("n_entities")).unionByName(
+    return changed.select(*columns, F.col("__n").alias("n_entities")).unionByName(
         same.select(*columns, F.lit(0).cast("long").alias("n_entities")))

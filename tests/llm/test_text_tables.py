@@ -161,6 +161,19 @@ def test_surrogates_are_consistent_distinct_and_keep_the_rest(spark):
     assert re.fullmatch(r"Mr \w+ \w+, \d{3}-\d{2}-\d{4}", rows[2].text) and "078-05-1120" not in rows[2].text
 
 
+def test_one_person_keeps_one_surrogate_in_all_forms_of_the_name(spark):
+    texts = ["Mrs Anna Smith came. Anna Smith left, and Mrs Smith slept. ANNA SMITH!", "Mrs Smith: A@x.com, a@x.com",
+             "Mr John Smith, JOHN SMITH, a smith. Anna"]
+    got = [r.text for r in replace_personal_data(table(spark, texts), "made-up key").orderBy("doc_id").collect()]
+    first, last = re.match(r"Mrs (\w+) (\w+) came", got[0]).groups()
+    assert {first, last}.isdisjoint({"Anna", "Smith"})
+    assert got[0] == f"Mrs {first} {last} came. {first} {last} left, and Mrs {last} slept. {first.upper()} {last.upper()}!"
+    upper, lower_ = re.fullmatch(rf"Mrs {last}: (\S+), (\S+)", got[1]).groups()
+    assert upper.lower() == lower_ != "a@x.com"
+    john = re.match(r"Mr (\w+)", got[2])[1]
+    assert got[2] == f"Mr {john} {last}, {john.upper()} {last.upper()}, a smith. Anna"
+
+
 def test_likelihood_is_higher_for_word_order_of_the_corpus(spark):
     usual = "one two three four five six seven eight nine ten"
     texts = [f"{usual} {usual}"] * 300 + ["two nine one ten four seven three six eight five " * 2, None, ""]
