@@ -135,7 +135,7 @@ def vectors(blocks: list[tuple[list[str], str]]) -> np.ndarray:
     for row, (path, text) in zip(found, blocks, strict=True):
         row[_slots(set(path), PATH_SIZE)] = 1
         words = text.lower().split()
-        shares = np.bincount(_slots(words[:200], WORD_SIZE), minlength=WORD_SIZE) / min(len(words), 200)
+        shares = np.bincount(_slots(words, WORD_SIZE), minlength=WORD_SIZE) / len(words)
         row[PATH_SIZE:-3] = np.minimum(shares, MOST_SHARE)
         row[-3:] = np.log1p(len(words)) / 5, text.count(".") / len(words), 1
     return found

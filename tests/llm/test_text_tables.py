@@ -5,7 +5,7 @@ import random
 import re
 
 from corpus_pipeline import without_copies
-from paddock.llm.html_text import blocks_of, extract_text, learn_blocks
+from paddock.llm.html_text import blocks_of, extract_text, learn_blocks, vectors
 from paddock.llm.jaccard import keep_one_of_each, key_plan, link_similar
 from paddock.llm.language import identify_language, keep_known_languages, learn_languages
 from paddock.llm.licenses import find_licenses
@@ -210,3 +210,9 @@ def test_pages_without_the_end_of_the_head_keep_their_text():
     head = "<html><head><title>x</title><noscript><img src=a></noscript><script>var a;</script>"
     for start in ("<body><p>", "<p>", "<b>", "", "</head><body><p>", "<noscript><body><p>"):
         assert [text for _, text in blocks_of(f"{head}{start}The river rose.")] == ["The river rose."], start
+
+
+def test_all_words_of_a_long_block_count():
+    start = " ".join(f"w{k}" for k in range(200))
+    one, other = vectors([(["p"], f"{start} {'river ' * 100}"), (["p"], f"{start} {'login ' * 100}")])
+    assert (one != other).any()
