@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.bpe import Vocabulary, build_lexicon, decode, encode
 from paddock.llm.decontamination import find_benchmark_passages, hit_words
+from paddock.llm.exact_copies import find_copies, one_spaced
 from paddock.llm.html_text import extract_text, learn_blocks
 from paddock.llm.jaccard import link_similar
 from paddock.llm.language import identify_language, learn_languages
@@ -21,7 +22,9 @@ from paddock.llm.quality import (
     looks_like_its_language,
     repeats_or_is_short,
 )
+from paddock.llm.ranked_search import rank_documents
 from paddock.llm.secrets import find_secrets, spans
+from paddock.llm.whitening import learn_whitening, squared_deviation, whitened_values, whole_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,3 +122,31 @@ def private_texts(spark: SparkSession, data_dir: str, key: str | None = None) ->
     `key` keeps surrogates the same from run to run; without one, each run draws its own.
     """
     return replace_personal_data(table(spark, data_dir, "documents"), key or os.urandom(16).hex())
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of texts that differ in nothing but white space, and whether it stays for the group."""
+    digest = F.sha2(one_spaced(F.col("text")).cast("binary"), 256)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text").withColumn("text_sha256", digest)
+    return find_copies(docs, ["doc_id", "text_sha256"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents that share most of its terms, rare terms counting more."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and component: the value on each of the four main components, scaled to a variance of 1."""
+    vectors = whole_vectors(table(spark, data_dir, "embeddings"))
+    model = learn_whitening(vectors)
+    names = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], names)
+    values = F.array(*[
+        F.struct(F.lit(k + 1).alias("component"), value.alias("whitened"),
+                 F.lit(float(model.variances[k]) / model.total_variance).alias("explained"))
+        for k, value in enumerate(whitened_values(model))])
+    return vectors.select("vec_id", squared_deviation(model).alias("deviation"), F.inline(values)).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(model.identity_error).alias("identity_error"))
