@@ -24,7 +24,7 @@ from paddock.llm.quality import (
 )
 from paddock.llm.ranked_search import rank_documents
 from paddock.llm.secrets import find_secrets, spans
-from paddock.llm.whitening import learn_whitening, squared_deviation, whitened_values, whole_vectors
+from paddock.llm.whitening import learn_whitening, whiten, whole_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -143,10 +143,9 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     names = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
     if model is None or not len(model.variances):
         return spark.createDataFrame([], names)
-    values = F.array(*[
-        F.struct(F.lit(k + 1).alias("component"), value.alias("whitened"),
-                 F.lit(float(model.variances[k]) / model.total_variance).alias("explained"))
-        for k, value in enumerate(whitened_values(model))])
-    return vectors.select("vec_id", squared_deviation(model).alias("deviation"), F.inline(values)).select(
-        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", "explained",
-        F.lit(model.identity_error).alias("identity_error"))
+    explained = F.array(*[F.lit(float(v) / model.total_variance) for v in model.variances])
+    values = F.arrays_zip(F.col("whitened").alias("whitened"), explained.alias("explained"))
+    found = whiten(vectors, model, ["vec_id"]).select("vec_id", "deviation", F.posexplode(values).alias("at", "value"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "value.whitened", "value.explained", F.lit(model.identity_error).alias("identity_error"))

@@ -8,14 +8,18 @@ eigenvalues with the signs of pivots.  This part works on a matrix whose size is
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.storage import cut_lineage
 
@@ -57,42 +61,45 @@ def learn_whitening(vectors: DataFrame, components: int = 4) -> Whitening | None
     fit = distinct.where(F.size("x") == length.d)
     sums = fit.select(F.posexplode("x").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("s")).orderBy("at")
     sums = [row.s for row in sums.collect()]  # one for each dimension
-    covariance = _covariance(fit.select(array_to_vector(centred(length.n, sums)).alias("v")), length.n, length.d)
+    covariance = _covariance(fit.select(array_to_vector("x").alias("v")), length.n, length.d)
     variances, basis = main_components(covariance, components)
     model = Whitening(length.n, sums, basis, variances, float(np.trace(covariance)))
     if not len(variances):
         return model
-    whitened = _covariance(fit.select(array_to_vector(F.array(*whitened_values(model))).alias("v")),
-                           length.n, len(variances))
-    return Whitening(**{**vars(model), "identity_error": float(abs(whitened - np.eye(len(variances))).max())})
+    pairs = [(a, b) for a in range(len(variances)) for b in range(a + 1)]
+    found = whiten(fit, model, []).agg(*[
+        F.covar_pop(F.get("whitened", F.lit(a)), F.get("whitened", F.lit(b))) for a, b in pairs]).first()
+    return replace(model, identity_error=max(abs(c - (a == b)) for c, (a, b) in zip(found, pairs, strict=True)))
 
 
-def centred(n: int, sums: list[int]) -> Column:
-    """The vector `x` minus the mean."""
-    return F.zip_with("x", _constant(sums, "long"), lambda x, s: (x * n - s) / F.lit(float(n)))
+def whiten(vectors: DataFrame, model: Whitening, keep: list[str]) -> DataFrame:
+    """The columns `keep` of every row of whole vectors, with `deviation` and `whitened`.
 
-
-def whitened_values(model: Whitening) -> list[Column]:
-    """The value of `x` on each component; null for a vector of another length."""
-    def value(weights: np.ndarray) -> Column:
-        parts = F.zip_with(centred(model.n, model.sums), _constant(weights.tolist(), "double"), lambda x, w: x * w)
-        return F.when(F.size("x") == len(model.sums), F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
-
-    return [value(column) for column in (model.components / np.sqrt(model.variances)).T]
-
-
-def squared_deviation(model: Whitening) -> Column:
-    """The exact sum over dimensions of (n * x - sum)^2; null beyond 64 bits and for a vector of another length."""
-    def square(x: Column, s: Column) -> Column:
-        return F.try_multiply(x * model.n - s, x * model.n - s)
-
-    squares = F.zip_with("x", _constant(model.sums, "long"), square)
-    return F.when(F.size("x") == len(model.sums), F.aggregate(squares, F.lit(0).cast("long"), F.try_add))
-
-
-def _constant(values: list, kind: str) -> Column:
-    """The values as one literal array, which is built once and not for each row."""
-    return F.from_json(F.lit("[" + ",".join(map(repr, values)) + "]"), f"array<{kind}>")
+    `whitened` holds the value of the vector on each component.  `deviation` is the exact sum over dimensions of
+    (n * x - sum)^2, or null if that takes more than 64 bits.  Both are null for vectors of another length.
+    """
+    keep = [c for c in keep if c not in ("deviation", "whitened")]
+    sent = vectors.select(*[F.col(f"`{c}`") for c in keep], "x")
+    schema = T.StructType([*sent.schema.fields[:-1], T.StructField("deviation", T.LongType()),
+                           T.StructField("whitened", T.ArrayType(T.DoubleType()))])
+    n, sums, weights = model.n, np.array(model.sums, np.int64), model.components / np.sqrt(model.variances)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(len(keep))
+            fits = pc.equal(pc.list_value_length(x), len(sums))
+            offset = x.filter(fits).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(sums)) * n - sums
+            whitened = offset / n @ weights
+            long = (offset.astype(float) ** 2).sum(axis=1) >= 2.0 ** 62
+            found = pa.StructArray.from_arrays(
+                [pa.array((offset * offset).sum(axis=1), mask=long),
+                 pa.ListArray.from_arrays(np.arange(len(offset) + 1, dtype=np.int32) * weights.shape[1], whitened.ravel())],
+                ["deviation", "whitened"])
+            place = pc.subtract(pc.cumulative_sum(pc.cast(fits, pa.int64())), 1)
+            found = found.take(pc.if_else(fits, place, pa.scalar(None, pa.int64())))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found.flatten()], names=schema.names)
+
+    return sent.mapInArrow(run, schema)
 
 
 def _covariance(vectors: DataFrame, n: int, d: int) -> np.ndarray:

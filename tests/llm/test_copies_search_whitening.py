@@ -12,7 +12,7 @@ from helpers import duckdb_rows, assert_same_rows, sf_dir
 from paddock.llm import exact_copies, queries, ranked_search
 from paddock.llm.exact_copies import find_copies
 from paddock.llm.ranked_search import rank_documents
-from paddock.llm.whitening import eigenvalues_above, learn_whitening, main_components, whitened_values, whole_vectors
+from paddock.llm.whitening import eigenvalues_above, learn_whitening, main_components, whiten, whole_vectors
 from paddock.sqlcheck import reference_sql
 
 
@@ -106,8 +106,11 @@ def test_vectors_that_cannot_be_whitened(spark):
             ([1.0, None, 1.0],), ([inf, 1.0, 1.0],)]
     vectors = whole_vectors(spark.createDataFrame(rows, "embedding array<float>"))
     model = learn_whitening(vectors)  # they vary in one direction
-    got = [r.w for r in vectors.select(whitened_values(model)[0].alias("w")).collect()]
-    assert model.n == 2 and len(model.variances) == 1 and sorted(got[:3]) == [-1, 1, 1] and got[3:] == [None, None]
+    got = [(r.deviation, r.whitened) for r in whiten(vectors, model, []).collect()]
+    assert model.n == 2 and len(model.variances) == 1
+    assert got == [(512**2, [-1]), (512**2, [1]), (512**2, [1]), (None, None), (None, None)]
+    wide = whole_vectors(spark.createDataFrame([([1e12],), ([-1e12],)], "embedding array<double>"))
+    assert [r.deviation for r in whiten(wide, learn_whitening(wide), []).collect()] == [None, None]  # over 64 bits
     assert learn_whitening(vectors.limit(0)) is None
     assert len(learn_whitening(vectors.limit(1)).variances) == 0
 
