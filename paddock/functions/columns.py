@@ -56,6 +56,13 @@ def millis_of_day(c) -> Column:
     return F.pmod(_col(c), F.lit(MILLIS_PER_DAY))
 
 
+def clock_of_day_millis(c) -> Column:
+    """Milliseconds since midnight of a time of day `HH:mm:ss`; other text is null."""
+    pattern = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+    hours, minutes, seconds = (F.regexp_extract(_col(c), pattern, k).try_cast("long") for k in range(1, 4))
+    return F.when(_col(c).rlike(pattern), ((hours * 60 + minutes) * 60 + seconds) * 1000)
+
+
 def full_clock_millis(c) -> Column:
     """Milliseconds of `M:SS.mmm` or `H:MM:SS.mmm`; other text is null."""
     pattern = r"^(?:([0-9]+):(?=[0-9]{2}:))?([0-9]+):([0-9]{2})\.([0-9]{3})$"

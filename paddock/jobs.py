@@ -18,17 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans import (
+    careers,
     cleaning,
     dashboard,
     evaluation,
     features,
+    finishing_orders,
     model,
+    model_studies,
     quality,
     race_analysis,
+    race_events,
     reconciliation,
     reports,
     snapshots,
     standings,
+    strength,
 )
 from paddock.plans import master as master_plans
 from paddock.plans.corrections import (
@@ -458,6 +463,51 @@ def podium_model_evaluation(spark, data_dir, cutoff=None, first=None, last=None)
                        output_path(spark, "podium_model_evaluation", data_dir, "comparison"))
 
 
+def next_race_forecast(spark, data_dir, coefficients=None):
+    """Podium probability of every active driver in their next race, which has no results yet."""
+    return evaluation.score_podium(features.next_race_features(master(spark, data_dir)), coefficients)
+
+
+def driver_and_car_strength(spark, data_dir):
+    return strength.driver_and_car_strength(read_table(spark, data_dir, "results"))
+
+
+def grid_complement_study(spark, data_dir, cutoff=None, first=None, last=None):
+    m = master(spark, data_dir)
+    return model_studies.grid_complement_study(
+        features.training_features_aligned(m, cutoff), features.asof_features(m, first, last),
+        read_table(spark, data_dir, "results"), read_table(spark, data_dir, "races"))
+
+
+def seasonal_retraining(spark, data_dir, out=None):
+    """Refit the podium model before every season; the written table serves as the models for scoring."""
+    studied = model_studies.seasonal_retraining(features.asof_features(master(spark, data_dir), first=1),
+                                                read_table(spark, data_dir, "races"))
+    return write_table(studied, out or output_path(spark, "seasonal_retraining", data_dir))
+
+
+def backtest_error_ranges(spark, data_dir):
+    m = master(spark, data_dir)
+    by_model = evaluation.backtest_rows(m).select(F.col("test_race").alias("raceId"), "sensi")
+    return model_studies.backtest_error_ranges(by_model, evaluation.grid_accuracy(m))
+
+
+def race_order_forecast(spark, data_dir, cutoff=None, first=None, last=None, out=None):
+    """Chances of every later starter by a model of whole finishing orders.
+
+    Writes the fitted coefficients, the forecast, and how its podium picks compare with the grid's in each race.
+    """
+    out = out or output_path(spark, "race_order_forecast", data_dir)
+    m = master(spark, data_dir)
+    fitted = finishing_orders.fit_order_model(features.training_features_aligned(m, cutoff),
+                                              read_table(spark, data_dir, "results"))
+    write_table(spark.createDataFrame(list(fitted.items()), "feature string, coefficient double"), f"{out}/coefficients")
+    forecast = write_table(finishing_orders.race_order_forecast(features.asof_features(m, first, last), fitted),
+                           f"{out}/forecast")
+    write_table(finishing_orders.compare_with_grid(forecast), f"{out}/comparison")
+    return forecast.drop("nr_grid")
+
+
 # Streaming -------------------------------------------------------------------------
 
 def _stream_out(spark, job: str, data_dir: str, *parts: str) -> str:
@@ -533,3 +583,27 @@ def lap_running_totals(spark, data_dir):
 def results_timing_reconciliation(spark, data_dir):
     return reconciliation.results_timing_reconciliation(
         read_table(spark, data_dir, "results"), read_table(spark, data_dir, "lap_times"))
+
+
+def race_passes(spark, data_dir):
+    return race_events.race_passes(read_table(spark, data_dir, "lap_times"), read_table(spark, data_dir, "pit_stops"))
+
+
+def close_battles(spark, data_dir, max_gap: int = 1000, min_laps: int = 3):
+    return race_events.close_battles(read_table(spark, data_dir, "lap_times"), max_gap, min_laps)
+
+
+def pace_phases(spark, data_dir, penalty: int = 20_000):
+    return race_events.pace_phases(read_table(spark, data_dir, "lap_times"), penalty)
+
+
+def pit_lane_traffic(spark, data_dir):
+    return race_events.pit_lane_traffic(read_table(spark, data_dir, "pit_stops"))
+
+
+def retirement_curves(spark, data_dir):
+    return careers.retirement_curves(read_table(spark, data_dir, "results"), read_table(spark, data_dir, "races"))
+
+
+def teammate_chains(spark, data_dir, start=None):
+    return careers.teammate_chains(read_table(spark, data_dir, "results"), start)

@@ -123,18 +123,20 @@ def sensitivity_distribution(backtest: DataFrame) -> DataFrame:
     return share_of_total(counts, "races")
 
 
-def grid_baseline(master: DataFrame, cutoff=None) -> DataFrame:
-    """Per race from the cutoff: share of podium finishers who started in the top three.
+def grid_accuracy(master: DataFrame, cutoff=None) -> DataFrame:
+    """(raceId, grid_acc) from the cutoff: the share of podium finishers who started in the top three.
 
-    Grid 0 (a pit-lane start) counts as a top-three start, and every podium row
-    counts; the result is how races spread over those shares.
+    Grid 0 (a pit-lane start) counts as a top-three start, and every podium row counts.
     """
     cutoff = cutoff if cutoff is not None else first_rank_from(master)
     cutoff = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
     podium = master.where((F.col("race_d_rank") >= cutoff) & (F.col("position") <= 3))
-    per_race = podium.groupBy("raceId").agg(
-        (count_if(F.col("grid") <= 3) / 3.0).alias("grid_acc"))
-    counts = per_race.groupBy("grid_acc").agg(F.count(F.lit(1)).alias("races"))
+    return podium.groupBy("raceId").agg((count_if(F.col("grid") <= 3) / 3.0).alias("grid_acc"))
+
+
+def grid_baseline(master: DataFrame, cutoff=None) -> DataFrame:
+    """How races spread over the shares of podium finishers who started in the top three."""
+    counts = grid_accuracy(master, cutoff).groupBy("grid_acc").agg(F.count(F.lit(1)).alias("races"))
     return share_of_total(counts, "races")
 
 

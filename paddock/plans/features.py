@@ -166,3 +166,29 @@ def training_features_aligned(master: DataFrame, cutoff=None) -> DataFrame:
     """Leakage-free training rows: `asof_features` for every race before the cutoff."""
     cutoff = _as_column(cutoff if cutoff is not None else first_rank_from(master))
     return asof_features(master, F.lit(1), cutoff - 1)
+
+
+def next_race_features(master: DataFrame) -> DataFrame:
+    """Features of the next race of every driver with a result in the latest season: their whole career so far.
+
+    The next grid is not known, so `nr_grid` is the largest slot on the latest date with a start from the grid; drivers
+    without one are left out.  Races without results have no part in it.
+    """
+    rows = master.where(F.col("dob").isNotNull() & F.col("race_date").isNotNull())
+    season = rows.agg(F.max("race_year")).scalar()
+    dates = rows.groupBy("driverId", "race_date").agg(
+        F.max("race_year").alias("race_year"), F.max(F.when(F.col("grid") != 0, F.col("grid"))).alias("grid"),
+        F.sum("points").alias("points"), F.count_if(_podium()).alias("podiums"), F.count_distinct("raceId").alias("races"),
+        F.max("forename").alias("forename"), F.max("surname").alias("surname"))
+    careers = dates.groupBy("driverId").agg(
+        F.max("forename").alias("forename"), F.max("surname").alias("surname"),
+        F.min("race_date").alias("first_race"), F.max("race_date").alias("last_race"), F.max("race_year").alias("race_year"),
+        F.sum("points").alias("total_points"), F.sum("podiums").alias("total_podium"), F.sum("races").alias("races"),
+        F.max_by("grid", F.when(F.col("grid").isNotNull(), F.col("race_date"))).alias("nr_grid"),
+    ).where((F.col("race_year") == season) & F.col("nr_grid").isNotNull())
+    medians = rows.groupBy("driverId", "positionOrder").agg(F.count("*").alias("n")).groupBy("driverId").agg(
+        F.percentile("positionOrder", 0.5, F.col("n")).alias("med_position"))
+    return careers.join(medians, "driverId").select(
+        "driverId", "forename", "surname", "last_race", "med_position", "total_points",
+        F.col("total_podium").cast("long").alias("total_podium"), ratio("total_podium", "races").alias("podium_perc"),
+        years_between("first_race", "last_race").alias("nr_career_y"), "nr_grid")

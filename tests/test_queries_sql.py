@@ -29,6 +29,7 @@ CHECKED = [
     "master_table_build", "dashboard_tables_build", "position_changes", "pit_stop_effect",
     "lap_running_totals", "championship_standings", "constructor_label_order",
     "results_timing_reconciliation",
+    "race_passes", "close_battles", "pit_lane_traffic", "retirement_curves", "next_race_forecast",
 ]
 
 # The odd copy is checked on the jobs that see its nulls and repeats first-hand.
@@ -42,6 +43,7 @@ ODD = [
     "late_lap_arrivals", "raw_ingest_validate", "position_changes", "pit_stop_effect",
     "lap_running_totals", "championship_standings", "constructor_label_order",
     "results_timing_reconciliation",
+    "race_passes", "close_battles", "pit_lane_traffic", "retirement_curves", "next_race_forecast",
 ]
 
 
