@@ -51,6 +51,11 @@ def parse_dmy(c) -> Column:
     )
 
 
+def parse_ymd(c) -> Column:
+    """A date, or year-month-day text, as a date; other text and impossible dates give null."""
+    return _col(c).try_cast("date")
+
+
 def millis_of_day(c) -> Column:
     """A duration in milliseconds as a clock value: it wraps at 24 hours."""
     return F.pmod(_col(c), F.lit(MILLIS_PER_DAY))

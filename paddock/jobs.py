@@ -75,9 +75,10 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
     joins back); reading a Parquet snapshot keeps each reference a pruned scan
     instead of a rebuild of the whole star join and feed roll-ups.
     """
-    built = master_plans.master_table(_tables(spark, data_dir))
-    return reuse_or_write(built, _snapshot_path(spark, data_dir, "master"), ["race_year"],
-                          cluster_by=["race_year", "raceId"])
+    stored = reuse_or_write(
+        spark, lambda: master_plans.master_table(_tables(spark, data_dir)), _snapshot_path(spark, data_dir, "master"),
+        "race_year", cluster_by=["race_year", "raceId"])
+    return stored.select(*master_plans.MASTER_COLUMNS)
 
 
 # Cleaning -------------------------------------------------------------------
@@ -222,17 +223,17 @@ def approx_drivers_by_decade(spark, data_dir):
 
 def lap_detail(spark, data_dir):
     """The lap detail table, read from a snapshot built once per state of the archive."""
-    laps = read_table(spark, data_dir, "lap_times").repartition("raceId", "driverId")  # also serves the join
-    built = dashboard.lap_detail(cleaning.clean_lap_times(laps),
-                                 master(spark, data_dir))
-    return reuse_or_write(built, _snapshot_path(spark, data_dir, "lap_detail"),
-                          cluster_by=["race_date", "raceId"])
+    def build():
+        laps = read_table(spark, data_dir, "lap_times").repartition("raceId", "driverId")  # also serves the join
+        return dashboard.lap_detail(cleaning.clean_lap_times(laps), master(spark, data_dir))
+
+    return reuse_or_write(spark, build, _snapshot_path(spark, data_dir, "lap_detail"), cluster_by=["race_date", "raceId"])
 
 
 def career_table(spark, data_dir):
     """The career table, read from a snapshot built once per state of the archive."""
-    built = dashboard.career_table(master(spark, data_dir))
-    return reuse_or_write(built, _snapshot_path(spark, data_dir, "career"))
+    return reuse_or_write(spark, lambda: dashboard.career_table(master(spark, data_dir)),
+                          _snapshot_path(spark, data_dir, "career"))
 
 
 def example_race(spark, data_dir):

@@ -17,6 +17,7 @@ from paddock.functions.columns import (
     age_band,
     concat_labels,
     driver_label,
+    parse_ymd,
     round_hundredths,
     years_between,
 )
@@ -85,7 +86,7 @@ def _entrants(laps: DataFrame, groups: list[str]) -> DataFrame:
 
 def race_entrants(laps: DataFrame, location: str, date) -> DataFrame:
     """Entrants of the race(s) at a location and date, in finishing order per race."""
-    rows = laps.where((F.col("race_location") == location) & (F.col("race_date") == F.lit(date)))
+    rows = laps.where((F.col("race_location") == location) & (F.col("race_date") == parse_ymd(F.lit(date))))
     return _entrants(rows, []).select("raceId", "driverId", "dp_name", "position")
 
 
@@ -105,7 +106,7 @@ def dimension_values(career: DataFrame, dim: str) -> DataFrame:
 
 def race_laps(laps: DataFrame, location: str, date) -> DataFrame:
     """All lap rows of the race(s) at a location and date."""
-    return laps.where((F.col("race_location") == location) & (F.col("race_date") == F.lit(date)))
+    return laps.where((F.col("race_location") == location) & (F.col("race_date") == parse_ymd(F.lit(date))))
 
 
 def lap_time_series(laps: DataFrame, race_id: int, d1: int, d2: int) -> DataFrame:

@@ -140,18 +140,24 @@ def grid_baseline(master: DataFrame, cutoff=None) -> DataFrame:
     return share_of_total(counts, "races")
 
 
+def _race_predictions(master: DataFrame, race_id: int, coefficients=None) -> DataFrame:
+    """Predictions for one race, from the careers of its entrants alone; a race has few enough to broadcast."""
+    race = master.where(F.col("raceId") == race_id)
+    rank = race.agg(F.max("race_d_rank")).scalar()
+    careers = master.join(F.broadcast(race.select("driverId").distinct()), "driverId", "left_semi")
+    return predictions(careers, rank, rank, coefficients).where(F.col("raceId") == race_id)
+
+
 def single_race_evaluation(master: DataFrame, race_id: int, coefficients=None) -> DataFrame:
     """Confusion statistics and tests of the fixed model on one held-out race."""
-    rank = master.where(F.col("raceId") == race_id).agg(F.max("race_d_rank")).scalar()
-    preds = predictions(master, rank, rank, coefficients).where(F.col("raceId") == race_id)
+    preds = _race_predictions(master, race_id, coefficients)
     metrics = confusion_metrics(preds)
     return metrics.join(confusion_tests(metrics), "raceId")
 
 
 def actual_vs_predicted(master: DataFrame, race_id: int, coefficients=None) -> DataFrame:
     """Drivers who reached the podium of one race, then those predicted to, with constructors."""
-    rank = master.where(F.col("raceId") == race_id).agg(F.max("race_d_rank")).scalar()
-    preds = predictions(master, rank, rank, coefficients).where(F.col("raceId") == race_id)
+    preds = _race_predictions(master, race_id, coefficients)
     cols = ["raceId", "driverId", "forename", "surname", "pred", "pred_podium", "nr_podium"]
     tagged = (preds.where(F.col("nr_podium") == 1).select(F.lit("actual").alias("source"), *cols)
               .unionByName(preds.where(F.col("pred_podium") == 1)

@@ -1,8 +1,7 @@
 """Written snapshots: the master table, the dashboard tables, and incremental refresh.
 
 The master snapshot is Parquet partitioned by `race_year`, so readers that filter
-on a year prune whole folders.  A build replaces its target whole.  A snapshot that is refreshed
-keeps its years as versioned partitions (see `paddock.partitions`), so readers see it complete at any time.
+on a year prune whole folders.  A build replaces its target whole, and a refresh replaces single years.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from paddock.plans import cleaning, dashboard
 from paddock.plans.master import MASTER_COLUMNS, master_table, race_date_ranks
-from paddock.partitions import current_version, read_partitions, replace_partitions
 from paddock.storage import cut_lineage, exists
 
 
@@ -26,6 +24,15 @@ def write_master(df: DataFrame, path: str) -> None:
     df.repartitionByRange("race_year", "raceId").write.mode("overwrite").partitionBy("race_year").parquet(path)
 
 
+def replace_years(df: DataFrame, path: str, emptied: set[int | None]) -> None:
+    """Put the rows of `df` in place of their years, and leave the `emptied` years without rows."""
+    (df.repartitionByRange("race_year", "raceId").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("race_year").parquet(path))
+    for year in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        df.drop("race_year").limit(0).write.mode("overwrite").parquet(f"{path}/race_year={folder}")
+
+
 def read_master(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The snapshot with its declared types and the master column order."""
     return spark.read.schema(schema).parquet(path).select(*MASTER_COLUMNS)
@@ -95,9 +102,9 @@ def start_snapshot(spark: SparkSession, tables: dict[str, DataFrame], snapshot_p
                    state_path: str) -> DataFrame:
     """Build the master snapshot in full and record the state later refreshes start from."""
     master = master_table(tables)
-    replace_partitions(master.repartitionByRange("race_year", "raceId"), snapshot_path, "race_year")
+    write_master(master, snapshot_path)
     _write_state(tables, state_path)
-    return read_partitions(spark, snapshot_path, master.schema, "race_year")
+    return read_master(spark, snapshot_path, master.schema)
 
 
 def refresh_master(spark: SparkSession, tables: dict[str, DataFrame], snapshot_path: str,
@@ -107,13 +114,13 @@ def refresh_master(spark: SparkSession, tables: dict[str, DataFrame], snapshot_p
     A race is affected when its results or its calendar row changed, when a lap or stop was delivered after
     the recorded watermark, or when the rank of its date shifted.  The years that affected races are in now, and
     those they were in before, are built anew from the rows of their races alone; a year that is left without
-    rows goes.  So the snapshot always equals a full rebuild.  The state is written after the snapshot, so a
+    races becomes empty.  So the snapshot always equals a full rebuild.  The state is written after the snapshot, so a
     rerun after a stop builds the same years again.  Without a snapshot or state everything is built.
     """
-    if not (current_version(spark, snapshot_path) and exists(spark, f"{state_path}/watermarks/_SUCCESS")):
+    if not all(exists(spark, f"{path}/_SUCCESS") for path in (snapshot_path, f"{state_path}/watermarks")):
         return start_snapshot(spark, tables, snapshot_path, state_path)
     schema = master_table(tables).schema
-    old = read_partitions(spark, snapshot_path, schema, "race_year")
+    old = read_master(spark, snapshot_path, schema)
     marks = spark.read.parquet(f"{state_path}/watermarks")
     known, found = spark.read.parquet(f"{state_path}/fingerprints"), race_fingerprints(tables)
     differs = ~F.lit(True)
@@ -140,9 +147,10 @@ def refresh_master(spark: SparkSession, tables: dict[str, DataFrame], snapshot_p
         within = F.col("race_year").isin([y for y in years if y is not None])
         within = within | F.col("race_year").isNull() if None in years else within
         entered = tables["results"].select("raceId").distinct().join(calendar, "raceId", "left").where(within)
-        entered = cut_lineage(entered.select("raceId"))
-        part = {name: tables[name].join(entered, "raceId", "left_semi") for name in ("results", "lap_times", "pit_stops")}
+        entered = cut_lineage(entered.select("raceId", "race_year"))
+        entered_years = entered.select("race_year").distinct()
+        part = {name: tables[name].join(entered.select("raceId"), "raceId", "left_semi") for name in ("results", "lap_times", "pit_stops")}
         rebuilt = master_table({**tables, **part}, ranks)
-        replace_partitions(rebuilt.repartitionByRange("race_year", "raceId"), snapshot_path, "race_year", years)
+        replace_years(rebuilt, snapshot_path, years - {row.race_year for row in entered_years.collect()})
     _write_state(tables, state_path)
-    return read_partitions(spark, snapshot_path, schema, "race_year")
+    return read_master(spark, snapshot_path, schema)

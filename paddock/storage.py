@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -98,20 +99,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def reuse_or_write(df: DataFrame, path: str, partition_by: list[str] | None = None,
+def reuse_or_write(spark: SparkSession, build: Callable[[], DataFrame], path: str, partition_by: str | None = None,
                    cluster_by: list[str] | None = None) -> DataFrame:
-    """The table at `path` if a completed write is there, else write `df` there first.
+    """The table at `path` if a completed write is there, else write what `build` returns there first.
 
-    Meant for paths named by an input signature, whose content is fixed once written.
-    `cluster_by` range-partitions and sorts the rows first, so filters on those
-    columns skip whole files and row groups through their min/max statistics.
+    Meant for paths named by an input signature, whose content is fixed once written.  `partition_by` names a column of
+    whole numbers.  `cluster_by` range-partitions and sorts the rows first, so filters on those columns skip whole
+    files and row groups through their min/max statistics.
     """
-    spark = df.sparkSession
     if not exists(spark, f"{path}/_SUCCESS"):
+        df = build()
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = spark.read.parquet(path)
+    return stored.withColumn(partition_by, stored[partition_by].cast("int")) if partition_by else stored

@@ -1,33 +1,29 @@
 """Streaming ingestion of the lap-time and pit-stop feeds.
 
-A feed is read with Structured Streaming's file source, and every micro-batch is folded into a
-*current-rows table*: one row per key, the row with the latest `loaded_at`.  The table is partitioned into
-hash buckets of `raceId`.  A batch reads the buckets that it touches and writes them anew beside the old ones,
-which stay in use until the new ones are complete (see `paddock.partitions`).
-
-The merge is idempotent (taking the latest row twice changes nothing), so a micro-batch replayed after a
-restart leaves the table as it was; together with the query checkpoint this gives exactly-once results.  Rows
-that arrive years late are merged like any other row: there is no watermark that would drop them.
-
-Derived tables (fastest laps, pit-stop summaries, a head-to-head) are recomputed in the same batch for the touched
-buckets only, so a correction that slows a former fastest lap removes its row.
+A feed is read with Structured Streaming's file source.  Every micro-batch is written as it came to a folder of its own in
+a Parquet table partitioned by `batch_id`, and reading takes the latest row of each key.  A batch that is replayed after
+a stop replaces only its own folder, so nothing is lost or doubled wherever the stop fell, and rows that arrive
+years late count like any other row.
+
+Derived tables (fastest laps, pit-stop summaries) work alike: a batch writes the new rows of the races that it
+touched, and reading takes the rows of the last batch that touched a race.  Within a batch, rows are partitioned into
+buckets of races, so that the history of a few races is found without reading that of all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from paddock.operators.dedupe import latest_rows
-from paddock.partitions import partition_rows, read_partitions, replace_partitions
+from paddock.storage import exists
 
-#: Rows that a bucket is meant to hold.  A table that outgrows four times that is dealt into four times as many buckets.
-BUCKET_ROWS = 2_000_000
-BUCKET = StructField("bucket", IntegerType())
+#: Buckets of races in each batch.
+BUCKETS = 64
+_PLACE = [StructField("batch_id", LongType()), StructField("bucket", IntegerType())]
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -43,44 +39,36 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, schema: StructType,
     return reader.parquet(feed_path(data_dir, name))
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """Adds the bucket of each race.  Bucket numbers start at `buckets`, so they also tell how many there are."""
-    return df.withColumn("bucket", (F.pmod(F.xxhash64("raceId"), F.lit(buckets)) + buckets).cast("int"))
-
-
-def read_current(spark: SparkSession, path: str, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
-    """The current-rows table at `path`, or some buckets of it; empty before the first batch."""
-    stored = StructType([*schema.fields, BUCKET])
-    return read_partitions(spark, path, stored, "bucket", buckets).select(*schema.fieldNames())
-
-
-@dataclass
-class Merged:
-    """The current rows of the buckets that a batch touched, with their `bucket`, and which buckets it replaces."""
-
-    rows: DataFrame
-    replaced: set[int] | None
-
-
-def upsert_latest(batch: DataFrame, path: str, keys: list[str], schema: StructType,
-                  order_col: str = "loaded_at", bucket_rows: int = BUCKET_ROWS) -> Merged:
-    """Merge a batch into the current-rows table at `path`."""
-    spark = batch.sparkSession
-    stored = partition_rows(spark, path)
-    total = sum(stored.values()) if stored else batch.count()
-    # Buckets n to 2n - 1 are in use, so the smallest power of two above any of them is at most 2n.
-    buckets = 1 << (max(stored).bit_length() - 1) if stored else 1
-    grown = buckets
-    while total > 4 * bucket_rows * grown:
-        grown *= 4
-    incoming = with_bucket(batch, grown)
-    touched = {row.bucket for row in incoming.select("bucket").distinct().collect()}
-    replaced = touched if grown == buckets else None
-    before = with_bucket(read_current(spark, path, schema, replaced), grown)
-    values = [c for c in schema.fieldNames() if c not in keys and c != order_col]
-    merged = latest_rows(before.unionByName(incoming), keys + ["bucket"], order_col, values)
-    replace_partitions(merged.select(*schema.fieldNames(), "bucket").repartition("bucket"), path, "bucket", replaced)
-    return Merged(with_bucket(read_current(spark, path, schema, replaced), grown), replaced)
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Writes the rows of a batch, in place of those that an earlier attempt at it may have left."""
+    bucketed = df.withColumn("bucket", F.pmod(F.xxhash64("raceId"), F.lit(BUCKETS)).cast("int"))
+    # Ranges split a large bucket over several tasks, and give a task few buckets to write.
+    (bucketed.repartitionByRange("bucket", "raceId").write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{path}/batch_id={batch_id}"))
+
+
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    stored = StructType([*schema.fields, *_PLACE])
+    return spark.read.schema(stored).parquet(path) if exists(spark, path) else spark.createDataFrame([], stored)
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: StructType,
+                 touched_by: int | None = None) -> DataFrame:
+    """The latest row of each key of a feed; with `touched_by`, only for the races of that batch."""
+    rows = _read_batches(spark, path, schema)
+    if touched_by is not None:
+        races = rows.where(F.col("batch_id") == touched_by).select("bucket", "raceId").distinct()
+        buckets = [row.bucket for row in races.select("bucket").distinct().collect()]
+        rows = rows.where(F.col("bucket").isin(buckets)).join(races.select("raceId"), "raceId", "left_semi")
+    values = [c for c in schema.fieldNames() if c not in keys and c != "loaded_at"]
+    return latest_rows(rows, keys, "loaded_at", values).select(*schema.fieldNames())
+
+
+def read_derived(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A derived table: for each race, the rows of the last batch that touched it."""
+    last = F.max("batch_id").over(Window.partitionBy("raceId"))
+    rows = _read_batches(spark, path, schema).withColumn("last", last)
+    return rows.where(F.col("batch_id") == F.col("last")).select(*schema.fieldNames())
 
 
 def run_feed(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -1,5 +1,7 @@
 import pytest
+from helpers import sf_dir
 
+from paddock import jobs
 from paddock.plans import evaluation as E
 from paddock.plans.race_analysis import pit_stop_effect
 
@@ -113,3 +115,26 @@ def test_pit_stop_effect_of_made_up_laps(spark):
     found = {(r.driverId, r.stop): tuple(r)[4:] for r in pit_stop_effect(laps, stops).collect()}
     assert found == {(7, 1): (100, 110, 90.0, 30.0), (7, 2): (90, None, 90.0, None), (8, 1): (None, 95, 95.0, None),
                      (9, 1): (None, None, None, None), (7, 3): (None, None, 90.0, None)}
+
+
+def test_a_single_race_is_evaluated_like_in_the_backtest(spark):
+    data_dir = sf_dir("sf0.001")
+    backtested = jobs.backtest(spark, data_dir).orderBy("test_race").collect()
+    master = jobs.master(spark, data_dir)
+    for row in backtested[::7]:
+        single = E.single_race_evaluation(master, row.test_race)
+        got = single.first()
+        assert (got.raceId, got.accuracy, got.no_info, got.sensitivity) == (row.test_race, row.accuracy, row.no_info, row.sensi)
+    # Careers are cut to the entrants of the race before anything is summed over them.
+    plan = single._jdf.queryExecution().optimizedPlan().toString()
+    careers = plan[plan.index("Window"):]
+    assert careers.count("Join LeftSemi") >= careers.count("percentile(")
+
+
+def test_model_evaluation_compares_all_backtested_races(spark):
+    compared = jobs.podium_model_evaluation(spark, sf_dir("sf0.01")).collect()
+    for method in ("model", "grid"):
+        rows = [row for row in compared if row.method == method]
+        assert rows and abs(sum(row.share for row in rows) - 1) < 1e-9 and all(row.races > 0 for row in rows)
+    baseline = jobs.grid_baseline(spark, sf_dir("sf0.01")).collect()
+    assert sorted((r.sensi, r.races) for r in compared if r.method == "grid") == sorted((r.grid_acc, r.races) for r in baseline)

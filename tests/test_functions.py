@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.functions import columns as C
+from paddock.plans.dashboard import race_laps
 
 
 def one_column(spark, values, dtype):
@@ -123,3 +124,15 @@ def test_full_clock_reads_hours_and_rejects_other_text(spark):
     given = {"1:27.452": 87452, "1:02:03.004": 3723004, "27.452": None, "1:27": None, "x1:27.452": None, None: None}
     df = spark.createDataFrame([(c,) for c in given], "c string")
     assert {r.c: r.ms for r in df.select("c", full_clock_millis("c").alias("ms")).collect()} == given
+
+
+def test_dates_given_as_text_never_fail(spark):
+    got = evaluate(spark, ["1961-04-12", "1961-4-2", "12/04/1961", "1961-02-30", "soon", "", None], "string", C.parse_ymd)
+    assert got == [dt.date(1961, 4, 12), dt.date(1961, 4, 2), None, None, None, None, None]
+    laps = spark.sql("select 'Monza' race_location, date'1999-09-12' race_date")
+    assert [race_laps(laps, "Monza", day).count() for day in (dt.date(1999, 9, 12), "1999-09-12", "12 Sept")] == [1, 1, 0]
+
+
+def test_time_of_day(spark):
+    got = evaluate(spark, ["00:00:01", "23:59:59", "24:00:00", "1:02:03", "12:60:00", None], "string", C.clock_of_day_millis)
+    assert got == [1000, 86_399_000, None, None, None, None]

@@ -47,15 +47,35 @@ def test_refresh_rewrites_only_changed_years(spark, scratch_dir):
     # The earlier state lacks the latest season's results; the feeds are unchanged.
     earlier = dict(tables, results=tables["results"].join(held, "raceId", "left_anti"))
     snapshot, state = os.path.join(scratch_dir, "snapshot"), os.path.join(scratch_dir, "state")
+    def files():
+        return {(folder, name) for folder, _, names in os.walk(snapshot) for name in names if name.endswith(".parquet")}
+
     snapshots.start_snapshot(spark, earlier, snapshot, state)
+    before = files()
     refreshed = snapshots.refresh_master(spark, tables, snapshot, state)
     assert rows_of(refreshed) == rows_of(master_table(tables))
-    written = {f for f in os.listdir(os.path.join(snapshot, "data", "version=2")) if f.startswith("race_year")}
-    assert f"race_year={latest}" in written
-    assert len(written) < len(os.listdir(os.path.join(snapshot, "data", "version=1")))
+    replaced = {os.path.basename(folder) for folder, _ in files() - before}
+    assert f"race_year={latest}" in replaced and len(replaced) < len({folder for folder, _ in before})
     # A second refresh with nothing new writes no year.
+    before = files()
     snapshots.refresh_master(spark, tables, snapshot, state)
-    assert len(os.listdir(os.path.join(snapshot, "data"))) == 2
+    assert files() == before
+
+
+def test_refresh_empties_a_year_that_lost_its_races(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from paddock.plans import snapshots
+    from paddock.plans.master import master_table
+
+    tables = read_archive(spark, sf_dir("sf0.001"))
+    snapshot, state = os.path.join(scratch_dir, "snapshot"), os.path.join(scratch_dir, "state")
+    snapshots.start_snapshot(spark, tables, snapshot, state)
+    year = tables["races"].join(tables["results"], "raceId").agg(F.min("year")).first()[0]
+    gone = tables["races"].where(F.col("year") == year).select("raceId")
+    later = dict(tables, results=tables["results"].join(gone, "raceId", "left_anti"))
+    refreshed = snapshots.refresh_master(spark, later, snapshot, state)
+    assert rows_of(refreshed) == rows_of(master_table(later)) and refreshed.where(F.col("race_year") == year).isEmpty()
 
 
 def test_refresh_takes_in_a_calendar_row_that_comes_after_its_results(spark, scratch_dir):

@@ -2,6 +2,9 @@
 
 import datetime as dt
 import os
+import re
+
+import pytest
 
 from paddock.operators.dedupe import latest_rows
 from paddock.sources.schemas import LAP_TIMES, PIT_STOPS
@@ -108,31 +111,50 @@ def test_live_head_to_head_recomputes_later_totals(spark, scratch_dir):
     assert (got[1].lap_diff, got[2].lap_diff, got[2].d1_total, got[2].total_diff) == (-2.0, -13.0, 189.0, -15.0)
 
 
-def test_a_stop_at_any_point_loses_nothing(spark, scratch_dir):
+@pytest.mark.parametrize("failing", ["laps", "fastest"])
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stop_at_any_step_doubles_nothing(spark, scratch_dir, monkeypatch, failing, after):
+    folder = feed_folder(scratch_dir, "lap_times")
+    archive = os.path.dirname(folder)
+    out = os.path.join(scratch_dir, "out")
+    many = [lap(race, driver, 1, 90_000 + driver, T(2011, 1, 1)) for race in range(100, 180) for driver in (1, 2)]
+    move_parts(spark, folder, [FIRST + many], LAP_TIMES, 0)
+    live.live_fastest_lap_stream(spark, archive, out)
+    move_parts(spark, folder, [SECOND + THIRD + many], LAP_TIMES, 1)
+    write = live.write_batch
+
+    def stops(df, path, batch_id):
+        if after or not path.endswith(failing):
+            write(df, path, batch_id)
+        if path.endswith(failing):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(live, "write_batch", stops)
+    with pytest.raises(Exception, match="stopped"):
+        live.live_fastest_lap_stream(spark, archive, out)
+    monkeypatch.setattr(live, "write_batch", write)
+    got = sorted(map(tuple, live.live_fastest_lap_stream(spark, archive, out).collect()))
+    assert got == [(10, 2, 2, 86_000), (11, 3, 1, 70_000), (11, 4, 1, 70_000)] + [(r, 1, 1, 90_001) for r in range(100, 180)]
+
+
+def test_a_table_without_rows_yet(spark, scratch_dir):
     folder = feed_folder(scratch_dir, "lap_times")
     archive = os.path.dirname(folder)
     out = os.path.join(scratch_dir, "out")
-    # What a stop during the first write leaves behind: data without a list of partitions.
-    os.makedirs(os.path.join(out, "laps", "data", "version=1", "bucket=1", "_temporary"))
     move_parts(spark, folder, [SECOND[1:]], LAP_TIMES, 0)
     assert live.live_head_to_head_stream(spark, archive, out, 10, 1, 2).count() == 0  # none of the race's laps yet
     move_parts(spark, folder, [FIRST], LAP_TIMES, 1)
     assert live.live_head_to_head_stream(spark, archive, out, 10, 1, 2).count() == 2
 
 
-def test_only_touched_buckets_are_read_and_tables_can_grow(spark, scratch_dir):
-    from paddock.partitions import partition_rows
-    from paddock.streaming.feeds import read_current, upsert_latest
+def test_a_batch_reads_the_history_of_its_own_races_only(spark, scratch_dir):
+    from paddock.streaming.feeds import read_current, write_batch
 
     path = os.path.join(scratch_dir, "laps")
-    keys = ["raceId", "driverId", "lap"]
     many = spark.createDataFrame([lap(race, 1, 1, 90_000, T(2011, 1, 1)) for race in range(200)], LAP_TIMES)
-    upsert_latest(many, path, keys, LAP_TIMES, bucket_rows=10)
-    buckets = partition_rows(spark, path)
-    assert len(buckets) > 4 and sum(buckets.values()) == 200
-    merged = upsert_latest(spark.createDataFrame(FIRST[:1], LAP_TIMES), path, keys, LAP_TIMES, bucket_rows=10)
-    assert len(merged.replaced) == 1
-    assert len(merged.rows.inputFiles()) < len(read_current(spark, path, LAP_TIMES).inputFiles()) / 4
-    upsert_latest(many.withColumn("driverId", many.driverId + 1), path, keys, LAP_TIMES, bucket_rows=2)
-    upsert_latest(many, path, keys, LAP_TIMES, bucket_rows=2)
-    assert read_current(spark, path, LAP_TIMES).count() == 400 and len(partition_rows(spark, path)) > len(buckets)
+    write_batch(many, path, 0)
+    write_batch(spark.createDataFrame(FIRST[:1], LAP_TIMES), path, 1)
+    touched = read_current(spark, path, live.LAP_KEYS, LAP_TIMES, touched_by=1)
+    assert {row.raceId for row in touched.collect()} == {10}
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#", plan), plan
