@@ -8,8 +8,10 @@ The network has numbers of its own for common words only.  It tells the rarer on
 the chance of each word among those of its ending comes from counts of all words of the corpus.  These counts
 stay a table, which is joined with the words of the texts, so they may grow with the corpus.
 
-Every task trains the same starting network on its own documents, and the results are averaged, weighted by
-words.  So the model is drawn from the whole corpus, and no text leaves its task.
+The network starts from plain word frequencies and learns what the context adds to them, with every word hidden once.
+Documents are dealt into shards of like size by their hash.  In each of several rounds, every shard trains the network on
+its next part, and the results are averaged, weighted by words.  So the model depends on the texts alone and not on how
+the table is split, and it is drawn from the whole corpus.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +36,11 @@ GROUP = 32
 #: Words are numbered up to this; the last group stands for all rarer words, by their endings.
 VOCABULARY = GROUP * GROUP
 OFFSETS = (-2, -1, 1, 2)
-SIZE = 32
-#: One word in this many is hidden while training; all are while scoring.
-HIDE = 6
-RATE = 0.5
+SIZE = 16
+#: Words hidden at a time while training, and the length of a step.
+HIDDEN, RATE = 4096, 5.0
+#: Words that a shard is meant to hold, and the parts in which it is trained.
+SHARD_WORDS, ROUNDS = 2_000_000, 4
 #: Words whose scores are worked out at a time.
 CHUNK = 20_000
 #: Distinct words that a task counts before it passes them on, and rarer words of the texts that share a lookup.
@@ -45,12 +50,18 @@ COUNTED, LOOKED_UP = 500_000, 1_000_000
 class WordIds:
     """Numbers of words: the common ones have their own, others share those of the last group by their ending.
 
+    `common` says how often the corpus has each common word, the most frequent ones first.
     `totals` says how many words of the corpus have each of the endings, without the common ones.
     """
 
-    def __init__(self, common: list[bytes], totals: dict[int, int]):
-        self.own = {w: k for k, w in enumerate(common[:VOCABULARY - GROUP])}
+    def __init__(self, common: dict[bytes, int], totals: dict[int, int]):
+        self.own = {w: k for k, w in enumerate(common)}
         self.totals = np.array([totals.get(k, 0) for k in range(GROUP)], float)
+        n = np.concatenate([[common[w] for w in self.own], np.zeros(VOCABULARY - GROUP - len(self.own)), self.totals]) + 0.5
+        n = n.reshape(-1, GROUP)
+        #: Logarithms of the frequencies of the groups, and of the words within their groups.
+        self.of_groups = np.log(n.sum(1) / n.sum()).astype(np.float32)
+        self.in_groups = np.log(n / n.sum(1, keepdims=True)).astype(np.float32)
 
     def of(self, words: list[bytes]) -> np.ndarray:
         find, rest = self.own.get, VOCABULARY - GROUP
@@ -69,67 +80,76 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class MaskedModel:
-    """Tables of the network, each with rows of `SIZE` numbers."""
+    """Tables of the network, each with rows of `SIZE` numbers, and the word frequencies that it starts from."""
 
+    ids: WordIds
     context: np.ndarray  # for each offset and word, then one for text edges
     groups: np.ndarray
     words: np.ndarray
 
     @classmethod
-    def new(cls, seed: int = 1) -> MaskedModel:
-        rng = np.random.default_rng(seed)
-        rows = [len(OFFSETS) * (VOCABULARY + 1), GROUP, VOCABULARY]
-        return cls(*((rng.standard_normal((n, SIZE)) * 0.1).astype(np.float32) for n in rows))
+    def new(cls, ids: WordIds, seed: int = 1) -> MaskedModel:
+        context = np.random.default_rng(seed).standard_normal((len(OFFSETS) * (VOCABULARY + 1), SIZE)) * 0.1
+        return cls(ids, context.astype(np.float32), np.zeros((GROUP, SIZE), np.float32), np.zeros((VOCABULARY, SIZE), np.float32))
 
     def stacked(self) -> np.ndarray:
         return np.concatenate([self.context, self.groups, self.words])
 
     @classmethod
-    def unstacked(cls, rows: np.ndarray) -> MaskedModel:
+    def unstacked(cls, ids: WordIds, rows: np.ndarray) -> MaskedModel:
         ends = np.cumsum([len(OFFSETS) * (VOCABULARY + 1), GROUP])
-        return cls(*np.split(rows.astype(np.float32), ends))
+        return cls(ids, *(part.copy() for part in np.split(rows.astype(np.float32), ends)))
 
     def _hidden(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         padded = np.concatenate([[VOCABULARY] * 2, ids, [VOCABULARY] * 2])
         rows = np.stack([padded[at + 2 + o] + k * (VOCABULARY + 1) for k, o in enumerate(OFFSETS)], 1)
         return np.tanh(self.context[rows].sum(1)), rows
 
+    def _by_group(self, hidden: np.ndarray, group: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """For words in the order of their groups: each group, where its words are, and the chances within the group."""
+        ends = np.searchsorted(group, np.arange(GROUP + 1))
+        for g in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[g], ends[g + 1])
+            yield g, own, _softmax(hidden[own] @ self.words[g * GROUP:(g + 1) * GROUP].T + self.ids.in_groups[g])
+
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Of each word, given those on both sides.  `VOCABULARY` marks a text edge, which is not scored."""
         found = np.zeros(len(ids))
         scored = np.flatnonzero(ids < VOCABULARY)
         for start in range(0, len(scored), CHUNK):
-            at = scored[start:start + CHUNK]
+            at = _in_order(ids, scored[start:start + CHUNK])
             hidden, group = self._hidden(ids, at)[0], ids[at] // GROUP
-            found[at] = np.log(_softmax(hidden @ self.groups.T)[np.arange(len(at)), group] + 1e-12)
-            for g in np.unique(group):
-                own = np.flatnonzero(group == g)
-                chance = _softmax(hidden[own] @ self.words[g * GROUP:(g + 1) * GROUP].T)
-                found[at[own]] += np.log(chance[np.arange(len(own)), ids[at[own]] % GROUP] + 1e-12)
+            chance = _softmax(hidden @ self.groups.T + self.ids.of_groups)[np.arange(len(at)), group]
+            for _, own, chances in self._by_group(hidden, group):
+                chance[own] *= chances[np.arange(len(chances)), ids[at[own]] % GROUP]
+            found[at] = np.log(chance + 1e-30)
         return found
 
-    def learn(self, ids: np.ndarray, at: np.ndarray, rate: float = RATE) -> None:
+    def learn(self, ids: np.ndarray, at: np.ndarray) -> None:
         """One step of gradient descent on the hidden words at `at`."""
+        at = _in_order(ids, at)
         hidden, rows = self._hidden(ids, at)
-        group, scale = ids[at] // GROUP, rate / np.sqrt(len(at))
-        error = _softmax(hidden @ self.groups.T)
+        group = ids[at] // GROUP
+        error = _softmax(hidden @ self.groups.T + self.ids.of_groups)
         error[np.arange(len(at)), group] -= 1
         down = error @ self.groups
-        self.groups -= scale * (error.T @ hidden) / np.sqrt(len(at))
-        for g in np.unique(group):
-            own = np.flatnonzero(group == g)
+        self.groups -= RATE / len(at) * (error.T @ hidden)
+        for g, own, error in self._by_group(hidden, group):
             table = self.words[g * GROUP:(g + 1) * GROUP]
-            error = _softmax(hidden[own] @ table.T)
-            error[np.arange(len(own)), ids[at[own]] % GROUP] -= 1
+            error[np.arange(len(error)), ids[at[own]] % GROUP] -= 1
             down[own] += error @ table
-            table -= scale * (error.T @ hidden[own]) / np.sqrt(len(own))
+            table -= RATE / np.sqrt(len(error) * len(at)) * (error.T @ hidden[own])
         down *= 1 - hidden ** 2
-        order = np.argsort(rows, axis=None)
-        flat = rows.ravel()[order]
-        starts = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-        sums = np.add.reduceat(down[order // rows.shape[1]], starts)
-        counts = np.diff([*starts, len(flat)])[:, None]
-        self.context[flat[starts]] -= rate * sums / np.sqrt(counts * len(at)) / 4
+        rows = rows.astype(np.uint16).ravel()
+        order = np.argsort(rows, kind="stable")
+        found, starts, counts = np.unique(rows[order], return_index=True, return_counts=True)
+        sums = np.add.reduceat(down[order // len(OFFSETS)], starts)
+        self.context[found] -= RATE / 5 * sums / np.sqrt(counts * len(at))[:, None].astype(np.float32)
+
+
+def _in_order(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The places sorted by the numbers of their words, so that groups lie together."""
+    return at[np.argsort(ids[at].astype(np.uint16), kind="stable")]
 
 
 def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +181,8 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return cut_lineage(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")))
 
 
-def learn_masked_model(docs: DataFrame, text: str = "text") -> tuple[WordIds, MaskedModel, DataFrame]:
-    """The word numbers, the network and the word counts of a corpus, learned from all its texts.
+def learn_masked_model(docs: DataFrame, text: str = "text") -> tuple[MaskedModel, DataFrame]:
+    """The network and the word counts of a corpus, learned from all its texts.
 
     Only the common words, the totals of the endings and the averages of the networks reach the driver, all of a
     fixed size.  The counts of all rarer words stay a table.  Null and empty texts teach nothing; an empty corpus
@@ -174,38 +194,78 @@ def learn_masked_model(docs: DataFrame, text: str = "text") -> tuple[WordIds, Ma
         least, last = common[-1].n, F.lit(bytes(common[-1].word))
         counts = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last)))
     totals = {row.ending: row.n for row in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect()}
-    ids = WordIds([bytes(row.word) for row in common], totals)
+    ids = WordIds({bytes(row.word): row.n for row in common}, totals)
+    model = MaskedModel.new(ids)
+    shards = max(1, round((sum(row.n for row in common) + sum(totals.values())) / SHARD_WORDS))
+    numbered = _number_words(docs, text, ids, shards) if common else None
+    for part in range(ROUNDS if common else 0):
+        model = _train(numbered.where(F.col("part") == part), model)
+    return model, counts
+
+
+def _number_words(docs: DataFrame, text: str, ids: WordIds, shards: int) -> DataFrame:
+    """(shard, part, place, words): the numbers of the words of each text, as bytes, dealt into shards in a fixed order."""
     sent = docs.sparkSession.sparkContext.broadcast(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, total = MaskedModel.new(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE // 8):
-                part = batch.column(0).slice(start, ROWS_AT_ONCE // 8).to_pylist()
-                line = _joined([sent.value.of(plain_words(t)) for t in part if t])[0]
-                for first in range(HIDE):
-                    if first == total % HIDE:  # another place in each part
-                        hidden = np.arange(first, len(line), HIDE)
-                        hidden = hidden[line[hidden] < VOCABULARY]
-                        for at in range(0, len(hidden), 512):
-                            model.learn(line, hidden[at:at + 512])
-                total += len(line)
-        if total:
-            rows = model.stacked() * total
-            columns = [pa.array(np.arange(len(rows))), pa.array(np.full(len(rows), float(total)))]
-            columns += [pa.array(c.astype(np.float64)) for c in rows.T]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                words = [sent.value.of(plain_words(t)).astype(np.uint16).tobytes() for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(words, pa.binary())], names=["place", "words"])
+
+    # Copies of a text differ in other columns, which spreads them over shards.
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    placed = docs.select(F.xxhash64(*hashed).alias("place"), utf8(text)).mapInArrow(run, "place long, words binary")
+    dealt = placed.where(F.length("words") > 0).select(
+        F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+        F.pmod(F.shiftright("place", 32), F.lit(ROUNDS)).cast("int").alias("part"), "place", "words")
+    return cut_lineage(dealt.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "place"))
 
+
+def _train(numbered: DataFrame, model: MaskedModel) -> MaskedModel:
+    """The average of the networks that the shards make of `model`, each from its own texts."""
+    sent = numbered.sparkSession.sparkContext.broadcast(model)
     names = ["row", "n", *[f"v{k}" for k in range(SIZE)]]
-    schema = "row long, n double, " + ", ".join(f"{c} double" for c in names[2:])
-    trained = docs.select(utf8(text)).mapInArrow(run, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _shards(batches):
+            own, waiting, total = MaskedModel.unstacked(sent.value.ids, sent.value.stacked()), [], 0
+            held = 0
+            for words in texts:
+                waiting.append(words)
+                total += len(words)
+                held += len(words)
+                if held >= HIDDEN:
+                    _learn_all(own, waiting)
+                    waiting, held = [], 0
+            _learn_all(own, waiting)
+            rows = own.stacked().astype(np.float64) * total
+            columns = [pa.array(np.arange(len(rows))), pa.array(np.full(len(rows), float(total))), *map(pa.array, rows.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    trained = numbered.select("shard", "words").mapInArrow(run, "row long, n double, " + ", ".join(f"{c} double" for c in names[2:]))
     means = trained.groupBy("row").agg(*[(F.sum(c) / F.sum("n")).alias(c) for c in names[2:]]).toPandas()
-    if means.empty:
-        return ids, MaskedModel.new(), counts
-    return ids, MaskedModel.unstacked(means.sort_values("row")[names[2:]].to_numpy()), counts
+    return model if means.empty else MaskedModel.unstacked(model.ids, means.sort_values("row")[names[2:]].to_numpy())
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:
+    """The texts of one shard after the other, as they come in a task."""
+    rows = ((shard, words) for batch in batches for shard, words in zip(
+        batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+    for _, texts in groupby(rows, key=itemgetter(0)):
+        yield (np.frombuffer(words, np.uint16).astype(np.int64) for _, words in texts)
+
+
+def _learn_all(model: MaskedModel, texts: list[np.ndarray]) -> None:
+    """Hides every word of the texts once."""
+    line = _joined(texts)[0]
+    places = np.flatnonzero(line < VOCABULARY)
+    for start in range(0, len(places), HIDDEN):
+        model.learn(line, places[start:start + HIDDEN])
 
 
-def score_text(docs: DataFrame, ids: WordIds, model: MaskedModel, counts: DataFrame, keep: list[str],
+def score_text(docs: DataFrame, model: MaskedModel, counts: DataFrame, keep: list[str],
                text: str = "text") -> DataFrame:
     """`keep` columns of every document with `n_words`, `log_likelihood` and its mean over the words.
 
@@ -214,7 +274,7 @@ def score_text(docs: DataFrame, ids: WordIds, model: MaskedModel, counts: DataFr
 
     Stretches of documents look their rarer words up together, each distinct word once.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((ids, model))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
     kept = T.StructType([docs.schema[c] for c in keep])
     row = T.StructType([T.StructField("kept", kept), T.StructField("n_words", T.LongType()),
                         T.StructField("known", T.DoubleType()), T.StructField("places", T.ArrayType(T.IntegerType()))])
@@ -222,7 +282,7 @@ def score_text(docs: DataFrame, ids: WordIds, model: MaskedModel, counts: DataFr
     kind = to_arrow_type(schema["docs"].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, known = sent.value
+        known, numbers = sent.value, sent.value.ids
         rest, chances = VOCABULARY - GROUP, np.log(numbers.totals + 1)
         places: dict[bytes, int] = {}
         rows: list[dict] = []

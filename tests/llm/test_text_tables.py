@@ -3,8 +3,13 @@
 import math
 import random
 import re
+from collections import Counter
 
+import numpy as np
 from corpus_pipeline import without_copies
+from helpers import sf_dir
+
+from paddock.llm import masked_lm
 from paddock.llm.html_text import blocks_of, extract_text, learn_blocks, vectors
 from paddock.llm.jaccard import keep_one_of_each, key_plan, link_similar
 from paddock.llm.language import identify_language, keep_known_languages, learn_languages
@@ -13,6 +18,7 @@ from paddock.llm.masked_lm import learn_masked_model, score_text
 from paddock.llm.pii import entities, replace_personal_data
 from paddock.llm.quality import assess_quality, language_references
 from paddock.llm.secrets import find_secrets, mask_secrets
+from paddock.llm.words import plain_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -183,6 +189,39 @@ def test_likelihood_is_higher_for_word_order_of_the_corpus(spark):
     assert rows[300].log_likelihood < rows[0].log_likelihood <= 0
 
 
+def test_scores_do_not_depend_on_the_split_and_beat_word_frequencies(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "SHARD_WORDS", 100_000)  # several shards
+    docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    found = []
+    for parts in (2, 31):
+        split = docs.repartition(parts)
+        rows = score_text(split, *learn_masked_model(split), ["doc_id"]).collect()
+        found.append({r.doc_id: r.mean_log_likelihood for r in rows if r.n_words})
+    assert max(abs(found[0][k] - found[1][k]) for k in found[0]) < 0.001
+    counts = Counter(w for r in docs.collect() for w in plain_words((r.text or "").encode()))
+    total = sum(counts.values())
+    frequencies = sum(n * math.log(n / total) for n in counts.values()) / total
+    assert sum(r.log_likelihood for r in rows) / total > frequencies + 0.03
+
+
+def test_word_chances_match_a_plain_sum_over_all_words():
+    rng = np.random.default_rng(6)
+    ids = masked_lm.WordIds({b"w%d" % k: 2000 - k for k in range(992)}, {3: 70, 9: 5})
+    model = masked_lm.MaskedModel.new(ids)
+    model.groups, model.words = rng.normal(size=model.groups.shape), rng.normal(size=model.words.shape)
+    text = ids.of([b"w5", b"w900", b"unknown", b"w31", b"w32", b"w5"])
+    got = model.log_probabilities(text)
+    edge, n = masked_lm.VOCABULARY, masked_lm.VOCABULARY + 1
+    padded = [edge, edge, *text, edge, edge]
+    for at, word in enumerate(text):
+        context = (padded[at], padded[at + 1], padded[at + 3], padded[at + 4])
+        hidden = np.tanh(sum(model.context[k * n + c] for k, c in enumerate(context)))
+        groups = np.exp(model.groups @ hidden + ids.of_groups)
+        within = np.exp((model.words @ hidden).reshape(-1, masked_lm.GROUP) + ids.in_groups)
+        chances = (groups / groups.sum())[:, None] * within / within.sum(axis=1, keepdims=True)
+        assert math.isclose(chances.sum(), 1, rel_tol=1e-6) and math.isclose(got[at], math.log(chances.ravel()[word]), rel_tol=1e-5)
+
+
 def test_rare_words_are_scored_as_themselves(spark):
     common = " ".join(f"c{k:03}" for k in range(1000))
     texts = [common] * 3 + ["c001 c002 rarely c003 c004"] * 2 + ["c001 c002 qqqqqy c003 c004", "c001 c002 unsaid c003 c004"]
