@@ -74,8 +74,9 @@ def _ending(word: bytes) -> int:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
+    """Shares of exp(x) in each row.  The logarithms of frequencies in x keep it far from the bound."""
+    x = np.exp(np.minimum(x, 80))
+    return x / (x @ np.ones((x.shape[1], 1), x.dtype))  # a product sums short rows fastest
 
 
 @dataclass
@@ -102,8 +103,8 @@ class MaskedModel:
 
     def _hidden(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         padded = np.concatenate([[VOCABULARY] * 2, ids, [VOCABULARY] * 2])
-        rows = np.stack([padded[at + 2 + o] + k * (VOCABULARY + 1) for k, o in enumerate(OFFSETS)], 1)
-        return np.tanh(self.context[rows].sum(1)), rows
+        rows = [padded[at + 2 + o] + k * (VOCABULARY + 1) for k, o in enumerate(OFFSETS)]
+        return np.tanh(sum(self.context.take(row, axis=0) for row in rows)), np.concatenate(rows)
 
     def _by_group(self, hidden: np.ndarray, group: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
         """For words in the order of their groups: each group, where its words are, and the chances within the group."""
@@ -140,10 +141,10 @@ class MaskedModel:
             down[own] += error @ table
             table -= RATE / np.sqrt(len(error) * len(at)) * (error.T @ hidden[own])
         down *= 1 - hidden ** 2
-        rows = rows.astype(np.uint16).ravel()
+        rows = rows.astype(np.uint16)
         order = np.argsort(rows, kind="stable")
         found, starts, counts = np.unique(rows[order], return_index=True, return_counts=True)
-        sums = np.add.reduceat(down[order // len(OFFSETS)], starts)
+        sums = np.add.reduceat(down.take(order % len(at), axis=0), starts)
         self.context[found] -= RATE / 5 * sums / np.sqrt(counts * len(at))[:, None].astype(np.float32)
 
 
