@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.words import map_text, plain_words, replace_spans, with_text
+from paddock.llm.words import map_text, plain_words, put_back, replace_spans, set_aside, with_text
 from paddock.storage import cut_lineage
 
 WINDOW = 10
@@ -208,11 +208,11 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, longest: int =
     up more than `coverage` of it, since little of its own would remain.  Rows with null or empty texts stay
     as they are.
     """
-    found = find_benchmark_passages(docs, items)
+    found = find_benchmark_passages(set_aside(docs, "text"), items)
     kept = found.where(hit_words() <= coverage * F.col("n_words"))
     spans = F.filter("hit_spans", lambda s: s["end_word"] - s["first_word"] >= longest)
     cut = with_text(kept, replace_spans(F.col("text"), spans, lambda _: F.lit(None).cast("string")))
-    return cut.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return put_back(cut, docs.columns)
 
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")

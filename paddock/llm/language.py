@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from paddock.llm.words import map_text
+from paddock.llm.words import map_text, put_back, set_aside
 
 UNKNOWN = "und"
 #: Longest character runs; words are padded with a space on either side, so their ends count too.
@@ -182,6 +182,7 @@ def keep_known_languages(docs: DataFrame, language: str = "lang", least_score: f
     model = learn_languages(docs, language)
     if not model.languages:
         return docs
-    found = identify_language(docs, model, docs.columns)
+    packed = set_aside(docs, "text", language)
+    found = identify_language(packed, model, packed.columns)
     kept = found.where((F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= least_score) | F.lit(len(model.languages) == 1)))
-    return kept.withColumn(language, F.coalesce(language, "lang_pred")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return put_back(kept.withColumn(language, F.coalesce(language, "lang_pred")), docs.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.words import map_text, replace_spans, with_text
+from paddock.llm.words import map_text, put_back, replace_spans, set_aside, with_text
 from paddock.storage import cut_lineage
 
 #: Owners from which on a value counts as a widely copied example.
@@ -113,6 +113,7 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", ma
 
     Only documents with candidates are shuffled.  `n_chars` is counted anew where a text changes.
     """
+    columns, docs = docs.columns, set_aside(docs, key, owner, "text")
     row = F.xxhash64(F.col(key), F.col("text"))
     found = find_secrets(docs.withColumn("row", row).select(key, owner, "text", "row"), ["row"], key, owner)
     live = found.select("row", F.filter("secrets", lambda s: s["live"]).alias("live")).where(F.size("live") > 0)
@@ -120,7 +121,7 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", ma
     marked = docs.withColumn("__row", row).join(live.withColumnRenamed("row", "__row"), "__row", "left")
     spans_ = F.coalesce("live", F.array().cast(live.schema["live"].dataType))
     changed = with_text(marked, replace_spans(F.col("text"), spans_, lambda s: F.when(s.isNotNull(), F.lit(mask))))
-    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return put_back(changed, columns)
 
 
 def _merged(found: Column) -> Column:

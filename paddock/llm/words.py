@@ -58,6 +58,19 @@ def map_text(df: DataFrame, rows: Callable[[], Callable[[list], Iterable[tuple]]
     return sent.mapInArrow(run, schema)
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """`docs` with only the columns `used` and `n_chars`; all others are in one column, where their names cannot clash."""
+    used = [c for c in docs.columns if c in (*used, "n_chars")]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*[F.col(f"`{c}`") for c in used], F.struct(*others, F.lit(0).alias("__")).alias("__others"))
+
+
+def put_back(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The original `columns` of a table whose unused ones were set aside."""
+    inside = set(df.schema["__others"].dataType.names)
+    return df.select(*[F.col(f"__others.`{c}`" if c in inside else f"`{c}`") for c in columns])
+
+
 def replace_spans(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
     """`text` with each span replaced by `by(span)`.
 

@@ -10,6 +10,7 @@ from corpus_pipeline import without_copies
 from helpers import sf_dir
 
 from paddock.llm import masked_lm
+from paddock.llm.decontamination import remove_benchmark_passages
 from paddock.llm.html_text import blocks_of, extract_text, learn_blocks, vectors
 from paddock.llm.jaccard import keep_one_of_each, key_plan, link_similar
 from paddock.llm.language import identify_language, keep_known_languages, learn_languages
@@ -255,3 +256,18 @@ def test_all_words_of_a_long_block_count():
     start = " ".join(f"w{k}" for k in range(200))
     one, other = vectors([(["p"], f"{start} {'river ' * 100}"), (["p"], f"{start} {'login ' * 100}")])
     assert (one != other).any()
+
+
+def test_stages_leave_columns_of_any_name_alone(spark):
+    words = "the river rose again in the night and they went down to look at the old bridge".split()
+    texts = [" ".join(words[k % 16:] + words[:k % 16] + [f"no{k}"] * 3) for k in range(12)] + ["token: q8Zr71LmPx0v ok the old bridge", None]
+    names = ["score", "lang_pred", "live", "n_words", "hit_items", "hit_spans", "row", "component"]
+    rows = [(k, t, "en", f"s{k}", len(t or ""), {"a": str(k)}, *[f"{c}{k}" for c in names]) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, extra map<string,string>, " + ", ".join(f"{c} string" for c in names))
+    items = spark.createDataFrame([(1, "an item that no text has")], "item_id int, text string")
+    given = {r.doc_id: r for r in docs.collect()}
+    for stage in (keep_known_languages, keep_one_of_each, lambda d: remove_benchmark_passages(d, items), mask_secrets):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert len(kept) >= 12 and all(r[5:] == given[r.doc_id][5:] for r in kept)
