@@ -2,16 +2,19 @@
 
 A page is cut into blocks of text, each with the tags (and their classes and ids) above it.  A bidirectional LSTM
 reads the blocks in order, as hashed vectors of tag paths and words, so each label draws on the whole page.
-It learns from layouts that are put together here from the texts of real pages, since those carry no labels.
+It learns from layouts that are put together here from the texts of real pages, since those carry no labels.  Names of
+classes are made up in a share of the layouts, so the place in the page has to tell what no known name does.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +38,9 @@ CLOSED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 1024, 128, 12
+INPUTS = PATH_SIZE + WORD_SIZE + 4
+#: Blocks that are labelled at a time, unless a single page has more.
+BLOCKS_AT_ONCE = 20_000
 #: A word repeated over and over counts as this share of its block.
 MOST_SHARE = 0.1
 #: Pages whose texts the training layouts are made of, at most, and how many layouts are made.
@@ -42,21 +48,39 @@ SAMPLE_PAGES, LAYOUTS = 200, 800
 TEXT = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
 
+class Block(NamedTuple):
+    """A block of text: the hashed names of the elements above it, each once, and the share of it that is in links."""
+
+    path: np.ndarray
+    text: str
+    linked: float
+
+
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page as (names of the elements above, text)."""
+    """Collects the blocks of a page.
+
+    Names above a block are counted while elements open and close, so deep pages take no more memory than flat ones.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, list[int]]] = []
+        self.tags: Counter[str] = Counter()
+        self.names = np.zeros(PATH_SIZE, np.int32)
+        self.path: np.ndarray | None = None  # of the last block, until an element opens or closes
         self.hidden = 0
         self.parts: list[str] = []
-        self.found: list[tuple[list[str], str]] = []
+        self.linked = 0
+        self.found: list[Block] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
+        whole = "".join(self.parts)
+        text = " ".join(whole.split())
         if text:
-            self.found.append(([name for _, names in self.open for name in names], text))
-        self.parts = []
+            if self.path is None:
+                self.path = np.flatnonzero(self.names).astype(np.uint16)
+            self.found.append(Block(self.path, text, self.linked / len(whole)))
+        self.parts, self.linked = [], 0
 
     def _end_head(self, at: int) -> None:
         if self.open[at][0] == "head":
@@ -64,7 +88,7 @@ class _Blocks(HTMLParser):
             self._close(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body":  # ends a head even if something in it was left open
+        if tag == "body" and self.tags["head"]:  # ends a head even if something in it was left open
             for k in reversed(range(len(self.open))):
                 self._end_head(k)
         elif self.open and tag not in IN_HEAD:
@@ -76,14 +100,25 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag not in VOID:
             marks = [word for key, value in attrs if key in ("class", "id", "role") for word in _MARK.findall(value or "")]
-            self.open.append((tag, (tag, *(mark.lower() for mark in marks))))
-            self.hidden += tag in HIDDEN
+            slots = _slots([tag, *(mark.lower() for mark in marks)], PATH_SIZE)
+            self.open.append((tag, slots))
+            self._count(tag, slots, 1)
+
+    def _count(self, tag: str, slots: list[int], by: int) -> None:
+        """Notes that an element opened or closed."""
+        self.tags[tag] += by
+        self.hidden += by * (tag in HIDDEN)
+        for slot in slots:
+            self.names[slot] += by
+        self.path = None
 
     def _close_implied(self, tag: str) -> None:
         """Ends what a new block element ends without an end tag."""
         ended = CLOSED_BY.get(tag, {"p"})
         for k in range(len(self.open) - 1, -1, -1):
             name = self.open[k][0]
+            if not any(self.tags[other] for other in ended):
+                break
             if name in ended:
                 self._close(k)
             elif name not in INLINE:
@@ -97,13 +132,12 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._close(k)
-                break
+        if self.tags[tag]:
+            self._close(next(k for k in reversed(range(len(self.open))) if self.open[k][0] == tag))
 
     def _close(self, at: int) -> None:
-        self.hidden -= sum(name in HIDDEN for name, _ in self.open[at:])
+        for tag, slots in self.open[at:]:
+            self._count(tag, slots, -1)
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -111,13 +145,14 @@ class _Blocks(HTMLParser):
             self._end_head(len(self.open) - 1)
         if not self.hidden:
             self.parts.append(data)
+            self.linked += len(data) if self.tags["a"] else 0
 
 
 _MARK = re.compile(r"[A-Za-z]+")
 
 
-def blocks_of(html: str) -> list[tuple[list[str], str]]:
-    """The blocks of a page in order: the elements above each one, outermost first, and its text."""
+def blocks_of(html: str) -> list[Block]:
+    """The blocks of a page in order."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -129,15 +164,15 @@ def _slots(names: Iterable[str], size: int) -> list[int]:
     return [crc32(name.encode()) % size for name in names]
 
 
-def vectors(blocks: list[tuple[list[str], str]]) -> np.ndarray:
-    """For each block: hashed tag path, hashed words as shares, its length, and how many full stops it has."""
-    found = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 3), np.float32)
-    for row, (path, text) in zip(found, blocks, strict=True):
-        row[_slots(set(path), PATH_SIZE)] = 1
+def vectors(blocks: list[Block]) -> np.ndarray:
+    """For each block: hashed tag path, hashed words as shares, its length, how many full stops it has, and its links."""
+    found = np.zeros((len(blocks), INPUTS), np.float32)
+    for row, (path, text, linked) in zip(found, blocks, strict=True):
+        row[path] = 1
         words = text.lower().split()
         shares = np.bincount(_slots(words, WORD_SIZE), minlength=WORD_SIZE) / len(words)
-        row[PATH_SIZE:-3] = np.minimum(shares, MOST_SHARE)
-        row[-3:] = np.log1p(len(words)) / 5, text.count(".") / len(words), 1
+        row[PATH_SIZE:-4] = np.minimum(shares, MOST_SHARE)
+        row[-4:] = np.log1p(len(words)) / 5, text.count(".") / len(words), linked, 1
     return found
 
 
@@ -150,40 +185,48 @@ class BlockLabeller:
     @classmethod
     def new(cls, seed: int = 3) -> BlockLabeller:
         rng = np.random.default_rng(seed)
-        inputs, size = PATH_SIZE + WORD_SIZE + 3, HIDDEN_SIZE
-        shapes = {"x0": (inputs, 4 * size), "h0": (size, 4 * size), "x1": (inputs, 4 * size), "h1": (size, 4 * size),
+        size = HIDDEN_SIZE
+        shapes = {"x0": (INPUTS, 4 * size), "h0": (size, 4 * size), "x1": (INPUTS, 4 * size), "h1": (size, 4 * size),
                   "out": (2 * size + 1, 1)}
-        return cls({k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()})
+        weights = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()}
+        weights["x0"][:PATH_SIZE] = weights["x1"][:PATH_SIZE] = 0  # names that no layout has mean nothing
+        return cls(weights)
 
-    def _read(self, gates: np.ndarray, direction: int) -> tuple[np.ndarray, list[tuple]]:
-        """Hidden states for the weighted inputs of a batch (pages, blocks, gates), and what training needs of each step."""
+    def _read(self, gates: np.ndarray, direction: int, steps: list[tuple] | None) -> np.ndarray:
+        """Hidden states for the weighted inputs of a batch (pages, blocks, gates).  `steps` takes what training needs."""
         weights = self.weights[f"h{direction}"]
         h = c = np.zeros((len(gates), HIDDEN_SIZE), np.float32)
-        states, steps = [], []
+        states = np.empty((*gates.shape[:2], HIDDEN_SIZE), np.float32)
         for t in range(gates.shape[1]):
             z = gates[:, t] + h @ weights
             i, f, o = np.split(1 / (1 + np.exp(-z[:, :3 * HIDDEN_SIZE])), 3, axis=1)
             g = np.tanh(z[:, 3 * HIDDEN_SIZE:])
-            steps.append((i, f, o, g, c, h))
+            if steps is not None:
+                steps.append((i, f, o, g, c, h))
             c = f * c + i * g
             h = o * np.tanh(c)
-            states.append(h)
-        return np.stack(states, 1), steps
+            states[:, t] = h
+        return states
+
+    def _gates(self, x: np.ndarray) -> np.ndarray:
+        return x @ np.concatenate([self.weights["x0"], self.weights["x1"]], 1)
 
-    def _states(self, x: np.ndarray, mask: np.ndarray) -> tuple:
+    def _states(self, weighted: np.ndarray, mask: np.ndarray, steps: tuple[list | None, list | None]) -> np.ndarray:
         """Both directions side by side; the backward one reads each page from its own last block."""
-        turn = _turned(mask)
+        turn = _turned(mask)[..., None]
         gates = np.zeros((*mask.shape, 8 * HIDDEN_SIZE), np.float32)
-        gates[mask] = x @ np.concatenate([self.weights["x0"], self.weights["x1"]], 1)
-        ahead, steps = self._read(gates[..., :4 * HIDDEN_SIZE], 0)
-        back, back_steps = self._read(np.take_along_axis(gates[..., 4 * HIDDEN_SIZE:], turn[..., None], 1), 1)
-        back = np.take_along_axis(back, turn[..., None], 1)
-        return np.concatenate([ahead, back, np.ones((*mask.shape, 1), np.float32)], 2), steps, back_steps, turn
+        gates[mask] = weighted
+        ahead = self._read(gates[..., :4 * HIDDEN_SIZE], 0, steps[0])
+        back = self._read(np.take_along_axis(gates[..., 4 * HIDDEN_SIZE:], turn, 1), 1, steps[1])
+        return np.concatenate([ahead, np.take_along_axis(back, turn, 1), np.ones((*mask.shape, 1), np.float32)], 2)
 
-    def scores(self, pages: list[np.ndarray]) -> list[np.ndarray]:
+    def scores(self, pages: list[list[Block]]) -> list[np.ndarray]:
         """The probability that each block belongs to the article, for each page."""
-        mask = _mask(pages)
-        states = self._states(np.concatenate(pages), mask)[0]
+        blocks = [block for page in pages for block in page]
+        weighted = np.empty((len(blocks), 8 * HIDDEN_SIZE), np.float32)
+        for at in range(0, len(blocks), 2048):
+            weighted[at:at + 2048] = self._gates(vectors(blocks[at:at + 2048]))
+        states = self._states(weighted, _mask(pages), (None, None))
         found = 1 / (1 + np.exp(-(states @ self.weights["out"])[..., 0]))
         return [row[:len(page)] for row, page in zip(found, pages, strict=True)]
 
@@ -192,7 +235,8 @@ class BlockLabeller:
         x, mask = np.concatenate(pages), _mask(pages)
         y = np.zeros(mask.shape, np.float32)
         y[mask] = np.concatenate(labels)
-        states, steps, back_steps, turn = self._states(x, mask)
+        steps, back_steps, turn = [], [], _turned(mask)
+        states = self._states(self._gates(x), mask, (steps, back_steps))
         error = (1 / (1 + np.exp(-(states @ self.weights["out"])[..., 0])) - y) * mask / mask.sum()
         found = {"out": np.einsum("pts,pt->s", states, error)[:, None]}
         down = error[..., None] * self.weights["out"][:-1, 0]
@@ -250,7 +294,7 @@ def _turned(mask: np.ndarray) -> np.ndarray:
     return np.where(mask, sizes - 1 - at, at)
 
 
-#: Wrappers of parts that are no article, and wrappers of articles; a part may stand in either kind of element.
+#: Wrappers of parts that are no article, and wrappers of articles, the usual ones more often; a part may stand in either kind of element.
 ASIDE = [
     "nav", "footer", "header", "aside", "form", "dialog",
     *[f'{tag} {key}="{name}"' for tag in ("div", "section", "ul") for key in ("class", "id") for name in (
@@ -258,13 +302,17 @@ ASIDE = [
         "ads", "advert", "advertisement", "banner", "sponsored", "promo", "notice", "cookie-notice", "cookie-banner", "consent",
         "alert", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search", "share", "social", "related",
         "recommended", "tags", "pagination", "copyright", "comments", "comment", "comment-list", "reply", "replies",
-        "discussion", "disqus", "reader-comments")],
+        "discussion", "disqus", "reader-comments", "responses", "legal", "disclaimer", "imprint")],
 ]
-MAIN = ["article", "main", *[f'div {key}="{name}"' for key in ("class", "id") for name in (
+MAIN = [*["article", "main"] * 8, *[f'div {key}="{name}"' for key in ("class", "id") for name in (
     "content", "article", "post", "entry", "story", "main", "post-content", "entry-content", "article-body")]]
 
 
-def make_layout(texts: list[str], rng: random.Random) -> tuple[list[tuple[list[str], str]], np.ndarray]:
+#: Share of the layouts in which the names of other parts than the article, or else of the article, are made up.
+UNKNOWN_ASIDE, UNKNOWN_MAIN = 0.3, 0.2
+
+
+def make_layout(texts: list[str], rng: random.Random) -> tuple[list[Block], np.ndarray]:
     """A made-up page: the blocks of an article among parts of other kinds, and which blocks are the article's."""
     def part(wrapper: str, mark: str) -> str:
         inner, text = [], rng.choice(texts)
@@ -278,23 +326,31 @@ def make_layout(texts: list[str], rng: random.Random) -> tuple[list[tuple[list[s
                 inner.append(part(rng.choice(ASIDE[3:]), "\x01"))  # such parts also stand within articles
         return f"<{wrapper}>{''.join(inner)}</{wrapper.split()[0]}>"
 
-    aside = [part(rng.choice(ASIDE), "\x01") for _ in range(rng.randint(2, 7))]
+    def unknown() -> str:
+        return f'{rng.choice(["div", "section"])} class="{"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))}"'
+
+    kind = rng.random()
+    aside = [part(unknown() if kind < UNKNOWN_ASIDE else rng.choice(ASIDE), "\x01") for _ in range(rng.randint(2, 7))]
     cut = rng.randint(0, len(aside))
     body = f"<h1>{rng.choice(texts)[:60]}</h1>" + part("div", "").removeprefix("<div>").removesuffix("</div>")
-    main = f"<{(wrapper := rng.choice(MAIN))}>{body}</{wrapper.split()[0]}>"
+    wrapper = unknown() if kind > 1 - UNKNOWN_MAIN else rng.choice(MAIN)
+    main = f"<{wrapper}>{body}</{wrapper.split()[0]}>"
     blocks = blocks_of(f"<html><body>{''.join(aside[:cut])}{main}{''.join(aside[cut:])}</body></html>")
-    labels = np.array([not text.startswith("\x01") for _, text in blocks], np.float32)
-    return [(path, text.replace("\x01", "")) for path, text in blocks], labels
+    labels = np.array([not block.text.startswith("\x01") for block in blocks], np.float32)
+    return [block._replace(text=block.text.replace("\x01", "") or "-") for block in blocks], labels
 
 
 def learn_blocks(pages: DataFrame, html: str = "html", sample: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> BlockLabeller:
-    """Trains a labeller on `layouts` made-up pages with texts of at most `sample` pages.
+    """Trains a labeller on `layouts` made-up pages with texts of at most `sample` different pages.
 
-    The pages are those whose hashed content comes first, so their order and number do not matter.
+    The pages are those whose hashed content comes first, so their order and number do not matter.  Only hashes are
+    compared between tasks, and whole pages leave the tasks only if they are in the sample.
     """
-    rows = pages.select(F.substring(html, 1, 20_000).alias("html"), F.xxhash64(html).alias("h")).where(
-        "html is not null").orderBy("h").limit(sample).collect()
-    texts = [text.replace("<", " ").replace("&", " ")[:600] for row in rows for _, text in blocks_of(row.html)]
+    hashed = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("h")).where("html is not null")
+    first = [row.h for row in hashed.select("h").distinct().orderBy("h").limit(sample).collect()]
+    rows = hashed.where(F.col("h").isin(first)).groupBy("h").agg(F.first("html").alias("html")).orderBy("h").collect()
+    texts = [block.text.replace("<", " ").replace("&", " ") for row in rows for block in blocks_of(row.html)]
+    texts = [text for text in texts if text.strip()]
     rng = random.Random(11)
     made = [make_layout(texts or ["text"], rng) for _ in range(layouts)]
     labeller = BlockLabeller.new()
@@ -316,12 +372,22 @@ def extract_text(pages: DataFrame, labeller: BlockLabeller, keep: list[str], htm
         def rows(found: list) -> Iterable[tuple]:
             blocks = [blocks_of(page.decode()) if page else [] for page in found]
             texts = [""] * len(found)
-            order = sorted((k for k, own in enumerate(blocks) if own), key=lambda k: len(blocks[k]))
-            for at in range(0, len(order), 64):  # pages of about the same length together
-                some = order[at:at + 64]
-                for k, scores in zip(some, known.scores([vectors(blocks[k]) for k in some]), strict=True):
-                    texts[k] = "\n".join(text for (_, text), score in zip(blocks[k], scores, strict=True) if score > 0.5)
+            for some in _batches([len(own) for own in blocks]):
+                for k, scores in zip(some, known.scores([blocks[k] for k in some]), strict=True):
+                    texts[k] = "\n".join(block.text for block, score in zip(blocks[k], scores, strict=True) if score > 0.5)
             return ((text, len(text)) for text in texts)
         return rows
 
     return map_text(pages, start, TEXT, html, keep)
+
+
+def _batches(sizes: list[int]) -> Iterable[list[int]]:
+    """Places of pages that have blocks, with pages of about the same length together and few blocks in each batch."""
+    some: list[int] = []
+    for k in sorted((k for k, size in enumerate(sizes) if size), key=sizes.__getitem__):
+        if some and (len(some) == 64 or (len(some) + 1) * sizes[k] > BLOCKS_AT_ONCE):
+            yield some
+            some = []
+        some.append(k)
+    if some:
+        yield some

@@ -246,15 +246,41 @@ def test_article_text_without_menus(spark):
     assert (rows[2].text, rows[3].text) == ("", "") and rows[1].n_chars == len(rows[1].text)
 
 
+def test_parts_that_are_no_article_go_even_with_unknown_names(spark):
+    # Made-up pages: comments, legal lines and adverts under names that may not be in any list.
+    lines = [f"The river rose again in the night, and {who} went down to look at the old bridge and the mill."
+             for who in ("the baker", "a teacher", "her brother", "nobody")]
+    article = "".join(f"<p>{line}</p>" for line in lines)
+    comments = "<p>I do not agree at all with this story, it was quite another river.</p><p>Nice read, thank you.</p>"
+    menu = "<nav><ul><li><a href=/>Home</a></li></ul></nav>"
+    made = [f"<article>{article}</article><div class=responses>{comments}</div>",
+            f"<article>{article}</article><div class=zuschriften>{comments}</div>",
+            f"<article>{article}<div class=responses>{comments}</div></article>",
+            f"<article>{article}</article><div class=legal>All rights reserved by the owner of this site.</div>",
+            f"<article>{article}<aside>Advert: buy now</aside></article>",
+            f"<div class=xyz>{article}</div><footer>c</footer>"]
+    pages = spark.createDataFrame([(k, f"<html><body>{menu}{page}</body></html>") for k, page in enumerate(made)],
+                                  "page_id long, html string")
+    labeller = learn_blocks(spark.read.parquet(f"{sf_dir('sf0.01')}/pages.parquet"))
+    for row in extract_text(pages, labeller, ["page_id"]).collect():
+        assert row.text == "\n".join(lines), row.page_id
+
+
+def test_blocks_of_deep_pages_share_their_memory():
+    blocks = blocks_of("".join(f"<div class=c{k % 7}>x" for k in range(20_000)) + "<p>y" * 100)
+    assert len(blocks) == 20_100
+    assert max(len(block.path) for block in blocks) <= 9
+
+
 def test_pages_without_the_end_of_the_head_keep_their_text():
     head = "<html><head><title>x</title><noscript><img src=a></noscript><script>var a;</script>"
     for start in ("<body><p>", "<p>", "<b>", "", "</head><body><p>", "<noscript><body><p>"):
-        assert [text for _, text in blocks_of(f"{head}{start}The river rose.")] == ["The river rose."], start
+        assert [block.text for block in blocks_of(f"{head}{start}The river rose.")] == ["The river rose."], start
 
 
 def test_all_words_of_a_long_block_count():
     start = " ".join(f"w{k}" for k in range(200))
-    one, other = vectors([(["p"], f"{start} {'river ' * 100}"), (["p"], f"{start} {'login ' * 100}")])
+    one, other = vectors(blocks_of(f"<p>{start} {'river ' * 100}<p>{start} {'login ' * 100}"))
     assert (one != other).any()
 
 
