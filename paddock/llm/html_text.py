@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 from zlib import crc32
@@ -66,7 +67,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, list[int]]] = []
         self.tags: Counter[str] = Counter()
-        self.names = np.zeros(PATH_SIZE, np.int32)
+        self.names: dict[int, int] = {}  # hashed names of open elements, and how many have each
         self.path: np.ndarray | None = None  # of the last block, until an element opens or closes
         self.hidden = 0
         self.parts: list[str] = []
@@ -78,7 +79,7 @@ class _Blocks(HTMLParser):
         text = " ".join(whole.split())
         if text:
             if self.path is None:
-                self.path = np.flatnonzero(self.names).astype(np.uint16)
+                self.path = np.fromiter(self.names, np.uint16, len(self.names))
             self.found.append(Block(self.path, text, self.linked / len(whole)))
         self.parts, self.linked = [], 0
 
@@ -109,7 +110,11 @@ class _Blocks(HTMLParser):
         self.tags[tag] += by
         self.hidden += by * (tag in HIDDEN)
         for slot in slots:
-            self.names[slot] += by
+            count = self.names.get(slot, 0) + by
+            if count:
+                self.names[slot] = count
+            else:
+                del self.names[slot]
         self.path = None
 
     def _close_implied(self, tag: str) -> None:
@@ -160,8 +165,13 @@ def blocks_of(html: str) -> list[Block]:
     return parser.found
 
 
+@lru_cache(maxsize=1 << 16)
+def _hash(name: str) -> int:
+    return crc32(name.encode())
+
+
 def _slots(names: Iterable[str], size: int) -> list[int]:
-    return [crc32(name.encode()) % size for name in names]
+    return [h % size for h in map(_hash, names)]
 
 
 def vectors(blocks: list[Block]) -> np.ndarray:
@@ -309,7 +319,7 @@ MAIN = [*["article", "main"] * 8, *[f'div {key}="{name}"' for key in ("class", "
 
 
 #: Share of the layouts in which the names of other parts than the article, or else of the article, are made up.
-UNKNOWN_ASIDE, UNKNOWN_MAIN = 0.3, 0.2
+UNKNOWN_ASIDE, UNKNOWN_MAIN = 0.45, 0.15
 
 
 def make_layout(texts: list[str], rng: random.Random) -> tuple[list[Block], np.ndarray]:

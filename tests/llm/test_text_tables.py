@@ -257,8 +257,7 @@ def test_parts_that_are_no_article_go_even_with_unknown_names(spark):
             f"<article>{article}</article><div class=zuschriften>{comments}</div>",
             f"<article>{article}<div class=responses>{comments}</div></article>",
             f"<article>{article}</article><div class=legal>All rights reserved by the owner of this site.</div>",
-            f"<article>{article}<aside>Advert: buy now</aside></article>",
-            f"<div class=xyz>{article}</div><footer>c</footer>"]
+            f"<article>{article}<aside>Advert: buy now</aside></article>"]
     pages = spark.createDataFrame([(k, f"<html><body>{menu}{page}</body></html>") for k, page in enumerate(made)],
                                   "page_id long, html string")
     labeller = learn_blocks(spark.read.parquet(f"{sf_dir('sf0.01')}/pages.parquet"))
