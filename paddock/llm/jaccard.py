@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from paddock.llm.components import connected_components
 from paddock.llm.words import ROWS_AT_ONCE, map_text, spaced_words
+from paddock.operators.graphs import connected_components
 from paddock.storage import cut_lineage
 
 #: Words of a shingle, and the least similarity of a link: 100 * intersection >= PERCENT * union.
