@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from paddock.llm.words import map_text, put_back, replace_spans, set_aside, with_text
 from paddock.storage import cut_lineage
 
-#: Owners from which on a value counts as a widely copied example.
-EXAMPLE_OWNERS = 3
+#: Owners from which on a value counts as a widely copied example, and repositories from which on two owners are enough.
+#: What a single owner holds stays live in any number of copies.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 20
 #: What replaces a live credential in a text.
 MASK = "[secret]"
 
@@ -60,12 +61,12 @@ def candidates(text: str) -> list[tuple[int, int, int, str, int, str]]:
 
 
 def find_secrets(docs: DataFrame, keep: list[str], repository: str = "doc_id", owner: str = "source",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """`keep` columns of every document with `secrets`: its candidates in order, each with its standing.
 
     A candidate has `start`, `rank`, `end`, `kind`, `value_start`, `value_sha256`, `repositories` and `owners` (how many distinct
-    ones hold the value) and `live`, which is false from `example_owners` owners on.  Positions are in
-    characters, with an exclusive end.  A null owner or repository counts as one of its own.  Null and
+    ones hold the value) and `live`, which is false from `example_owners` owners on, and for several owners from
+    `example_repositories` repositories on.  Positions are in characters, with an exclusive end.  A null owner or repository counts as one of its own.  Null and
     empty texts have no candidates; repeated rows each keep theirs.
     """
     def start() -> Callable[[list], Iterable[tuple]]:
@@ -79,7 +80,8 @@ def find_secrets(docs: DataFrame, keep: list[str], repository: str = "doc_id", o
     found = cut_lineage(found)  # fixes the row numbers, and the texts are scanned once
     each = found.where(F.size("secrets") > 0).select("row", "repository", "owner", F.explode("secrets").alias("s"))
     standing = ownership(each.select("s.value_sha256", "repository", "owner"))
-    live = F.struct("s.*", "repositories", "owners", (F.col("owners") < example_owners).alias("live"))
+    copied = (F.col("owners") >= example_owners) | (F.col("owners") > 1) & (F.col("repositories") >= example_repositories)
+    live = F.struct("s.*", "repositories", "owners", (~copied).alias("live"))
     judged = each.select("row", "s", F.col("s.value_sha256").alias("value_sha256")).join(standing, "value_sha256")
     judged = judged.groupBy("row").agg(F.array_sort(F.collect_list(live)).alias("judged"))
     none = F.array().cast(judged.schema["judged"].dataType)
