@@ -25,10 +25,12 @@ from paddock.storage import cut_lineage
 KINDS: dict[str, re.Pattern] = {
     "email": re.compile(r"[\w.+-]*\w@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     "iban": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "card": re.compile(r"(?<!\w)\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,4}(?!\w)"),
+    "card": re.compile(r"(?<![\w+])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,4}|3[47]\d\d([ -])\d{6}\2\d{5})(?!\w)"),
+    "ipv6": re.compile(r"(?<![\w:])(?=[\w:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                       r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
     "ssn": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)"),
+    "phone": re.compile(r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{9,15})(?!\d)"),
     "woman": re.compile(r"(?:\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña)\.? |г-жа )((?:[^\W\d_]+[ -]){0,2}[^\W\d_]+)"),
     "man": re.compile(r"(?:\b(?:Mr|Sir|Herr|Monsieur|Señor|Sr|Don)\.? |г-н )((?:[^\W\d_]+[ -]){0,2}[^\W\d_]+)"),
 }
@@ -37,9 +39,10 @@ HINTS: dict[str, re.Pattern] = {
     "email": re.compile("@"),
     "iban": re.compile(r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}"),
     "card": re.compile(r"\d{4}[ -]?\d{4}"),
+    "ipv6": re.compile("[0-9A-Fa-f]:[0-9A-Fa-f:]*:[0-9A-Fa-f]"),
     "ip": re.compile(r"\d\.\d+\.\d"),
     "ssn": re.compile(r"\d{3}-\d{2}-\d{4}"),
-    "phone": re.compile(r"\d{3}[ .-]\d{3}"),
+    "phone": re.compile(r"\d{3}[ .-]\d{3}|\+\d{9}"),
     "woman": re.compile("Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña|г-жа"),
     "man": re.compile("Mr|Sir|Herr|Monsieur|Señor|Sr|Don|г-н"),
 }
@@ -140,7 +143,34 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return _like(value.partition("@")[0], number) + "@" + (host.upper() if value.isupper() else host)
     if kind == "ip":
         return ".".join(str((number >> 8 * k) % 254 + 1) for k in range(4))
-    return _like(value + "0" * (attempt // 20), number)
+    if kind == "ipv6":
+        return "".join(c if c == ":" else _hex_like(c, number >> 4 * k) for k, c in enumerate(value))
+    made = _like(value + "0" * (attempt // 20), number)
+    if kind == "iban":
+        return _checked_iban(value[:2] + made[2:])
+    return _checked_card(made) if kind == "card" and _luhn(value) == 0 else made
+
+
+def _hex_like(c: str, number: int) -> str:
+    made = "123456789abcdef"[number % 15]
+    return made.upper() if c.isupper() else made
+
+
+def _checked_iban(value: str) -> str:
+    """`value` with the check digits of its country and account."""
+    moved = value[4:].replace(" ", "") + value[:2] + "00"
+    return f"{value[:2]}{98 - int(''.join(str(int(c, 36)) for c in moved)) % 97:02d}{value[4:]}"
+
+
+def _luhn(value: str) -> int:
+    """What the check sum of a card number is off by; 0 for a valid one."""
+    digits = [int(c) for c in reversed(value) if c.isdigit()]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10
+
+
+def _checked_card(value: str) -> str:
+    """`value` with the last digit that makes it valid."""
+    return f"{value[:-1]}{(int(value[-1]) - _luhn(value)) % 10}"
 
 
 def _letters(number: int, size: int) -> str:

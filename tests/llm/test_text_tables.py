@@ -1,5 +1,6 @@
 """Text operators against brute-force versions and on odd rows.  All texts, names and credentials are made up."""
 
+import ipaddress
 import math
 import random
 import re
@@ -16,7 +17,7 @@ from paddock.llm.jaccard import keep_one_of_each, key_plan, link_similar
 from paddock.llm.language import identify_language, keep_known_languages, learn_languages
 from paddock.llm.licenses import find_licenses
 from paddock.llm.masked_lm import learn_masked_model, score_text
-from paddock.llm.pii import entities, replace_personal_data
+from paddock.llm.pii import entities, replace_personal_data, surrogate
 from paddock.llm.quality import assess_quality, language_references
 from paddock.llm.secrets import find_secrets, mask_secrets
 from paddock.llm.words import plain_words
@@ -246,6 +247,37 @@ def test_article_text_without_menus(spark):
     assert (rows[2].text, rows[3].text) == ("", "") and rows[1].n_chars == len(rows[1].text)
 
 
+def test_surrogates_keep_formats_and_check_digits():
+    # Made-up numbers: two cards and an account with valid check digits, and addresses set aside for documentation.
+    text = "4111 1111 1111 1111, 3782 822463 10005, DE89 3704 0044 0532 0130 00, 2001:db8::8a2e:7334, +4915112345678, 12:30:45"
+    found = entities(text)
+    assert [kind for _, _, kind, _ in found] == ["card", "card", "iban", "ipv6", "phone"]
+    assert ", ".join(value for *_, value in found) + ", 12:30:45" == text
+    for k in range(50):
+        for _, _, kind, value in found:
+            made = surrogate(b"key%d" % k, kind, value)
+            assert [c.isalnum() for c in made] == [c.isalnum() for c in value] and made != value
+            assert surrogate(b"key%d" % k, kind, value.lower()).lower() == made.lower()
+            digits = [int(c) for c in made if c.isdigit()]
+            if kind == "card":
+                doubled = [d if (len(digits) - at) % 2 else 2 * d - 9 * (d > 4) for at, d in enumerate(digits)]
+                assert sum(doubled) % 10 == 0
+            if kind == "iban":
+                plain = made.replace(" ", "")
+                assert made[:2] == "DE" and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+            if kind == "ipv6":
+                ipaddress.IPv6Address(made)
+
+
+def test_secrets_of_two_owners_are_examples_once_many_repositories_hold_them(spark):
+    # Made-up credentials, each held by some repositories of some owners.
+    held = {"aaaa1111bbbb": (30, 2), "cccc2222dddd": (30, 1), "eeee3333ffff": (5, 2), "gggg4444hhhh": (3, 3)}
+    rows = [(f"{value}-{k}", f"token={value}", f"o{k % owners}") for value, (n, owners) in held.items() for k in range(n)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id string, text string, source string"), ["doc_id"]).collect()
+    live = {r.doc_id.split("-")[0]: r.secrets[0].live for r in found}
+    assert live == {"aaaa1111bbbb": False, "cccc2222dddd": True, "eeee3333ffff": True, "gggg4444hhhh": False}
+
+
 def test_parts_that_are_no_article_go_even_with_unknown_names(spark):
     # Made-up pages: comments, legal lines and adverts under names that may not be in any list.
     lines = [f"The river rose again in the night, and {who} went down to look at the old bridge and the mill."
