@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -66,7 +66,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, list[int]]] = []
-        self.tags: Counter[str] = Counter()
+        self.tags: defaultdict[str, int] = defaultdict(int)
         self.names: dict[int, int] = {}  # hashed names of open elements, and how many have each
         self.path: np.ndarray | None = None  # of the last block, until an element opens or closes
         self.hidden = 0
@@ -120,12 +120,14 @@ class _Blocks(HTMLParser):
     def _close_implied(self, tag: str) -> None:
         """Ends what a new block element ends without an end tag."""
         ended = CLOSED_BY.get(tag, {"p"})
+        left = sum(map(self.tags.__getitem__, ended))
         for k in range(len(self.open) - 1, -1, -1):
             name = self.open[k][0]
-            if not any(self.tags[other] for other in ended):
+            if not left:
                 break
             if name in ended:
                 self._close(k)
+                left -= 1
             elif name not in INLINE:
                 break
 
