@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.operators.partitions import partition_by, range_partition_by
 from paddock.plans import cleaning, dashboard
 from paddock.plans.master import MASTER_COLUMNS, master_table, race_date_ranks
 from paddock.storage import cut_lineage, exists
 
 
-def write_master(df: DataFrame, path: str) -> None:
+def write_master(df: DataFrame, path: str, results: DataFrame) -> None:
     """Write master rows partitioned by race year.
 
     Rows are range-partitioned on (race_year, raceId) first, so a busy year is split
-    over several tasks while each task writes to few year folders.
+    over several tasks while each task writes to few year folders.  `results` has about as many rows, and is
+    cheaper to count.
     """
-    df.repartitionByRange("race_year", "raceId").write.mode("overwrite").partitionBy("race_year").parquet(path)
+    ranged = range_partition_by(df, "race_year", "raceId", sized_by=results)
+    ranged.write.mode("overwrite").partitionBy("race_year").parquet(path)
 
 
 def replace_years(df: DataFrame, path: str, emptied: set[int | None]) -> None:
@@ -41,7 +44,7 @@ def read_master(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def master_table_build(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Build the master table from the raw tables and write it as a snapshot."""
     master = master_table(tables)
-    write_master(master, path)
+    write_master(master, path, tables["results"])
     return read_master(spark, path, master.schema)
 
 
@@ -52,7 +55,7 @@ def dashboard_tables_build(spark: SparkSession, tables: dict[str, DataFrame], ou
     """
     out = out_dir.rstrip("/")
     master = master_table_build(spark, tables, f"{out}/master")
-    laps = dashboard.lap_detail(cleaning.clean_lap_times(tables["lap_times"]), master)
+    laps = dashboard.lap_detail(cleaning.clean_lap_times(partition_by(tables["lap_times"], "raceId", "driverId")), master)
     career = dashboard.career_table(master)
     counts = []
     for name, df in (("lap_detail", laps), ("career", career)):
@@ -102,7 +105,7 @@ def start_snapshot(spark: SparkSession, tables: dict[str, DataFrame], snapshot_p
                    state_path: str) -> DataFrame:
     """Build the master snapshot in full and record the state later refreshes start from."""
     master = master_table(tables)
-    write_master(master, snapshot_path)
+    write_master(master, snapshot_path, tables["results"])
     _write_state(tables, state_path)
     return read_master(spark, snapshot_path, master.schema)
 
