@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from paddock.functions.columns import clock_of_day_millis
 from paddock.operators.dedupe import valid_stops
+from paddock.operators.partitions import partition_by
 from paddock.operators.segments import steady_stretches
 from paddock.plans.cleaning import clean_lap_times, clean_pit_stops
 from paddock.plans.race_analysis import lap_running_totals
@@ -29,7 +30,7 @@ def race_passes(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     stops = clean_pit_stops(pit_stops.repartition("raceId")).select("raceId", "driverId", "lap", F.lit(True).alias("stopped"))
     with_stops = stops.select("raceId", F.lit(True).alias("has_stops")).distinct()
-    laps = clean_lap_times(lap_times.repartition("raceId")).join(stops.distinct(), ["raceId", "driverId", "lap"], "left")
+    laps = clean_lap_times(partition_by(lap_times, "raceId")).join(stops.distinct(), ["raceId", "driverId", "lap"], "left")
     driver = Window.partitionBy("raceId", "driverId").orderBy("lap")
     moves = laps.select(
         "raceId", "lap", "position", F.lag("lap").over(driver).alias("last_lap"), F.lag("position").over(driver).alias("before"),
@@ -77,7 +78,7 @@ def pace_phases(lap_times: DataFrame, penalty: int = 20_000) -> DataFrame:
     See `paddock.operators.segments.steady_stretches` for the cost, in milliseconds.  A missing lap ends no phase.
     """
     keys = ["raceId", "driverId"]
-    laps = clean_lap_times(lap_times.repartition(*keys)).groupBy(*keys).agg(
+    laps = clean_lap_times(partition_by(lap_times, *keys)).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("lap", "l_time"))).alias("laps"))
     schema = T.StructType.fromDDL("raceId bigint, driverId bigint, phase int, first_lap int, last_lap int, laps bigint, median_ms double")
 
