@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import millis_of_day
 from paddock.operators.dedupe import valid_laps, valid_stops
+from paddock.operators.partitions import partition_by
 
 
 def position_changes(lap_times: DataFrame, results: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def lap_running_totals(lap_times: DataFrame) -> DataFrame:
     grow with the square of the field as one row per pair would.  The window runs per
     (race, driver), which is bounded by the laps of one race.
     """
-    laps = valid_laps(lap_times.repartition("raceId"), values=("milliseconds",)).select(
+    laps = valid_laps(partition_by(lap_times, "raceId"), values=("milliseconds",)).select(
         "raceId", "driverId", "lap", millis_of_day("milliseconds").alias("l_time"))
     upto = Window.partitionBy("raceId", "driverId").orderBy("lap").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
