@@ -24,7 +24,7 @@ def position_changes(lap_times: DataFrame, results: DataFrame) -> DataFrame:
     the race's results, and `positions_gained` is grid minus final position (null for
     a pit-lane start, grid 0, or a driver without a result).
     """
-    laps = valid_laps(lap_times.repartition("raceId"), values=("position",))
+    laps = valid_laps(partition_by(lap_times, "raceId"), values=("position",))
     moves = laps.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("laps"),
         F.min_by("position", "lap").alias("start_position"),
@@ -50,7 +50,7 @@ def pit_stop_effect(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """
     keys = ["raceId", "driverId"]
     timed = F.when(F.col("lap").isNotNull(), F.struct("lap", "milliseconds"))
-    laps = valid_laps(lap_times.repartition(*keys), values=("milliseconds",)).groupBy(*keys).agg(
+    laps = valid_laps(partition_by(lap_times, *keys), values=("milliseconds",)).groupBy(*keys).agg(
         F.median("milliseconds").alias("median_lap_ms"),
         F.map_from_entries(F.collect_list(timed)).alias("lap_ms"))
     stops = valid_stops(pit_stops.repartition(*keys), values=("lap",)).select(*keys, "stop", "lap")
