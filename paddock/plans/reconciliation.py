@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_clock_millis
 from paddock.operators.dedupe import valid_laps
+from paddock.operators.partitions import partition_by
 
 
 def results_timing_reconciliation(results: DataFrame, lap_times: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def results_timing_reconciliation(results: DataFrame, lap_times: DataFrame) -> D
     The feed is shuffled once, by race and driver: current laps and each driver's list of them, which the length
     of a race bounds, are both made in that partitioning.  A gap with an unknown side is null.
     """
-    feed = lap_times.select("raceId", "driverId", "lap", "milliseconds", "loaded_at").repartition("raceId", "driverId")
+    feed = partition_by(lap_times.select("raceId", "driverId", "lap", "milliseconds", "loaded_at"), "raceId", "driverId")
     driven = valid_laps(feed, ["milliseconds"]).groupBy("raceId", "driverId").agg(
         F.collect_list(F.struct("lap", "milliseconds")).alias("_laps"), F.min("milliseconds").alias("best_ms"))
     timed_races = lap_times.select("raceId").distinct()
