@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from paddock.functions.columns import clock_of_day_millis
 from paddock.operators.dedupe import valid_stops
 from paddock.operators.partitions import partition_by
-from paddock.operators.segments import steady_stretches
+from paddock.operators.segments import steady_stretches_of_each
 from paddock.plans.cleaning import clean_lap_times, clean_pit_stops
 from paddock.plans.race_analysis import lap_running_totals
 
@@ -84,21 +85,22 @@ def pace_phases(lap_times: DataFrame, penalty: int = 20_000) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [dict(zip(schema.names, (series["raceId"], series["driverId"], *phase), strict=True))
-                    for series in batch.to_pylist() for phase in _phases(series["laps"], penalty)]
-            yield pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(schema))
+            rows, sizes = batch["laps"].flatten(), batch["laps"].value_lengths().to_numpy()
+            times = rows.field("l_time").to_numpy().tolist()
+            series = [times[end - n:end] for n, end in zip(sizes.tolist(), np.cumsum(sizes).tolist(), strict=True)]
+            phases = [(at, number, *phase) for at, cut in enumerate(steady_stretches_of_each(series, penalty))
+                      for number, phase in enumerate(cut, 1)]
+            of, number, size, median = (pa.array(c) for c in zip(*phases, strict=True)) if phases else [pa.array([], "int64")] * 4
+            last = np.cumsum(size.to_numpy()) - 1  # phases follow one another through all rows
+            first = last - size.to_numpy() + 1
+            columns = [batch["raceId"].take(of), batch["driverId"].take(of), number, rows.field("lap").take(pa.array(first)),
+                       rows.field("lap").take(pa.array(last)), size, median]
+            arrow = to_arrow_schema(schema)
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 
     return laps.mapInArrow(run, schema)
 
 
-def _phases(laps: list[dict], penalty: int) -> Iterator[tuple]:
-    """Number, first lap, last lap, size and median of each phase of a driver's laps."""
-    start = 0
-    for phase, (n, median) in enumerate(steady_stretches([lap["l_time"] for lap in laps], penalty), 1):
-        yield phase, laps[start]["lap"], laps[start + n - 1]["lap"], n, median
-        start += n
-
-
 def pit_lane_traffic(pit_stops: DataFrame) -> DataFrame:
     """Per race: its stops, the most cars in the pit lane at once and since when, and how long two or more shared it.
 

@@ -11,7 +11,7 @@ import pytest
 from helpers import sf_dir
 from paddock import jobs
 from paddock.operators.graphs import connected_components, steps_from
-from paddock.operators.segments import steady_stretches
+from paddock.operators.segments import SIDE_BY_SIDE, steady_stretches, steady_stretches_of_each
 from paddock.plans.careers import retirement_curves, teammate_chains
 from paddock.plans.race_events import close_battles, pace_phases, pit_lane_traffic, race_passes
 from paddock.sources.schemas import RAW_SCHEMAS
@@ -76,6 +76,14 @@ def test_steady_stretches_match_an_exhaustive_search():
     assert steady_stretches([], 5) == []
 
 
+def test_series_cut_side_by_side_do_not_touch_each_other():
+    rng = random.Random(5)
+    series = [[rng.choice([10, 11, 14, 20, 21]) for _ in range(rng.randint(0, 30))] for _ in range(2 * SIDE_BY_SIDE + 3)]
+    series[7] = [10 ** 15, 10 ** 15 + 40, 3]  # too large for sums of 64 bits
+    assert list(steady_stretches_of_each(series, 6)) == [steady_stretches(values, 6) for values in series]
+    assert steady_stretches(series[7], 60) == [(2, 10 ** 15 + 20), (1, 3)]
+
+
 def test_a_slower_second_half_is_a_phase_of_its_own(spark):
     laps = [(3, 1, lap, 1, 90_000 if lap <= 10 else 95_000) for lap in range(1, 22) if lap != 4]
     assert rows_of(pace_phases(lap_feed(spark, laps))) == [(3, 1, 1, 1, 10, 9, 90_000.0), (3, 1, 2, 11, 21, 11, 95_000.0)]
