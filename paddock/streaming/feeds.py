@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from paddock.operators.dedupe import latest_rows
+from paddock.operators.partitions import partition_by
 from paddock.storage import exists
 
 #: Buckets of races in each batch.
@@ -54,14 +55,18 @@ def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema: StructType,
                  touched_by: int | None = None) -> DataFrame:
-    """The latest row of each key of a feed; with `touched_by`, only for the races of that batch."""
+    """The latest row of each key of a feed; with `touched_by`, only for the races of that batch.
+
+    Rows are shuffled by race as they are stored: rows with the aggregates of `latest_rows` are almost twice as large,
+    and a feed repeats few rows that could be combined before.
+    """
     rows = _read_batches(spark, path, schema)
     if touched_by is not None:
         races = rows.where(F.col("batch_id") == touched_by).select("bucket", "raceId").distinct()
         buckets = [row.bucket for row in races.select("bucket").distinct().collect()]
         rows = rows.where(F.col("bucket").isin(buckets)).join(races.select("raceId"), "raceId", "left_semi")
     values = [c for c in schema.fieldNames() if c not in keys and c != "loaded_at"]
-    return latest_rows(rows, keys, "loaded_at", values).select(*schema.fieldNames())
+    return latest_rows(partition_by(rows, "raceId"), keys, "loaded_at", values).select(*schema.fieldNames())
 
 
 def read_derived(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -12,6 +12,8 @@ from paddock.plans.race_events import close_battles, pace_phases, race_passes
 from paddock.plans.reconciliation import results_timing_reconciliation
 from paddock.sources.schemas import RAW_SCHEMAS
 from paddock.storage import reuse_or_write
+from paddock.streaming.feeds import read_current, write_batch
+from paddock.streaming.live import LAP_KEYS
 
 
 @pytest.fixture
@@ -51,3 +53,11 @@ def test_a_snapshot_has_more_files_the_more_rows_it_has(spark, laps, scratch_dir
     stored = reuse_or_write(spark, lambda: laps, path, cluster_by=["raceId", "driverId"], sized_by=lambda: laps)
     assert stored.count() == 60
     assert sum(name.endswith(".parquet") for name in os.listdir(path)) > 8
+
+
+@pytest.mark.parametrize("touched_by", [None])
+def test_streamed_laps_are_read_in_as_many_partitions(spark, laps, scratch_dir, touched_by):
+    write_batch(laps, f"{scratch_dir}/laps", 0)
+    current = read_current(spark, f"{scratch_dir}/laps", LAP_KEYS, RAW_SCHEMAS["lap_times"], touched_by)
+    assert ", 20), REPARTITION_BY_NUM" in current._jdf.queryExecution().executedPlan().toString()
+    assert current.count() == 60
