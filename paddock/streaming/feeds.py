@@ -64,7 +64,8 @@ def read_current(spark: SparkSession, path: str, keys: list[str], schema: Struct
     if touched_by is not None:
         races = rows.where(F.col("batch_id") == touched_by).select("bucket", "raceId").distinct()
         buckets = [row.bucket for row in races.select("bucket").distinct().collect()]
-        rows = rows.where(F.col("bucket").isin(buckets)).join(races.select("raceId"), "raceId", "left_semi")
+        # Broadcast, as a join that shuffles would bring partitions of its own, which grow with the feed.
+        rows = rows.where(F.col("bucket").isin(buckets)).join(F.broadcast(races.select("raceId")), "raceId", "left_semi")
     values = [c for c in schema.fieldNames() if c not in keys and c != "loaded_at"]
     return latest_rows(partition_by(rows, "raceId"), keys, "loaded_at", values).select(*schema.fieldNames())
 

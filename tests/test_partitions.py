@@ -55,7 +55,7 @@ def test_a_snapshot_has_more_files_the_more_rows_it_has(spark, laps, scratch_dir
     assert sum(name.endswith(".parquet") for name in os.listdir(path)) > 8
 
 
-@pytest.mark.parametrize("touched_by", [None])
+@pytest.mark.parametrize("touched_by", [None, 0])
 def test_streamed_laps_are_read_in_as_many_partitions(spark, laps, scratch_dir, touched_by):
     write_batch(laps, f"{scratch_dir}/laps", 0)
     current = read_current(spark, f"{scratch_dir}/laps", LAP_KEYS, RAW_SCHEMAS["lap_times"], touched_by)
