@@ -4,7 +4,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from paddock import storage
 from paddock.operators import partitions
 from paddock.plans.master import fastest_laps
 from paddock.plans.race_analysis import lap_running_totals, pit_stop_effect, position_changes
@@ -61,3 +63,18 @@ def test_streamed_laps_are_read_in_as_many_partitions(spark, laps, scratch_dir,
     current = read_current(spark, f"{scratch_dir}/laps", LAP_KEYS, RAW_SCHEMAS["lap_times"], touched_by)
     assert ", 20), REPARTITION_BY_NUM" in current._jdf.queryExecution().executedPlan().toString()
     assert current.count() == 60
+
+
+def test_snapshots_are_built_from_small_splits(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(storage, "SPLIT", "1k")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.range(80).repartition(16).write.parquet(f"{scratch_dir}/source")
+
+    def build():
+        return spark.read.parquet(f"{scratch_dir}/source").withColumn("task", F.spark_partition_id())
+
+    assert build().select("task").distinct().count() < 16
+    stored = reuse_or_write(spark, build, f"{scratch_dir}/snapshot")
+    assert stored.select("task").distinct().count() == 16
+    assert spark.conf.get(setting) == before
