@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from paddock.operators.partitions import partition_by, range_partition_by
 from paddock.plans import cleaning, dashboard
 from paddock.plans.master import MASTER_COLUMNS, master_table, race_date_ranks
-from paddock.storage import cut_lineage, exists
+from paddock.storage import cut_lineage, exists, small_splits
 
 
 def write_master(df: DataFrame, path: str, results: DataFrame) -> None:
@@ -24,7 +24,8 @@ def write_master(df: DataFrame, path: str, results: DataFrame) -> None:
     cheaper to count.
     """
     ranged = range_partition_by(df, "race_year", "raceId", sized_by=results)
-    ranged.write.mode("overwrite").partitionBy("race_year").parquet(path)
+    with small_splits(df.sparkSession):
+        ranged.write.mode("overwrite").partitionBy("race_year").parquet(path)
 
 
 def replace_years(df: DataFrame, path: str, emptied: set[int | None]) -> None:
@@ -59,7 +60,8 @@ def dashboard_tables_build(spark: SparkSession, tables: dict[str, DataFrame], ou
     career = dashboard.career_table(master)
     counts = []
     for name, df in (("lap_detail", laps), ("career", career)):
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        with small_splits(spark):
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
         counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
