@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import stats
 from paddock.operators.aggregates import count_if, ratio, share_of_total
+from paddock.operators.partitions import spread, task_count
 from paddock.plans.features import FEATURES, asof_features, first_rank_from
 
 # Coefficients of the published podium model (intercept and the five features).
@@ -105,7 +106,8 @@ def confusion_tests(metrics: DataFrame) -> DataFrame:
 
 def predictions(master: DataFrame, first=None, last=None, coefficients=None, k: int = 3) -> DataFrame:
     """Predicted and actual podiums for every starter of every target race."""
-    return predict_podium(score_podium(asof_features(master, first, last), coefficients), k)
+    features = spread(asof_features(master, first, last), task_count(master), "raceId")
+    return predict_podium(score_podium(features, coefficients), k)
 
 
 def backtest_rows(master: DataFrame, first=None, last=None, coefficients=None) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from paddock import storage
 from paddock.operators import partitions
+from paddock.plans.evaluation import backtest_rows
+from paddock.plans.features import asof_features, training_features
 from paddock.plans.master import fastest_laps
 from paddock.plans.race_analysis import lap_running_totals, pit_stop_effect, position_changes
 from paddock.plans.race_events import close_battles, pace_phases, race_passes
@@ -78,3 +80,25 @@ def test_snapshots_are_built_from_small_splits(spark, scratch_dir, monkeypatch):
     stored = reuse_or_write(spark, build, f"{scratch_dir}/snapshot")
     assert stored.select("task").distinct().count() == 16
     assert spark.conf.get(setting) == before
+
+
+def planned(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("plan", [
+    lambda master: training_features(master, 9),
+    lambda master: asof_features(master, 2, 8),
+    lambda master: backtest_rows(master, 2, 8),
+], ids=["training_features", "asof_features", "backtest_rows"])
+def test_careers_are_the_same_from_more_tasks(spark, monkeypatch, plan):
+    rows = [(10 * date + second, driver, date, dt.date(1990, 1, date), (driver + date) % 5, (driver * date + second) % 7 + 1,
+             float(driver), "F", "S", dt.date(1960, 5, 5))
+            for date in range(1, 9) for driver in range(1, 7) for second in range(1 + (driver == 1))]
+    master = spark.createDataFrame(rows, "raceId long, driverId long, race_d_rank int, race_date date, grid int, "
+                                         "positionOrder int, points double, forename string, surname string, dob date")
+    in_one = sorted(map(str, plan(master).collect()))
+    monkeypatch.setattr(partitions, "RESULTS", 5)
+    spread = plan(master)
+    assert ", 12), REPARTITION_BY_NUM" in planned(spread)
+    assert in_one and sorted(map(str, spread.collect())) == in_one
