@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.logistic import fit_logistic, log_loss, with_linear_predictor
+from paddock.operators.partitions import spread, task_count
 from paddock.plans.evaluation import PUBLISHED_COEFFICIENTS, linear_predictor
 from paddock.plans.features import FEATURES
 from paddock.storage import cut_lineage
@@ -23,13 +24,17 @@ def constructor_podium_share(results: DataFrame, races: DataFrame) -> DataFrame:
     A driver with several constructors in a race gets the largest share, and a constructor without earlier entries 0.
     The running sums go over one row for each constructor and date, however many entries a constructor has.
     """
-    dated = results.join(races.select("raceId", F.col("date").alias("race_date")), "raceId")
+    tasks = task_count(results)
+    calendar = races.select("raceId", F.col("date").alias("race_date"))
+    dated = spread(results, tasks, "raceId").join(spread(calendar, tasks, "raceId"), "raceId")
     dates = dated.groupBy("constructorId", "race_date").agg(
         F.count("*").alias("entries"), F.count_if(F.col("positionOrder").between(1, 3)).alias("podiums"))
     before = Window.partitionBy("constructorId").orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
     share = F.coalesce(F.sum("podiums").over(before) / F.sum("entries").over(before), F.lit(0.0))
     shares = dates.select("constructorId", "race_date", share.alias("share"))
-    return dated.join(shares, ["constructorId", "race_date"]).groupBy("raceId", "driverId").agg(
+    by_date = ["constructorId", "race_date"]
+    entries = spread(dated, tasks, *by_date).join(spread(shares, tasks, *by_date), by_date)
+    return spread(entries, tasks, "raceId", "driverId").groupBy("raceId", "driverId").agg(
         F.max("share").alias("c_podium_perc"))
 
 
@@ -39,11 +44,13 @@ def grid_complement_study(train: DataFrame, test: DataFrame, results: DataFrame,
     All models are fitted on `train` in the same passes; `test` rows have no part in them.
     """
     shares = constructor_podium_share(results, races)
+    tasks = task_count(results)
     rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("candidate")) for c in CANDIDATES],
                    F.struct(F.lit("none").alias("feature"), F.lit(0.0).alias("candidate")))
 
     def by_candidate(features: DataFrame) -> DataFrame:
-        with_share = features.join(shares, ["raceId", "driverId"], "left").fillna(0.0, ["c_podium_perc"])
+        with_share = spread(features, tasks, "raceId", "driverId").join(
+            shares, ["raceId", "driverId"], "left").fillna(0.0, ["c_podium_perc"])
         return cut_lineage(with_share.select("nr_podium", "nr_grid", *CANDIDATES)).select(
             "nr_podium", "nr_grid", F.inline(rows))
 

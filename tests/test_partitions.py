@@ -11,6 +11,7 @@ from paddock.operators import partitions
 from paddock.plans.evaluation import backtest_rows
 from paddock.plans.features import asof_features, training_features
 from paddock.plans.master import fastest_laps
+from paddock.plans.model_studies import constructor_podium_share
 from paddock.plans.race_analysis import lap_running_totals, pit_stop_effect, position_changes
 from paddock.plans.race_events import close_battles, pace_phases, race_passes
 from paddock.plans.reconciliation import results_timing_reconciliation
@@ -102,3 +103,14 @@ def test_careers_are_the_same_from_more_tasks(spark, monkeypatch, plan):
     spread = plan(master)
     assert ", 12), REPARTITION_BY_NUM" in planned(spread)
     assert in_one and sorted(map(str, spread.collect())) == in_one
+
+
+def test_constructor_shares_are_the_same_from_more_tasks(spark, monkeypatch):
+    races = spark.createDataFrame([(race, dt.date(1990, 1, race)) for race in range(1, 9)], "raceId long, date date")
+    results = spark.createDataFrame([(race, driver, driver % 3, (driver + race) % 6 + 1) for race in range(1, 9) for driver in range(6)],
+                                    "raceId long, driverId long, constructorId long, positionOrder int")
+    in_one = sorted(constructor_podium_share(results, races).collect())
+    monkeypatch.setattr(partitions, "RESULTS", 4)
+    spread = constructor_podium_share(results, races)
+    assert ", 12), REPARTITION_BY_NUM" in planned(spread)
+    assert len(in_one) == 48 and sorted(spread.collect()) == in_one
