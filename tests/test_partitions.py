@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paddock import storage
+from paddock import jobs, storage
 from paddock.operators import partitions
 from paddock.plans.evaluation import backtest_rows
 from paddock.plans.features import asof_features, training_features
@@ -114,3 +114,19 @@ def test_constructor_shares_are_the_same_from_more_tasks(spark, monkeypatch):
     spread = constructor_podium_share(results, races)
     assert ", 12), REPARTITION_BY_NUM" in planned(spread)
     assert len(in_one) == 48 and sorted(spread.collect()) == in_one
+
+
+def test_lap_detail_shuffles_laps_and_results_once(spark, laps, monkeypatch):
+    results = spark.createDataFrame(
+        [(race, driver, "F", f"S{driver}", dt.date(2015, 5, 1), "Town", "Land", "Ring", 1, driver) for race in range(9) for driver in (1, 2)],
+        "raceId long, driverId long, forename string, surname string, race_date date, location string, country string, name string, "
+        "grid int, position int")
+    monkeypatch.setattr(jobs, "read_table", lambda *_: laps)
+    monkeypatch.setattr(jobs, "master", lambda *_: results)
+    monkeypatch.setattr(jobs, "_snapshot_path", lambda *_: "")
+    monkeypatch.setattr(jobs, "reuse_or_write", lambda spark, build, *_, **__: build())
+    built = jobs.lap_detail(spark, "")
+    assert planned(built).count(", 20), REPARTITION_BY_NUM") == 2
+    assert "ENSURE_REQUIREMENTS" not in planned(built)
+    assert sorted((r.raceId, r.driverId, r.lap, r.dp_name) for r in built.collect()) == [
+        (race, driver, lap, f"{driver}:F S{driver}" if race < 9 else "NA:NA NA") for race in range(10) for driver in (1, 2) for lap in (1, 2, 3)]
